@@ -10,6 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.operators import pricing, sales, stock
+from stockflow.operators import warehouse as wh
+from stockflow.plans import warehouse_load
+from stockflow.plans.warehouse_load import Warehouse
+from stockflow.session import scratch_dir
 from stockflow.sources.tables import Tables
 
 
@@ -143,3 +147,59 @@ def duplicate_customers(spark: SparkSession, base: str) -> DataFrame:
 def days_of_cover(spark: SparkSession, base: str, as_of=sales.DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, base)
     return sales.days_of_cover(t.productos, t.inventario_bodega, t.ventas, t.detalle_ventas, as_of)
+
+
+def load_warehouse_from_empty(spark: SparkSession, base: str) -> tuple[Warehouse, dict]:
+    """Run the warehouse load from the tables under ``base`` into a new warehouse folder."""
+    t = Tables(spark, base)
+    path = scratch_dir(spark, "warehouse")
+    counts = warehouse_load.run_etl(spark, t.ventas, t.detalle_ventas, t.productos, t.categorias,
+                                    t.clientes, path)
+    return Warehouse(spark, path), counts
+
+
+def run_etl(spark: SparkSession, base: str) -> DataFrame:
+    _, counts = load_warehouse_from_empty(spark, base)
+    return warehouse_load.counts_frame(spark, counts)
+
+
+def load_dim_date(spark: SparkSession, base: str) -> DataFrame:
+    house, _ = load_warehouse_from_empty(spark, base)
+    return house.dim("dim_tiempo").select(*wh.DIM_DATE_COLUMNS)
+
+
+def load_dim_product(spark: SparkSession, base: str) -> DataFrame:
+    house, _ = load_warehouse_from_empty(spark, base)
+    return house.dim("dim_producto").select(*wh.DIM_PRODUCT_COLUMNS)
+
+
+def load_dim_customer(spark: SparkSession, base: str) -> DataFrame:
+    house, _ = load_warehouse_from_empty(spark, base)
+    return house.dim("dim_cliente").select(*wh.DIM_CUSTOMER_COLUMNS)
+
+
+def load_fact_sales(spark: SparkSession, base: str) -> DataFrame:
+    house, _ = load_warehouse_from_empty(spark, base)
+    return house.facts().select(*wh.FACT_COLUMNS)
+
+
+def monthly_sales_summary(spark: SparkSession, base: str) -> DataFrame:
+    house, _ = load_warehouse_from_empty(spark, base)
+    return house.summary().select(*wh.SUMMARY_COLUMNS)
+
+
+def monthly_sales_report(spark: SparkSession, base: str) -> DataFrame:
+    house, _ = load_warehouse_from_empty(spark, base)
+    return wh.monthly_sales_report(house.summary())
+
+
+def sales_detail_report(spark: SparkSession, base: str) -> DataFrame:
+    house, _ = load_warehouse_from_empty(spark, base)
+    return wh.sales_detail_report(house.facts(), house.dim("dim_tiempo"),
+                                  house.dim("dim_producto"), house.dim("dim_cliente"))
+
+
+def check_integrity(spark: SparkSession, base: str) -> DataFrame:
+    house, _ = load_warehouse_from_empty(spark, base)
+    return wh.check_integrity(house.dim("dim_tiempo"), house.dim("dim_producto"),
+                              house.dim("dim_cliente"), house.facts())
