@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.operators import pricing, sales, stock
+from stockflow.operators import ledger, movements, pricing, sales, stock
 from stockflow.operators import warehouse as wh
 from stockflow.plans import warehouse_load
 from stockflow.plans.warehouse_load import Warehouse
@@ -203,3 +203,65 @@ def check_integrity(spark: SparkSession, base: str) -> DataFrame:
     house, _ = load_warehouse_from_empty(spark, base)
     return wh.check_integrity(house.dim("dim_tiempo"), house.dim("dim_producto"),
                               house.dim("dim_cliente"), house.facts())
+
+
+def validate_movements(spark: SparkSession, base: str) -> DataFrame:
+    return ledger.validate_movements(Tables(spark, base).movimientos)
+
+
+def replay_movements(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return ledger.request_verdicts(ledger.replay_movements_detail(t.inventario_bodega, t.movimientos))
+
+
+def stock_audit(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return ledger.stock_audit(ledger.replay_movements_detail(t.inventario_bodega, t.movimientos))
+
+
+def closing_stock_by_day(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return ledger.closing_stock_by_day(
+        ledger.replay_movements_detail(t.inventario_bodega, t.movimientos))
+
+
+def transfer_flows(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return ledger.transfer_flows(ledger.replay_movements_detail(t.inventario_bodega, t.movimientos))
+
+
+def apply_stock_deltas(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return movements.apply_stock_deltas(t.inventario_bodega, movements.purchase_deltas(t.movimientos))
+
+
+def post_purchases(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return movements.post_purchases(t.movimientos, t.compras, t.detalle_compras)
+
+
+def post_sales(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return movements.post_sales(t.inventario_bodega, t.movimientos, t.ventas)
+
+
+def transfer_stock(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return movements.transfer_stock(t.inventario_bodega, t.movimientos)
+
+
+def cancel_sales(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return movements.cancel_sales(t.anulaciones, t.detalle_ventas, t.inventario_bodega)
+
+
+def adjust_stock(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return movements.adjust_stock(t.inventario_bodega, t.conteos_stock)
+
+
+def post_movement_batch(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    detail = movements.post_movement_batch_detail(t.inventario_bodega, t.movimientos,
+                                                  t.anulaciones, t.conteos_stock, t.detalle_ventas)
+    return ledger.closing_stock(detail, t.inventario_bodega)
