@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.operators import ledger, movements, pricing, sales, stock
+from stockflow.operators import events, ledger, movements, pricing, sales, stock
 from stockflow.operators import warehouse as wh
 from stockflow.plans import warehouse_load
 from stockflow.plans.warehouse_load import Warehouse
@@ -265,3 +265,34 @@ def post_movement_batch(spark: SparkSession, base: str) -> DataFrame:
     detail = movements.post_movement_batch_detail(t.inventario_bodega, t.movimientos,
                                                   t.anulaciones, t.conteos_stock, t.detalle_ventas)
     return ledger.closing_stock(detail, t.inventario_bodega)
+
+
+def ingest_event_logs(spark: SparkSession, base: str) -> DataFrame:
+    return events.ingest_event_logs(Tables(spark, base).logs_eventos)
+
+
+def quarantine_log_documents(spark: SparkSession, base: str) -> DataFrame:
+    return events.quarantine_log_documents(Tables(spark, base).logs_eventos)
+
+
+def event_counts_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    return events.event_counts_by_hour(events.distinct_events(Tables(spark, base).logs_eventos))
+
+
+def low_stock_event_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    alerts = stock.low_stock_alerts(t.productos, t.inventario_bodega)
+    return events.low_stock_event_reconciliation(events.distinct_events(t.logs_eventos), alerts)
+
+
+def stock_change_event_summary(spark: SparkSession, base: str) -> DataFrame:
+    return events.stock_change_event_summary(events.distinct_events(Tables(spark, base).logs_eventos))
+
+
+def events_for_unknown_products(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return events.events_for_unknown_products(events.distinct_events(t.logs_eventos), t.productos)
+
+
+def product_tag_counts(spark: SparkSession, base: str) -> DataFrame:
+    return events.product_tag_counts(events.distinct_events(Tables(spark, base).logs_eventos))
