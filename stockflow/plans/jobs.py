@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.operators import events, ledger, movements, pricing, sales, stock
+from stockflow.operators import approx, events, ledger, movements, pricing, quality, sales, stock
 from stockflow.operators import warehouse as wh
 from stockflow.plans import warehouse_load
 from stockflow.plans.warehouse_load import Warehouse
@@ -296,3 +296,29 @@ def events_for_unknown_products(spark: SparkSession, base: str) -> DataFrame:
 
 def product_tag_counts(spark: SparkSession, base: str) -> DataFrame:
     return events.product_tag_counts(events.distinct_events(Tables(spark, base).logs_eventos))
+
+
+def check_source_quality(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return quality.check_source_quality(t.categorias, t.productos, t.clientes, t.ventas,
+                                        t.detalle_ventas, t.compras, t.detalle_compras,
+                                        t.inventario_bodega, t.movimientos)
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return approx.approx_distinct_customers_by_month(t.ventas, t.detalle_ventas)
+
+
+def approx_line_amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return approx.approx_line_amount_quantiles(t.ventas, t.detalle_ventas)
+
+
+def approx_hot_products(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_hot_products(Tables(spark, base).movimientos)
+
+
+def cycle_count_sample(spark: SparkSession, base: str, fraction: float = 0.05,
+                       seed: int = 0) -> DataFrame:
+    return approx.cycle_count_sample(Tables(spark, base).inventario_bodega, fraction, seed)
