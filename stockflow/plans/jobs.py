@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.operators import approx, events, ledger, movements, pricing, quality, sales, stock
+from stockflow.operators import analytics, approx, events, ledger, movements, pricing, quality, sales, stock
 from stockflow.operators import warehouse as wh
 from stockflow.plans import warehouse_load
 from stockflow.plans.warehouse_load import Warehouse
@@ -322,3 +322,25 @@ def approx_hot_products(spark: SparkSession, base: str) -> DataFrame:
 def cycle_count_sample(spark: SparkSession, base: str, fraction: float = 0.05,
                        seed: int = 0) -> DataFrame:
     return approx.cycle_count_sample(Tables(spark, base).inventario_bodega, fraction, seed)
+
+
+def forecast_product_demand(spark: SparkSession, base: str, as_of=analytics.DEFAULT_AS_OF,
+                            fit_weeks: int = 12, horizon: int = 4) -> DataFrame:
+    t = Tables(spark, base)
+    return analytics.forecast_product_demand(t.ventas, t.detalle_ventas, t.productos, as_of,
+                                             fit_weeks, horizon)
+
+
+def customer_segments(spark: SparkSession, base: str, as_of=analytics.DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, base)
+    return analytics.customer_segments(t.clientes, t.ventas, t.detalle_ventas, as_of)
+
+
+def stockout_risk_scores(spark: SparkSession, base: str, as_of=analytics.DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, base)
+    return analytics.stockout_risk_scores(t.inventario_bodega, t.movimientos, t.productos, as_of)
+
+
+def anomalous_stock_changes(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return analytics.anomalous_stock_changes(events.distinct_events(t.logs_eventos), t.movimientos)
