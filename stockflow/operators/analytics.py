@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.expressions import MOVE_SALE, MOVE_TRANSFER, as_timestamp_literal
@@ -206,25 +206,49 @@ def _ntz_as_utc(col: str) -> Column:
                                 F.minute(col), F.date_part(F.lit("SECOND"), F.col(col)), F.lit("UTC"))
 
 
-def robust_scores(records: DataFrame) -> DataFrame:
+def histogram_quantile(hist: DataFrame, key: list[str], value: str, count: str, q: float) -> DataFrame:
+    """Exact ``q`` quantile per ``key`` from a histogram of (value, count) rows.
+
+    The quantile is the smallest value whose cumulative count reaches
+    ``ceil(q * n)``.  The window runs over a key's distinct values only, so
+    its size is bounded by the value range, not by the key's row count.
+    """
+    w = Window.partitionBy(*key).orderBy(value)
+    cum = F.sum(count).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    total = F.sum(count).over(Window.partitionBy(*key))
+    ranked = hist.select(*key, value, cum.alias("_cum"), total.alias("_n"))
+    target = F.greatest(F.lit(1), F.ceil(F.col("_n") * F.lit(q)))
+    return ranked.groupBy(*key).agg(F.min(F.when(F.col("_cum") >= target, F.col(value))).alias("q"),
+                                   F.first("_n").alias("n"))
+
+
+def robust_scores(records: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Modified z-score of ``valor`` and share of the record's UTC hour, per product.
 
-    Median and median absolute deviation come from mergeable quantile sketches
-    per product, so a product with a third of all rows is still aggregated in
-    parallel before its single row of statistics is joined back.
+    Records are reduced once to a histogram per (product, value, hour); the
+    exact median, median absolute deviation and hour shares are computed from
+    that small table, and one join brings them back to the records.  A product
+    holding a third of all rows is aggregated in parallel like any other.
     """
-    med = records.groupBy("id_producto").agg(
-        F.percentile_approx("valor", 0.5, 10000).alias("mediana"), F.count(F.lit(1)).alias("n"))
-    dev = (records.join(med, "id_producto")
-           .withColumn("_ad", F.abs(F.col("valor") - F.col("mediana"))))
-    spread = dev.groupBy("id_producto").agg(
-        F.percentile_approx("_ad", 0.5, 10000).alias("mad"), F.avg("_ad").alias("meanad"))
-    hours = records.groupBy("id_producto", "hora_utc").agg(F.count(F.lit(1)).alias("_h"))
+    key = key or ["id_producto"]
+    hist = records.groupBy(*key, "valor", "hora_utc").agg(F.count(F.lit(1)).alias("c"))
+    values = hist.groupBy(*key, "valor").agg(F.sum("c").alias("c"))
+    med = histogram_quantile(values, key, "valor", "c", 0.5).select(
+        *key, F.col("q").alias("mediana"), "n")
+    deviations = (values.join(med, key)
+                  .select(*key, F.abs(F.col("valor") - F.col("mediana")).alias("d"), "c")
+                  .groupBy(*key, "d").agg(F.sum("c").alias("c")))
+    spread = (histogram_quantile(deviations, key, "d", "c", 0.5)
+              .select(*key, F.col("q").alias("mad"))
+              .join(deviations.groupBy(*key).agg(
+                  (F.sum(F.col("d") * F.col("c")) / F.sum("c")).alias("meanad")), key))
+    hours = hist.groupBy(*key, "hora_utc").agg(F.sum("c").alias("_h"))
+    stats = med.join(spread, key)
     scale = (F.when(F.col("mad") > 0, F.col("mad") * F.lit(1.4826))
              .when(F.col("meanad") > 0, F.col("meanad") * F.lit(1.2533)))
     z = F.coalesce((F.col("valor") - F.col("mediana")) / scale, F.lit(0.0))
     share = F.col("_h") / F.col("n")
-    return (dev.join(spread, "id_producto").join(hours, ["id_producto", "hora_utc"])
+    return (records.join(stats, key).join(hours, [*key, "hora_utc"])
             .select("fuente", "id_registro", "id_producto", "momento", "valor", "hora_utc",
                     z.alias("puntaje_tamano"), share.alias("cuota_hora"),
                     ((F.abs(z) > Z_LIMIT) | ((share < RARE_HOUR_SHARE) & (F.col("n") >= MIN_HISTORY)))
@@ -249,4 +273,11 @@ def anomalous_stock_changes(events: DataFrame, movimientos: DataFrame) -> DataFr
                        F.col("producto_id").alias("id_producto"), F.col("fecha_evento").alias("momento"),
                        (F.col("cantidad_nueva") - F.col("cantidad_anterior")).alias("valor"),
                        F.pmod(F.floor(micros / F.lit(3_600_000_000)), F.lit(24)).cast("int").alias("hora_utc")))
-    return robust_scores(moves).unionByName(robust_scores(changes))
+    # Both sources are scored in one pass, each product against its own source's
+    # history.  The small records table is checkpointed to the shared folder so
+    # the passes below read it instead of re-parsing every document.
+    from stockflow.session import checkpoint_root
+
+    checkpoint_root(movimientos.sparkSession)
+    records = moves.unionByName(changes).checkpoint(eager=True)
+    return robust_scores(records, ["fuente", "id_producto"])
