@@ -66,7 +66,7 @@ REPLAY_SCHEMA = (
     "aceptado boolean, codigo_error int, saldo_antes bigint, saldo_despues bigint, "
     "origen_existia boolean, origen_existe boolean, saldo_destino_antes bigint, "
     "saldo_destino_despues bigint, destino_existia boolean, destino_existe boolean, "
-    "ultima_actualizacion timestamp_ntz"
+    "ultima_actualizacion timestamp_ntz, tramo int"
 )
 _OUT_FIELDS = [
     ("fila", pa.string()), ("id_evento", pa.int64()), ("sub", pa.int64()), ("fase", pa.int32()),
@@ -76,7 +76,7 @@ _OUT_FIELDS = [
     ("saldo_despues", pa.int64()), ("origen_existia", pa.bool_()), ("origen_existe", pa.bool_()),
     ("saldo_destino_antes", pa.int64()), ("saldo_destino_despues", pa.int64()),
     ("destino_existia", pa.bool_()), ("destino_existe", pa.bool_()),
-    ("ultima_actualizacion", pa.timestamp("us")),
+    ("ultima_actualizacion", pa.timestamp("us")), ("tramo", pa.int32()),
 ]
 _OUT_SCHEMA = pa.schema(_OUT_FIELDS)
 
@@ -126,8 +126,11 @@ def _events(df: DataFrame, **cols) -> DataFrame:
         value = cols.get(name, F.lit(None))
         typ = {"tipo": "string", "ts": "timestamp_ntz", "fase": "int"}.get(name, "bigint")
         exprs.append((value if not isinstance(value, str) else F.col(value)).cast(typ).alias(name))
-    return df.select(*exprs, F.col(cols["ultima"]).cast("timestamp_ntz").alias("ultima")
-                     if "ultima" in cols else F.lit(None).cast("timestamp_ntz").alias("ultima"))
+    ultima = F.col(cols["ultima"]) if "ultima" in cols else F.lit(None)
+    exprs.append(ultima.cast("timestamp_ntz").alias("ultima"))
+    if "tramo" in cols:
+        exprs.append(F.col(cols["tramo"]).cast("int").alias("tramo"))
+    return df.select(*exprs)
 
 
 def opening_events(inventario: DataFrame) -> DataFrame:
@@ -174,12 +177,12 @@ def _fold_batches(batches):
             out[name].append(row.get(name))
 
     def close_product():
-        product = current[0]
+        product, chunk = current[0]
         for wh_id in sorted(state):
             exists, value, last = state[wh_id]
             if exists:
                 emit(fila="C", id_producto=product, id_bodega=wh_id, saldo_despues=value,
-                     ultima_actualizacion=last, origen_existe=True)
+                     ultima_actualizacion=last, origen_existe=True, tramo=chunk)
         state.clear()
 
     def flush():
@@ -211,15 +214,16 @@ def _fold_batches(batches):
     for batch in batches:
         cols = {name: batch.column(name).to_pylist() for name in
                 ("id_producto", "id_bodega", "id_bodega_destino", "cantidad", "stock", "tipo",
-                 "fase", "id_evento", "sub")}
+                 "fase", "id_evento", "sub", "tramo")}
         ts_col = batch.column("ts").cast(pa.int64()).to_pylist()
         last_col = batch.column("ultima").cast(pa.int64()).to_pylist()
         for i in range(batch.num_rows):
             product = cols["id_producto"][i]
-            if product != current[0]:
+            group = (product, cols["tramo"][i])
+            if group != current[0]:
                 if current[0] is not None:
                     close_product()
-                current[0] = product
+                current[0] = group
             kind, wh_id, qty = cols["tipo"][i], cols["id_bodega"][i], cols["cantidad"][i]
             ts = ts_col[i]
             if kind == OPENING:
@@ -227,7 +231,8 @@ def _fold_batches(batches):
                 continue
             row = dict(fila="R", id_evento=cols["id_evento"][i], sub=cols["sub"][i],
                        fase=cols["fase"][i], tipo=kind, id_producto=product, id_bodega=wh_id,
-                       id_bodega_destino=cols["id_bodega_destino"][i], cantidad=qty, ts=ts)
+                       id_bodega_destino=cols["id_bodega_destino"][i], cantidad=qty, ts=ts,
+                       tramo=cols["tramo"][i])
             if kind == MOVE_PURCHASE or kind == CANCELLATION:
                 existed, before, after, now = add(wh_id, qty, ts, create=(kind == MOVE_PURCHASE))
                 row.update(aceptado=True, saldo_antes=before, saldo_despues=after,
@@ -273,26 +278,224 @@ def _fold_batches(batches):
         yield flush()
 
 
+# A product with more events than this is replayed in parallel chunks of about
+# CHUNK_EVENTS events; MAX_ROUNDS bounds the chunks replayed one by one before
+# the product falls back to a single sequential fold.
+HOT_EVENTS = 1_000_000
+CHUNK_EVENTS = 250_000
+MAX_ROUNDS = 16
+
+_SUMMARY_SCHEMA = ("id_producto bigint, tramo int, id_bodega bigint, delta bigint, requiere bigint, "
+                   "ultima timestamp_ntz, conteo boolean")
+_SUMMARY_FIELDS = [("id_producto", pa.int64()), ("tramo", pa.int32()), ("id_bodega", pa.int64()),
+                   ("delta", pa.int64()), ("requiere", pa.int64()), ("ultima", pa.timestamp("us")),
+                   ("conteo", pa.bool_())]
+
+
+def _order_keys(order: str) -> list:
+    first = (F.col("fase") != PHASE_OPENING).cast("int")
+    if order == "time":
+        return [first, F.col("ts"), F.col("fase"), F.col("id_evento"), F.col("sub")]
+    if order == "arrival":
+        return [first, F.col("id_evento"), F.col("sub")]
+    raise ValueError(f"unknown order {order!r}")
+
+
+def _replay_partitioned(opening: DataFrame, events: DataFrame, order: str, n: int) -> DataFrame:
+    both = opening.unionByName(events)
+    if "tramo" not in both.columns:
+        both = both.withColumn("tramo", F.lit(0))
+    sorted_events = (both.repartition(n, "id_producto", "tramo")
+                     .sortWithinPartitions("id_producto", "tramo", *_order_keys(order)))
+    return sorted_events.mapInArrow(_fold_batches, REPLAY_SCHEMA)
+
+
+def _summarize_chunks(batches):
+    """Per (product, chunk): net change and least opening balance that accepts every request."""
+    out = {name: [] for name, _ in _SUMMARY_FIELDS}
+    current = [None]
+    delta, need, last, counted = {}, {}, {}, [False]
+
+    def close():
+        product, chunk = current[0]
+        touched = set(delta) | set(need)
+        if counted[0] and not touched:
+            touched = {None}
+        for wh_id in touched:
+            for name, value in (("id_producto", product), ("tramo", chunk), ("id_bodega", wh_id),
+                                ("delta", delta.get(wh_id, 0)), ("requiere", need.get(wh_id)),
+                                ("ultima", last.get(wh_id)), ("conteo", counted[0])):
+                out[name].append(value)
+        delta.clear(), need.clear(), last.clear()
+        counted[0] = False
+
+    def flush():
+        arrays = [pa.array(out[name], type=typ) for name, typ in _SUMMARY_FIELDS]
+        for name in out:
+            out[name] = []
+        return pa.RecordBatch.from_arrays(arrays, schema=pa.schema(_SUMMARY_FIELDS))
+
+    def change(wh_id, qty, ts):
+        delta[wh_id] = delta.get(wh_id, 0) + qty
+        last[wh_id] = ts
+
+    def require(wh_id, qty):
+        need[wh_id] = max(need.get(wh_id, qty - delta.get(wh_id, 0)), qty - delta.get(wh_id, 0))
+
+    for batch in batches:
+        cols = {name: batch.column(name).to_pylist() for name in
+                ("id_producto", "tramo", "id_bodega", "id_bodega_destino", "cantidad", "tipo")}
+        ts_col = batch.column("ts").cast(pa.int64()).to_pylist()
+        for i in range(batch.num_rows):
+            group = (cols["id_producto"][i], cols["tramo"][i])
+            if group != current[0]:
+                if current[0] is not None:
+                    close()
+                current[0] = group
+            kind, wh_id, qty, ts = cols["tipo"][i], cols["id_bodega"][i], cols["cantidad"][i], ts_col[i]
+            if kind == MOVE_PURCHASE or kind == CANCELLATION:
+                change(wh_id, qty, ts)
+            elif kind == MOVE_SALE or kind == MOVE_TRANSFER:
+                require(wh_id, qty)
+                change(wh_id, -qty, ts)
+                if kind == MOVE_TRANSFER:
+                    change(cols["id_bodega_destino"][i], qty, ts)
+            elif kind == COUNT:
+                counted[0] = True
+        if len(out["id_producto"]) >= 8192:
+            yield flush()
+    if current[0] is not None:
+        close()
+    if out["id_producto"]:
+        yield flush()
+
+
+def _order_value(order: str):
+    if order == "time":
+        return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                                F.col("ts"))
+    return F.col("id_evento")
+
+
+def _by_product(values: dict, default=None):
+    pairs = []
+    for product, value in values.items():
+        pairs.extend([F.lit(product), F.lit(value)])
+    return F.element_at(F.create_map(*pairs), F.col("id_producto")) if pairs else F.lit(default)
+
+
+def _replay_hot(opening: DataFrame, events: DataFrame, order: str, n: int, hot: dict,
+                chunk_events: int, max_rounds: int) -> tuple[DataFrame | None, list]:
+    """Replay hot products in parallel chunks; returns (result, products left to the plain fold).
+
+    1. Each product's events are cut into ordered chunks (ranges of the order key).
+    2. In parallel, each chunk is summarised: net change per warehouse and the
+       least opening balance at which every sale and transfer in it is accepted.
+    3. On the driver, chunk start balances are chained through those
+       summaries (chunks x warehouses values).  A chunk whose start does not
+       meet its requirement (or holds counts, missing or new rows) is replayed
+       exactly from its known start to learn its end; a product needing more
+       than ``max_rounds`` such replays is left to the plain fold.
+    4. In parallel, every chunk is folded exactly from its known start, so the
+       result is exactly the sequential replay.
+    """
+    spark = events.sparkSession
+    chunks = {p: max(1, -(-count // chunk_events)) for p, (count, _, _) in hot.items()}
+    low = {p: lo for p, (_, lo, _) in hot.items()}
+    span = {p: float(hi - lo + 1) for p, (_, lo, hi) in hot.items()}
+    position = (_order_value(order) - _by_product(low)).cast("double") / _by_product(span)
+    chunk = F.least(F.floor(position * _by_product(chunks)), _by_product(chunks) - 1).cast("int")
+    hot_ids = list(hot)
+    chunked = events.filter(F.col("id_producto").isin(hot_ids)).withColumn("tramo", chunk)
+
+    summaries = (chunked.repartition(n, "id_producto", "tramo")
+                 .sortWithinPartitions("id_producto", "tramo", *_order_keys(order))
+                 .mapInArrow(_summarize_chunks, _SUMMARY_SCHEMA).collect())
+    by_chunk: dict = {}
+    for r in summaries:
+        by_chunk.setdefault((r["id_producto"], r["tramo"]), []).append(r)
+    state = {p: {} for p in hot_ids}
+    for r in opening.filter(F.col("id_producto").isin(hot_ids)).collect():
+        state[r["id_producto"]][r["id_bodega"]] = (r["stock"], r["ultima"])
+
+    starts, last_chunk, fallback = [], {}, []
+    for p in hot_ids:
+        slots, rounds, rows = state[p], 0, []
+        for k in sorted(c for q, c in by_chunk if q == p):
+            rows.extend((p, k, w, v, t) for w, (v, t) in slots.items())
+            parts = by_chunk[(p, k)]
+            ok = not parts[0]["conteo"] and all(
+                r["id_bodega"] in slots and (slots[r["id_bodega"]][0] is None or r["requiere"] is None
+                                             or slots[r["id_bodega"]][0] >= r["requiere"])
+                for r in parts)
+            if ok:
+                for r in parts:
+                    v, t = slots[r["id_bodega"]]
+                    slots[r["id_bodega"]] = (None if v is None else v + r["delta"], r["ultima"] or t)
+            else:
+                rounds += 1
+                if rounds > max_rounds:
+                    break
+                start = _opening_frame(spark, p, k, slots)
+                end = _replay_partitioned(start, chunked.filter((F.col("id_producto") == p)
+                                                                & (F.col("tramo") == k)), order, 1)
+                slots = {r["id_bodega"]: (r["saldo_despues"], r["ultima_actualizacion"])
+                         for r in end.filter(F.col("fila") == "C").collect()}
+            last_chunk[p] = k
+        if rounds > max_rounds:
+            fallback.append(p)
+            last_chunk.pop(p, None)
+        else:
+            starts.extend(rows)
+    done = [p for p in hot_ids if p not in fallback]
+    if not done:
+        return None, fallback
+    start_rows = spark.createDataFrame(
+        starts, "id_producto bigint, tramo int, id_bodega bigint, stock bigint, ultima timestamp_ntz")
+    opening_chunks = _events(start_rows, id_producto="id_producto", id_bodega="id_bodega", stock="stock",
+                             tipo=F.lit(OPENING), fase=F.lit(PHASE_OPENING), id_evento=F.lit(0),
+                             sub=F.lit(0), ultima="ultima", tramo="tramo")
+    folded = _replay_partitioned(opening_chunks, chunked.filter(F.col("id_producto").isin(done)), order, n)
+    keep = (F.col("fila") == "R") | (F.col("tramo") == _by_product(last_chunk))
+    return folded.filter(keep), fallback
+
+
+def _opening_frame(spark, product: int, chunk: int, slots: dict) -> DataFrame:
+    rows = [(product, chunk, w, v, t) for w, (v, t) in slots.items()]
+    frame = spark.createDataFrame(
+        rows, "id_producto bigint, tramo int, id_bodega bigint, stock bigint, ultima timestamp_ntz")
+    return _events(frame, id_producto="id_producto", id_bodega="id_bodega", stock="stock",
+                   tipo=F.lit(OPENING), fase=F.lit(PHASE_OPENING), id_evento=F.lit(0), sub=F.lit(0),
+                   ultima="ultima", tramo="tramo")
+
+
 def replay(opening: DataFrame, events: DataFrame, order: str = "time",
-           partitions: int | None = None) -> DataFrame:
+           partitions: int | None = None, hot_events: int = HOT_EVENTS,
+           chunk_events: int = CHUNK_EVENTS, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Fold ``events`` over ``opening`` balances, product by product.
 
     ``order="time"`` applies events by ``(ts, fase, id_evento, sub)``;
     ``order="arrival"`` by ``id_evento`` alone (requests as they arrived).
     Returns "R" rows (one per event) and "C" rows (closing balance per slot).
     Only products with events or opening rows appear.
+
+    Products with more than ``hot_events`` events are not folded by a single
+    task: see :func:`_replay_hot`.  The result is the same either way.
     """
-    both = opening.unionByName(events)
-    n = partitions or int(both.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    first = (F.col("fase") != PHASE_OPENING).cast("int")
-    if order == "time":
-        keys = [F.col("id_producto"), first, F.col("ts"), F.col("fase"), F.col("id_evento"), F.col("sub")]
-    elif order == "arrival":
-        keys = [F.col("id_producto"), first, F.col("id_evento"), F.col("sub")]
-    else:
-        raise ValueError(f"unknown order {order!r}")
-    sorted_events = both.repartition(n, "id_producto").sortWithinPartitions(*keys)
-    return sorted_events.mapInArrow(_fold_batches, REPLAY_SCHEMA)
+    n = partitions or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = (events.groupBy("id_producto")
+             .agg(F.count(F.lit(1)).alias("c"), F.min(_order_value(order)).alias("lo"),
+                  F.max(_order_value(order)).alias("hi"))
+             .filter(F.col("c") > F.lit(int(hot_events))).collect())
+    hot = {r["id_producto"]: (r["c"], r["lo"], r["hi"]) for r in sizes}
+    if not hot:
+        return _replay_partitioned(opening, events, order, n).drop("tramo")
+    handled, fallback = _replay_hot(opening, events, order, n, hot, chunk_events, max_rounds)
+    chunked_ids = [p for p in hot if p not in fallback]
+    plain = _replay_partitioned(opening.filter(~F.col("id_producto").isin(chunked_ids)),
+                                events.filter(~F.col("id_producto").isin(chunked_ids)), order, n)
+    result = plain if handled is None else plain.unionByName(handled)
+    return result.drop("tramo")
 
 
 def replay_movements_detail(inventario: DataFrame, movimientos: DataFrame,

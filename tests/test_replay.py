@@ -108,3 +108,51 @@ def test_admission_is_ordered_and_rejections_consume_nothing(spark):
     out = sorted(ledger.request_verdicts(ledger.replay_movements_detail(inv, moves)).collect())
     assert [(r["aceptado"], r["saldo_despues"]) for r in out] == [(True, 2), (False, 2), (True, 0)]
     assert out[1]["codigo_error"] == -20001
+
+
+def _verdicts(detail):
+    return {r["id_movimiento"]: (r["aceptado"], r["codigo_error"], r["saldo_antes"], r["saldo_despues"],
+                                 r["saldo_destino_antes"], r["saldo_destino_despues"])
+            for r in ledger.request_verdicts(detail).collect()}
+
+
+def _closing(detail, inv):
+    return {(r["id_producto"], r["id_bodega"]): [r["stock_actual"], r["ultima_actualizacion"]]
+            for r in ledger.closing_stock(detail, inv).collect()}
+
+
+@pytest.mark.parametrize("order", ["time", "arrival"])
+def test_hot_products_replayed_in_chunks_match_model(spark, order):
+    base = data_dir("odd")
+    t = Tables(spark, base)
+    opening = ledger.opening_events(t.inventario_bodega)
+    events = ledger.movement_events(ledger.valid_requests(t.movimientos))
+    # Products with more than 150 requests are cut into chunks of about 60.
+    detail = ledger.replay(opening, events, order, hot_events=150, chunk_events=60).cache()
+    verdicts, stock, _, _ = model.run(base, order=order)
+    assert _verdicts(detail) == verdicts
+    assert _closing(detail, t.inventario_bodega) == stock
+
+
+def test_hot_chunks_with_counts_and_cancellations_match_model(spark):
+    base = data_dir("odd")
+    t = Tables(spark, base)
+    events = (ledger.movement_events(ledger.valid_requests(t.movimientos))
+              .unionByName(ledger.cancellation_events(t.anulaciones, t.detalle_ventas))
+              .unionByName(ledger.count_events(t.conteos_stock)))
+    detail = ledger.replay(ledger.opening_events(t.inventario_bodega), events,
+                           hot_events=2000, chunk_events=400, max_rounds=3)
+    _, stock, _, _ = model.run(base, with_cancellations=True, with_counts=True)
+    assert _closing(detail, t.inventario_bodega) == stock
+
+
+def test_hot_product_fallback_is_exact(spark):
+    base = data_dir("odd")
+    t = Tables(spark, base)
+    opening = ledger.opening_events(t.inventario_bodega)
+    events = ledger.movement_events(ledger.valid_requests(t.movimientos))
+    # No chunk replays allowed: any product with a failing chunk takes the plain fold.
+    detail = ledger.replay(opening, events, hot_events=150, chunk_events=60, max_rounds=0)
+    verdicts, stock, _, _ = model.run(base)
+    assert _verdicts(detail) == verdicts
+    assert _closing(detail, t.inventario_bodega) == stock
