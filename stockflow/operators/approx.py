@@ -62,6 +62,7 @@ def approx_hot_products(movimientos: DataFrame, share: float = 0.01) -> DataFram
     per_product = reqs.groupBy("id_producto").agg(F.count(F.lit(1)).alias("filas_aprox"))
     total = reqs.agg(F.count(F.lit(1)).alias("_n"))
     threshold = total.select((F.col("_n") * F.lit(share)).alias("_min"))
+    # ``threshold`` is one row (a global aggregate): its broadcast size is fixed.
     return (per_product.join(F.broadcast(threshold), F.col("filas_aprox") >= F.col("_min"))
             .select("id_producto", "filas_aprox"))
 

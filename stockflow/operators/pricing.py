@@ -51,8 +51,12 @@ FROM productos WHERE precio_venta <= precio_compra
 
 
 def category_names(categorias: DataFrame) -> DataFrame:
-    """Category id to stored name; the table is a small fixed list (broadcast)."""
-    return F.broadcast(categorias.select("id_categoria", F.col("nombre").alias("_cat_nombre")))
+    """Category id to stored name.
+
+    No broadcast hint: Spark broadcasts the side only when its measured size is
+    under ``spark.sql.autoBroadcastJoinThreshold`` (AQE re-checks at run time).
+    """
+    return categorias.select("id_categoria", F.col("nombre").alias("_cat_nombre"))
 
 
 def category_or_default(name_col: str = "_cat_nombre"):

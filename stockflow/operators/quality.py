@@ -32,7 +32,7 @@ def check_source_quality(categorias: DataFrame, productos: DataFrame, clientes:
                          detalle_compras: DataFrame, inventario: DataFrame,
                          movimientos: DataFrame) -> DataFrame:
     """Counts of known defects, one row per (table, rule)."""
-    cats = F.broadcast(categorias.select("id_categoria").distinct())
+    cats = categorias.select("id_categoria").distinct()
     product_rules = productos.agg(
         F.count_if(~F.coalesce(F.col("estado").isin("ACTIVO", "INACTIVO"), F.lit(False))).alias("estado"),
         F.count_if(F.coalesce(F.col("precio_venta") <= F.col("precio_compra"), F.lit(False))).alias("precio"))

@@ -186,7 +186,7 @@ def category_revenue_share(ventas: DataFrame, detalle_ventas: DataFrame, product
         .join(headers, "id_venta")
         .groupBy("anio", "id_producto").agg(F.sum("importe").alias("importe"))
     )
-    cats = F.broadcast(categorias.select("id_categoria", F.col("nombre").alias("_cat")))
+    cats = categorias.select("id_categoria", F.col("nombre").alias("_cat"))
     named = (
         per_product.join(productos.select("id_producto", "id_categoria"), "id_producto", "left")
         .join(cats, "id_categoria", "left")

@@ -138,7 +138,7 @@ FROM (SELECT DISTINCT CAST(fecha_venta AS DATE) AS fecha FROM ventas WHERE fecha
 
 def product_source(productos: DataFrame, categorias: DataFrame) -> DataFrame:
     """Active products with their category name, as the product dimension wants them."""
-    cats = F.broadcast(categorias.select("id_categoria", F.col("nombre").alias("_cat")))
+    cats = categorias.select("id_categoria", F.col("nombre").alias("_cat"))
     return (
         productos.filter(F.col("estado") == PRODUCT_ACTIVE)
         .join(cats, "id_categoria", "left")
