@@ -284,12 +284,21 @@ JOIN dc ON dc.id_cliente_oltp = f.id_cliente
 """
 
 
+def daily_product_totals(fact_ventas: DataFrame) -> DataFrame:
+    """Units and amount per (product key, day key): the facts' contribution to the summary."""
+    return fact_ventas.groupBy("id_dim_producto", "id_tiempo").agg(
+        F.sum("cantidad_vendida").cast("bigint").alias("cantidad_vendida"),
+        F.sum("monto_total").cast("decimal(22,2)").alias("monto_total"))
+
+
 def monthly_sales_summary(fact_ventas: DataFrame, dim_producto: DataFrame,
                           dim_tiempo: DataFrame) -> DataFrame:
     """Units and revenue by product name, category, year and month name.
 
-    Facts are first reduced to one row per (product key, day key), so the
-    joins to the dimensions see partial sums, not every fact.
+    ``fact_ventas`` may be the facts or any partial sums of them per (product
+    key, day key), such as :func:`daily_product_totals`.  Rows are first
+    reduced to one per (product key, day key), so the joins to the dimensions
+    see partial sums, not every fact.
     """
     partial = fact_ventas.groupBy("id_dim_producto", "id_tiempo").agg(
         F.sum("cantidad_vendida").alias("u"), F.sum("monto_total").alias("m"))
