@@ -61,24 +61,25 @@ def assign_surrogate_keys(df: DataFrame, order_cols: list, key_col: str, start:
     is computed without a single-partition window: rows are range-partitioned
     on the order columns, numbered inside each bucket, and each bucket adds the
     row count of the buckets before it.  The bucket counts (one per bucket) are
-    the only values that reach the driver.  The numbered rows are checkpointed
-    to the shared checkpoint folder, so a lost executor cannot renumber them.
+    the only values that reach the driver.  The numbered rows are written as
+    parquet under the shared checkpoint folder, so a lost executor cannot
+    renumber them (range bounds come from a sample and may differ on a rerun),
+    and counting the buckets reads one small column.
     ``order_cols`` (names or sort-order columns) must identify rows uniquely;
     the keys then do not depend on how the input is partitioned.
     """
-    from stockflow.session import checkpoint_root
+    from stockflow.session import scratch_dir
 
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     low_bits = (1 << 33) - 1
-    staged = (
-        df.repartitionByRange(n, *order_cols)
-        .sortWithinPartitions(*order_cols)
-        .withColumn("_bucket", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(low_bits)))
-        .checkpoint(eager=True)
-    )
+    path = scratch_dir(spark, "keys")
+    (df.repartitionByRange(n, *order_cols)
+     .sortWithinPartitions(*order_cols)
+     .withColumn("_bucket", F.spark_partition_id())
+     .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(low_bits)))
+     .write.parquet(path))
+    staged = spark.read.parquet(path)
     counts = sorted(
         (r[0], r[1]) for r in staged.groupBy("_bucket").agg(F.count(F.lit(1))).collect())
     offsets, running = [], 0
