@@ -274,10 +274,9 @@ def anomalous_stock_changes(events: DataFrame, movimientos: DataFrame) -> DataFr
                        (F.col("cantidad_nueva") - F.col("cantidad_anterior")).alias("valor"),
                        F.pmod(F.floor(micros / F.lit(3_600_000_000)), F.lit(24)).cast("int").alias("hora_utc")))
     # Both sources are scored in one pass, each product against its own source's
-    # history.  The small records table is checkpointed to the shared folder so
-    # the passes below read it instead of re-parsing every document.
-    from stockflow.session import checkpoint_root
+    # history.  The records are staged once in the shared folder so the passes
+    # below read them instead of re-parsing every document.
+    from stockflow.session import stage
 
-    checkpoint_root(movimientos.sparkSession)
-    records = moves.unionByName(changes).checkpoint(eager=True)
+    records = stage(moves.unionByName(changes), "anomaly-records")
     return robust_scores(records, ["fuente", "id_producto"])

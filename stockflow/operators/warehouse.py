@@ -68,18 +68,16 @@ def assign_surrogate_keys(df: DataFrame, order_cols: list, key_col: str, start:
     ``order_cols`` (names or sort-order columns) must identify rows uniquely;
     the keys then do not depend on how the input is partitioned.
     """
-    from stockflow.session import scratch_dir
+    from stockflow.session import stage
 
     spark = df.sparkSession
     n = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     low_bits = (1 << 33) - 1
-    path = scratch_dir(spark, "keys")
-    (df.repartitionByRange(n, *order_cols)
-     .sortWithinPartitions(*order_cols)
-     .withColumn("_bucket", F.spark_partition_id())
-     .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(low_bits)))
-     .write.parquet(path))
-    staged = spark.read.parquet(path)
+    staged = stage(df.repartitionByRange(n, *order_cols)
+                   .sortWithinPartitions(*order_cols)
+                   .withColumn("_bucket", F.spark_partition_id())
+                   .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(low_bits))),
+                   "keys")
     counts = sorted(
         (r[0], r[1]) for r in staged.groupBy("_bucket").agg(F.count(F.lit(1))).collect())
     offsets, running = [], 0
