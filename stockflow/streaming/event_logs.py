@@ -2,9 +2,13 @@
 
 Documents arrive in ``id_log`` order.  A document whose exact text arrived
 before is a redelivery and is dropped, however far apart the copies are and
-across restarts: the digests of every accepted text are kept in a ``seen``
-table, and each micro-batch keeps only the first arrival of each new text.
-Parsed events and quarantined documents are appended per batch.
+across restarts.  The texts already accepted live in Spark's checkpointed
+state store, keyed by the text's SHA-256 digest and length: each micro-batch
+only looks up its own keys, so the cost of a batch does not grow with the
+history.  Within a batch the earliest copy (lowest ``id_log``) is the one
+kept.  For large state, use the RocksDB state store provider
+(``spark.sql.streaming.stateStore.providerClass``).  Parsed events and
+quarantined documents are appended per batch.
 """
 
 from __future__ import annotations
@@ -12,11 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from stockflow.operators import events
 from stockflow.streaming.batches import read_batches, write_batch
 
-SEEN_SCHEMA = "_h string, _n int"
 EVENT_SCHEMA = (
     "id_log bigint, fecha_evento timestamp, tipo_evento string, usuario string, producto_id bigint, "
     "ip_origen string, cantidad_anterior bigint, cantidad_nueva bigint, motivo string, "
@@ -25,33 +29,61 @@ EVENT_SCHEMA = (
     "otros map<string,string>"
 )
 QUARANTINE_SCHEMA = "id_log bigint, motivo string, documento string"
+FLAGGED_SCHEMA = "id_log bigint, documento string, primera boolean"
+SEEN_STATE_SCHEMA = "visto boolean"
+
+
+def _flag_first_arrivals(key, frames, state):
+    """Every document of one text in this micro-batch once with ``primera`` false,
+    and, when the text is new, its earliest copy once more with ``primera`` true.
+
+    Only the current earliest document is held, so a text delivered very many
+    times streams through in Arrow batches.
+    """
+    import pandas as pd
+
+    new_text = not state.exists
+    best_id, best_doc = None, None
+    for pdf in frames:
+        yield pd.DataFrame({"id_log": pdf["id_log"], "documento": pdf["documento"],
+                            "primera": False})
+        ids = pdf["id_log"].dropna()
+        if new_text and len(ids):
+            i = ids.idxmin()
+            if best_id is None or ids[i] < best_id:
+                best_id, best_doc = int(ids[i]), pdf.at[i, "documento"]
+    if best_id is not None:
+        state.update((True,))
+        yield pd.DataFrame({"id_log": [best_id], "documento": [best_doc], "primera": [True]})
+
+
+def flag_first_arrivals(docs: DataFrame) -> DataFrame:
+    """Streaming documents flagged as in :func:`_flag_first_arrivals`."""
+    keyed = docs.select("id_log", "documento", F.sha2("documento", 256).alias("_h"),
+                        F.length("documento").alias("_n"))
+    return keyed.groupBy("_h", "_n").applyInPandasWithState(
+        _flag_first_arrivals, FLAGGED_SCHEMA, SEEN_STATE_SCHEMA, "append",
+        GroupStateTimeout.NoTimeout)
 
 
 def process_log_batch(batch: DataFrame, batch_id: int, out: str) -> None:
-    """Ingest one micro-batch of documents (``id_log``, ``documento``)."""
-    spark = batch.sparkSession
-    batch = batch.select("id_log", "documento").persist()
+    """Write one micro-batch of flagged documents: events of new texts, all quarantined documents."""
+    batch = batch.persist()
     try:
-        keyed = batch.select("id_log", F.sha2("documento", 256).alias("_h"),
-                             F.length("documento").alias("_n"))
-        first = keyed.groupBy("_h", "_n").agg(F.min("id_log").alias("id_log"))
-        seen = read_batches(spark, out, "seen", SEEN_SCHEMA, before=batch_id)
-        if seen is not None:
-            first = first.join(seen.select("_h", "_n"), ["_h", "_n"], "left_anti")
-        first = first.persist()
-        fresh = batch.join(first.select("id_log"), "id_log", "left_semi")
+        fresh = batch.filter(F.col("primera")).select("id_log", "documento")
+        every = batch.filter(~F.col("primera")).select("id_log", "documento")
         write_batch(events.ingest_event_logs(fresh), out, "events", batch_id)
-        write_batch(events.quarantine_log_documents(batch), out, "quarantine", batch_id)
-        write_batch(first.select("_h", "_n"), out, "seen", batch_id)
-        first.unpersist()
+        write_batch(events.quarantine_log_documents(every), out, "quarantine", batch_id)
     finally:
         batch.unpersist()
 
 
 def start_event_log_stream(docs: DataFrame, out: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
-    """Start ingesting a streaming DataFrame of documents into ``out``."""
-    writer = (docs.writeStream.foreachBatch(lambda df, i: process_log_batch(df, i, out))
+    """Start ingesting a streaming DataFrame of documents (``id_log``, ``documento``) into ``out``."""
+    writer = (flag_first_arrivals(docs).writeStream
+              .foreachBatch(lambda df, i: process_log_batch(df, i, out))
+              .outputMode("append")
               .option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
