@@ -1,79 +1,177 @@
 """Continuous posting of movement requests, applied once each in arrival order.
 
-Requests arrive in ascending ``id_movimiento``.  Each micro-batch drops ids
-already applied (the ``seen`` table, kept across restarts), replays the new
-valid requests with :func:`stockflow.operators.ledger.replay` in arrival order
-starting from the current balances of the products they touch, and writes the
-verdicts (rejections with their codes included) and the new balances of those
-products.  Current balances are the latest batch's row of each slot, else the
-opening stock.
+Requests arrive in ascending ``id_movimiento``.  The balances live in Spark's
+checkpointed state store, one state per product: the balance and last-change
+time of each of its warehouses, and the largest request id already applied.
+Each micro-batch groups its valid requests by product; for every product the
+new requests (ids above the applied one, so redeliveries are ignored, also
+across restarts) are folded in arrival order by the same fold as the batch
+replay (:mod:`stockflow.operators.ledger`), starting from the stored balances,
+or from the opening stock the first time the product appears.
+
+No micro-batch rereads earlier output: its cost depends on its own requests
+and the products they touch.  The opening stock is condensed once, at start,
+to one row per product.  A batch writes the verdicts of its requests
+(rejections with their codes included) and the new balances of the products it
+touched; readers take each slot's latest balance.  For large state, use the
+RocksDB state store provider (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import json
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from stockflow.operators import ledger
+from stockflow.session import stage
 from stockflow.sources.tables import distinct_rows
 from stockflow.streaming.batches import read_batches, write_batch
 
 SLOT_SCHEMA = "id_producto bigint, id_bodega bigint, stock_actual bigint, ultima_actualizacion timestamp_ntz"
-SEEN_SCHEMA = "id_movimiento bigint"
 VERDICT_SCHEMA = ("id_movimiento bigint, tipo string, id_producto bigint, id_bodega bigint, "
                   "aceptado boolean, codigo_error int, saldo_antes bigint, saldo_despues bigint")
+POSTED_SCHEMA = ("fila string, id_movimiento bigint, tipo string, id_producto bigint, id_bodega bigint, "
+                 "aceptado boolean, codigo_error int, saldo_antes bigint, saldo_despues bigint, "
+                 "ultima_us bigint")
+PRODUCT_STATE_SCHEMA = "saldos string, aplicado bigint"
+_POSTED_COLUMNS = [c.split()[0] for c in POSTED_SCHEMA.split(", ")]
 
 
-def current_slots(spark: SparkSession, opening: DataFrame, state: str,
-                  before: int | None = None) -> DataFrame:
-    """Balance of every slot after the batches before ``before`` (all when None)."""
-    base = distinct_rows(opening, "inventario_bodega").select(
-        "id_producto", "id_bodega", "stock_actual", "ultima_actualizacion")
-    changed = read_batches(spark, state, "slots", SLOT_SCHEMA, before)
-    if changed is None:
-        return base
-    latest = changed.withColumn("_r", F.row_number().over(
-        Window.partitionBy("id_producto", "id_bodega").orderBy(F.col("batch").desc())))
-    latest = latest.filter("_r = 1").drop("_r", "batch")
-    return base.join(latest.select("id_producto", "id_bodega"), ["id_producto", "id_bodega"],
-                     "left_anti").unionByName(latest)
+def _epoch():
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def opening_by_product(inventario: DataFrame) -> DataFrame:
+    """One row per product: its opening slots as JSON (warehouse, balance, last change in µs)."""
+    slots = distinct_rows(inventario, "inventario_bodega").select(
+        "id_producto", F.struct(
+            F.col("id_bodega").alias("b"), F.col("stock_actual").alias("s"),
+            F.timestamp_diff("MICROSECOND", _epoch(), F.col("ultima_actualizacion")).alias("t")).alias("slot"))
+    return slots.groupBy("id_producto").agg(F.to_json(F.collect_list("slot")).alias("apertura"))
+
+
+def _ints(values) -> list:
+    import pandas as pd
+
+    return [None if pd.isna(v) else int(v) for v in values]
+
+
+def _micros(values) -> list:
+    import pandas as pd
+
+    return [None if pd.isna(v) else int(pd.Timestamp(v).value // 1000) for v in values]
 
 
-def process_movement_batch(batch: DataFrame, batch_id: int, opening: DataFrame, state: str) -> None:
-    spark = batch.sparkSession
-    arrived = ledger.distinct_requests(batch).persist()
+def _post_product(key, frames, state):
+    """Fold one product's new requests of this micro-batch onto its stored balances.
+
+    Yields "R" rows (one verdict per request) and "C" rows (every slot of the
+    product afterwards), and stores the slots and the last applied id.
+    """
+    import pandas as pd
+
+    product = int(key[0])
+    pdf = pd.concat(list(frames), ignore_index=True)
+    if state.exists:
+        slots_text, applied = state.get
+    else:
+        opening = pdf["apertura"].dropna()
+        slots_text, applied = (opening.iloc[0] if len(opening) else "[]"), None
+    if applied is not None:
+        pdf = pdf[pdf["id_evento"] > applied]
+    pdf = pdf.drop_duplicates("id_evento").sort_values("id_evento")
+    if pdf.empty:
+        return
+    slots = json.loads(slots_text)
+    n, m = len(slots), len(pdf)
+    events = pa.RecordBatch.from_pydict({
+        "id_producto": pa.array([product] * (n + m), pa.int64()),
+        "id_bodega": pa.array([s.get("b") for s in slots] + _ints(pdf["id_bodega"]), pa.int64()),
+        "id_bodega_destino": pa.array([None] * n + _ints(pdf["id_bodega_destino"]), pa.int64()),
+        "cantidad": pa.array([None] * n + _ints(pdf["cantidad"]), pa.int64()),
+        "stock": pa.array([s.get("s") for s in slots] + [None] * m, pa.int64()),
+        "tipo": pa.array([ledger.OPENING] * n + list(pdf["tipo"]), pa.string()),
+        "fase": pa.array([ledger.PHASE_OPENING] * n + [ledger.PHASE_MOVEMENT] * m, pa.int32()),
+        "id_evento": pa.array([0] * n + _ints(pdf["id_evento"]), pa.int64()),
+        "sub": pa.array([0] * (n + m), pa.int64()),
+        "tramo": pa.array([0] * (n + m), pa.int32()),
+        "ts": pa.array([None] * n + _micros(pdf["ts"]), pa.timestamp("us")),
+        "ultima": pa.array([s.get("t") for s in slots] + [None] * m, pa.timestamp("us")),
+    })
+    rows = {name: [] for name in _POSTED_COLUMNS}
+    closing = []
+    for out in ledger._fold_batches([events]):
+        cols = {name: out.column(name).to_pylist() for name in
+                ("fila", "id_evento", "tipo", "id_bodega", "aceptado", "codigo_error",
+                 "saldo_antes", "saldo_despues")}
+        last = out.column("ultima_actualizacion").cast(pa.int64()).to_pylist()
+        for i in range(out.num_rows):
+            row = dict(fila=cols["fila"][i], id_movimiento=cols["id_evento"][i], tipo=cols["tipo"][i],
+                       id_producto=product, id_bodega=cols["id_bodega"][i],
+                       aceptado=cols["aceptado"][i], codigo_error=cols["codigo_error"][i],
+                       saldo_antes=cols["saldo_antes"][i], saldo_despues=cols["saldo_despues"][i],
+                       ultima_us=last[i])
+            if row["fila"] == "C":
+                closing.append({"b": row["id_bodega"], "s": row["saldo_despues"], "t": last[i]})
+            for name in _POSTED_COLUMNS:
+                rows[name].append(row[name])
+    state.update((json.dumps(closing), int(pdf["id_evento"].max())))
+    yield pd.DataFrame({name: pd.Series(values, dtype="object") for name, values in rows.items()})
+
+
+def posted_stream(requests: DataFrame, opening: DataFrame) -> DataFrame:
+    """Streaming "R" and "C" rows of :func:`_post_product` for a stream of requests."""
+    events = ledger.movement_events(requests.filter(ledger.valid_movement_filter()))
+    with_opening = events.join(opening, "id_producto", "left")
+    return with_opening.groupBy("id_producto").applyInPandasWithState(
+        _post_product, POSTED_SCHEMA, PRODUCT_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+
+def process_posted_batch(batch: DataFrame, batch_id: int, state: str) -> None:
+    """Write one micro-batch's verdicts and the new balances of the products it touched."""
+    batch = batch.persist()
     try:
-        requests = arrived
-        seen = read_batches(spark, state, "seen", SEEN_SCHEMA, before=batch_id)
-        if seen is not None:
-            requests = arrived.join(seen.select("id_movimiento"), "id_movimiento", "left_anti")
-        valid = requests.filter(ledger.valid_movement_filter())
-        products = valid.select("id_producto").distinct()
-        slots = current_slots(spark, opening, state, before=batch_id).join(
-            products, "id_producto", "left_semi")
-        detail = ledger.replay(ledger.opening_events(slots), ledger.movement_events(valid),
-                               order="arrival").persist()
-        verdicts = detail.filter(F.col("fila") == "R").select(
-            F.col("id_evento").alias("id_movimiento"), "tipo", "id_producto", "id_bodega", "aceptado",
-            "codigo_error", "saldo_antes", "saldo_despues")
-        write_batch(verdicts, state, "verdicts", batch_id)
-        write_batch(ledger.closing_stock(detail, slots), state, "slots", batch_id)
-        write_batch(requests.select("id_movimiento"), state, "seen", batch_id)
-        detail.unpersist()
+        write_batch(batch.filter(F.col("fila") == "R").select(
+            "id_movimiento", "tipo", "id_producto", "id_bodega", "aceptado", "codigo_error",
+            "saldo_antes", "saldo_despues"), state, "verdicts", batch_id)
+        write_batch(batch.filter(F.col("fila") == "C").select(
+            "id_producto", "id_bodega", F.col("saldo_despues").alias("stock_actual"),
+            F.timestamp_add("MICROSECOND", F.col("ultima_us"), _epoch()).alias("ultima_actualizacion")),
+            state, "slots", batch_id)
     finally:
-        arrived.unpersist()
+        batch.unpersist()
 
 
 def start_movement_stream(requests: DataFrame, opening: DataFrame, state: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
-    """Start posting a streaming DataFrame of movement requests."""
-    writer = (requests.writeStream
-              .foreachBatch(lambda df, i: process_movement_batch(df, i, opening, state))
+    """Start posting a streaming DataFrame of movement requests against ``opening`` stock."""
+    condensed = stage(opening_by_product(opening), "opening-by-product")
+    writer = (posted_stream(requests, condensed).writeStream
+              .foreachBatch(lambda df, i: process_posted_batch(df, i, state))
+              .outputMode("append")
               .option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def current_slots(spark: SparkSession, opening: DataFrame, state: str) -> DataFrame:
+    """Balance of every slot after all written batches: its latest batch's row, else the opening."""
+    base = distinct_rows(opening, "inventario_bodega").select(
+        "id_producto", "id_bodega", "stock_actual", "ultima_actualizacion")
+    changed = read_batches(spark, state, "slots", SLOT_SCHEMA)
+    if changed is None:
+        return base
+    latest = (changed.groupBy("id_producto", "id_bodega")
+              .agg(F.max_by(F.struct("stock_actual", "ultima_actualizacion"), F.col("batch")).alias("x"))
+              .select("id_producto", "id_bodega", "x.stock_actual", "x.ultima_actualizacion"))
+    return base.join(latest.select("id_producto", "id_bodega"), ["id_producto", "id_bodega"],
+                     "left_anti").unionByName(latest)
+
+
 def rejected_requests(spark: SparkSession, state: str) -> DataFrame:
     verdicts = read_batches(spark, state, "verdicts", VERDICT_SCHEMA)
     return verdicts.filter(~F.col("aceptado")).drop("batch")
