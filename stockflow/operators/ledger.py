@@ -33,6 +33,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from stockflow.functions.expressions import (
     ERR_SALE_SHORT,
@@ -406,7 +407,17 @@ def _replay_hot(opening: DataFrame, events: DataFrame, order: str, n: int, hot:
     position = (_order_value(order) - _by_product(low)).cast("double") / _by_product(span)
     chunk = F.least(F.floor(position * _by_product(chunks)), _by_product(chunks) - 1).cast("int")
     hot_ids = list(hot)
-    chunked = events.filter(F.col("id_producto").isin(hot_ids)).withColumn("tramo", chunk)
+    # The hot events are written once to the shared folder, partitioned by product
+    # and chunk: the passes below, and each exact chunk replay, read only the
+    # folders they need instead of recomputing the events from the sources.
+    from stockflow.session import scratch_dir
+
+    path = scratch_dir(spark, "hot-events")
+    (events.filter(F.col("id_producto").isin(hot_ids)).withColumn("tramo", chunk)
+     .repartition(n, "id_producto", "tramo")
+     .write.partitionBy("id_producto", "tramo").parquet(path))
+    schema = events.schema.add("tramo", IntegerType())
+    chunked = spark.read.schema(schema).parquet(path)
 
     summaries = (chunked.repartition(n, "id_producto", "tramo")
                  .sortWithinPartitions("id_producto", "tramo", *_order_keys(order))
