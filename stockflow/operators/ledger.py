@@ -31,7 +31,7 @@ import sys
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -534,18 +534,32 @@ def closing_stock(detail: DataFrame, inventario: DataFrame) -> DataFrame:
     return closing
 
 
+def _steps(rows: DataFrame, keep: list, origin_when: Column, origin: dict, dest_when: Column,
+           dest: dict) -> DataFrame:
+    """Up to two rows per replayed event (origin step 1, destination step 2) in one pass.
+
+    Building both steps as an array and exploding it keeps the replay a single
+    branch of the plan; a union of two filters would run the fold twice.
+    """
+    def step(cond: Column, number: int, fields: dict) -> Column:
+        return F.when(cond, F.struct(F.lit(number).alias("paso"),
+                                     *[col.alias(name) for name, col in fields.items()]))
+
+    steps = F.array(step(origin_when, 1, origin), step(dest_when, 2, dest))
+    return rows.select(*keep, F.inline(F.filter(steps, lambda x: x.isNotNull())))
+
+
 def audit_rows(detail: DataFrame) -> DataFrame:
     """One audit row per update of an existing slot whose value really changed."""
     r = detail.filter((F.col("fila") == "R") & F.col("aceptado") & (F.col("fase") != PHASE_COUNT))
-    origin = r.filter(F.col("origen_existia")).select(
-        "id_evento", "sub", F.lit(1).alias("paso"), "id_producto", "id_bodega",
-        F.col("saldo_antes").alias("stock_anterior"), F.col("saldo_despues").alias("stock_nuevo"), "ts")
-    dest = r.filter((F.col("tipo") == MOVE_TRANSFER) & F.col("destino_existia")).select(
-        "id_evento", "sub", F.lit(2).alias("paso"), "id_producto",
-        F.col("id_bodega_destino").alias("id_bodega"),
-        F.col("saldo_destino_antes").alias("stock_anterior"),
-        F.col("saldo_destino_despues").alias("stock_nuevo"), "ts")
-    both = origin.unionByName(dest)
+    both = _steps(
+        r, ["id_evento", "sub", "id_producto", "ts"],
+        F.col("origen_existia"),
+        {"id_bodega": F.col("id_bodega"), "stock_anterior": F.col("saldo_antes"),
+         "stock_nuevo": F.col("saldo_despues")},
+        (F.col("tipo") == MOVE_TRANSFER) & F.col("destino_existia"),
+        {"id_bodega": F.col("id_bodega_destino"), "stock_anterior": F.col("saldo_destino_antes"),
+         "stock_nuevo": F.col("saldo_destino_despues")})
     return both.filter(F.col("stock_anterior").isNotNull() & F.col("stock_nuevo").isNotNull()
                        & (F.col("stock_anterior") != F.col("stock_nuevo")))
 
@@ -562,13 +576,12 @@ def stock_audit(detail: DataFrame) -> DataFrame:
 def slot_touches(detail: DataFrame) -> DataFrame:
     """Every update or creation of a slot by an accepted event, with its order and new value."""
     r = detail.filter((F.col("fila") == "R") & F.col("aceptado"))
-    origin = r.filter(F.col("origen_existia") | F.col("origen_existe")).select(
-        "id_producto", "id_bodega", "ts", "fase", "id_evento", "sub", F.lit(1).alias("paso"),
-        F.col("saldo_despues").alias("saldo"))
-    dest = r.filter(F.col("tipo") == MOVE_TRANSFER).select(
-        "id_producto", F.col("id_bodega_destino").alias("id_bodega"), "ts", "fase", "id_evento",
-        "sub", F.lit(2).alias("paso"), F.col("saldo_destino_despues").alias("saldo"))
-    return origin.unionByName(dest)
+    return _steps(
+        r, ["id_producto", "ts", "fase", "id_evento", "sub"],
+        F.col("origen_existia") | F.col("origen_existe"),
+        {"id_bodega": F.col("id_bodega"), "saldo": F.col("saldo_despues")},
+        F.col("tipo") == MOVE_TRANSFER,
+        {"id_bodega": F.col("id_bodega_destino"), "saldo": F.col("saldo_destino_despues")})
 
 
 def closing_stock_by_day(detail: DataFrame) -> DataFrame:
