@@ -1,4 +1,4 @@
-"""A plain sequential model of stock posting, used as the brute-force reference in tests.
+"""A plain sequential model of stock posting, used as the brute-force check in tests.
 
 It applies requests one at a time over a dict of balances, in a single loop
 over all products, exactly as the rules read; no partitioning, no Spark.
