@@ -162,20 +162,27 @@ def type1_upsert(source: DataFrame, existing: DataFrame | None, natural_key: str
     """Type-1 upsert: matched rows are overwritten and keep their surrogate key,
     new rows get fresh keys, rows missing from the source stay frozen.
 
+    One full outer join on the natural key sorts every row into the three
+    cases; where the source has the row, its values win.
     Returns ``(dimension, inserted_rows)``.
     """
     value_cols = [c for c in columns if c not in (key_col, natural_key)]
     if existing is None:
         inserted = assign_surrogate_keys(source, [natural_key], key_col, 0).select(*columns)
         return inserted, inserted
-    old = existing.select(*columns)
-    matched = (source.join(old.select(natural_key, key_col), natural_key, "inner").select(*columns))
-    frozen = old.join(source.select(natural_key), natural_key, "left_anti")
-    new = source.join(old.select(natural_key), natural_key, "left_anti")
+    old = existing.select(*columns, F.lit(True).alias("_en_dim"))
+    src = source.select(natural_key, *[F.col(c).alias(f"_src_{c}") for c in value_cols],
+                        F.lit(True).alias("_en_fuente"))
+    in_src = F.coalesce(F.col("_en_fuente"), F.lit(False))
+    merged = old.join(src, natural_key, "full").select(
+        key_col, natural_key,
+        *[F.when(in_src, F.col(f"_src_{c}")).otherwise(F.col(c)).alias(c) for c in value_cols],
+        F.coalesce(F.col("_en_dim"), F.lit(False)).alias("_en_dim"))
+    kept = merged.filter(F.col("_en_dim")).select(*columns)
+    new = merged.filter(~F.col("_en_dim")).select(natural_key, *value_cols)
     inserted = assign_surrogate_keys(new, [natural_key], key_col, max_key(existing, key_col))
     inserted = inserted.select(*columns)
-    dim = matched.unionByName(frozen).unionByName(inserted).select(key_col, natural_key, *value_cols)
-    return dim.select(*columns), inserted
+    return kept.unionByName(inserted), inserted
 
 
 def load_dim_product(productos: DataFrame, categorias: DataFrame,
