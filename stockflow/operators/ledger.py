@@ -31,7 +31,7 @@ import sys
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -279,11 +279,16 @@ def _fold_batches(batches):
         yield flush()
 
 
-# A product with more events than this is replayed in parallel chunks of about
-# CHUNK_EVENTS events; MAX_ROUNDS bounds the chunks replayed one by one before
-# the product falls back to a single sequential fold.
+# A product with more events than HOT_EVENTS, and more than HOT_SHARE of all
+# events, is replayed in parallel chunks of about CHUNK_EVENTS events (larger
+# when needed to keep all hot products within MAX_CHUNKS chunks); MAX_ROUNDS
+# bounds the chunks replayed one by one before the product falls back to a
+# single sequential fold.  The share keeps the hot set to at most 1/HOT_SHARE
+# products, and MAX_CHUNKS bounds the chunk summaries read by the driver.
 HOT_EVENTS = 1_000_000
+HOT_SHARE = 0.001
 CHUNK_EVENTS = 250_000
+MAX_CHUNKS = 8192
 MAX_ROUNDS = 16
 
 _SUMMARY_SCHEMA = ("id_producto bigint, tramo int, id_bodega bigint, delta bigint, requiere bigint, "
@@ -401,7 +406,8 @@ def _replay_hot(opening: DataFrame, events: DataFrame, order: str, n: int, hot:
        result is exactly the sequential replay.
     """
     spark = events.sparkSession
-    chunks = {p: max(1, -(-count // chunk_events)) for p, (count, _, _) in hot.items()}
+    size = max(int(chunk_events), -(-sum(c for c, _, _ in hot.values()) // MAX_CHUNKS))
+    chunks = {p: max(1, -(-count // size)) for p, (count, _, _) in hot.items()}
     low = {p: lo for p, (_, lo, _) in hot.items()}
     span = {p: float(hi - lo + 1) for p, (_, lo, hi) in hot.items()}
     position = (_order_value(order) - _by_product(low)).cast("double") / _by_product(span)
@@ -494,17 +500,24 @@ def replay(opening: DataFrame, events: DataFrame, order: str = "time",
     task: see :func:`_replay_hot`.  The result is the same either way.
     """
     n = partitions or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # One pass sizes every product; the total comes back through an observation,
+    # and only products above ``hot_events`` (at most total / hot_events rows)
+    # reach the driver.
+    seen = Observation("replay_sizes")
     sizes = (events.groupBy("id_producto")
              .agg(F.count(F.lit(1)).alias("c"), F.min(_order_value(order)).alias("lo"),
                   F.max(_order_value(order)).alias("hi"))
+             .observe(seen, F.coalesce(F.sum("c"), F.lit(0)).alias("total"))
              .filter(F.col("c") > F.lit(int(hot_events))).collect())
-    hot = {r["id_producto"]: (r["c"], r["lo"], r["hi"]) for r in sizes}
+    threshold = max(int(hot_events), seen.get["total"] * HOT_SHARE)
+    hot = {r["id_producto"]: (r["c"], r["lo"], r["hi"]) for r in sizes
+           if r["id_producto"] is not None and r["c"] > threshold}
     if not hot:
         return _replay_partitioned(opening, events, order, n).drop("tramo")
     handled, fallback = _replay_hot(opening, events, order, n, hot, chunk_events, max_rounds)
     chunked_ids = [p for p in hot if p not in fallback]
-    plain = _replay_partitioned(opening.filter(~F.col("id_producto").isin(chunked_ids)),
-                                events.filter(~F.col("id_producto").isin(chunked_ids)), order, n)
+    not_chunked = ~F.coalesce(F.col("id_producto").isin(chunked_ids), F.lit(False))
+    plain = _replay_partitioned(opening.filter(not_chunked), events.filter(not_chunked), order, n)
     result = plain if handled is None else plain.unionByName(handled)
     return result.drop("tramo")
 
