@@ -31,7 +31,7 @@ import sys
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -605,6 +605,64 @@ def closing_stock_by_day(detail: DataFrame) -> DataFrame:
                  .alias("stock_cierre")))
 
 
+def stock_valuation_history(detail: DataFrame, inventario: DataFrame,
+                            productos: DataFrame) -> DataFrame:
+    """Units and value at purchase cost of each warehouse at every month end.
+
+    Months run from the first to the last month in which an accepted movement
+    changed a slot.  A slot's balance at a month end is the one left by its last accepted
+    movement up to then, else its opening balance; slots created by a
+    movement count from the month of their creation.  As in the inventory
+    value, stock of unknown products and NULL balances add nothing.
+
+    Each slot is expanded only over its own months (a generated sequence, no
+    cross join), and the carry-forward window runs per slot over at most the
+    number of months.  The per-slot monthly balances are written once to the
+    shared folder, so the replay runs once; only the first and last month
+    reach the driver.
+    """
+    from stockflow.session import stage
+
+    moves = detail.filter(F.col("fase") == PHASE_MOVEMENT)
+    month = F.trunc(F.col("ts").cast("date"), "month")
+    # Undated movements sort before all dated ones; they get month NULL here
+    # and count from the first month, below any dated change of that month.
+    touched = stage(slot_touches(moves)
+                    .groupBy("id_producto", "id_bodega", month.alias("mes"))
+                    .agg(F.max_by(F.col("saldo"), F.struct("ts", "fase", "id_evento", "sub", "paso"))
+                         .alias("saldo")), "valuation-months")
+    first, last = touched.agg(F.min("mes"), F.max("mes")).first()
+    if first is None:
+        return detail.sparkSession.createDataFrame(
+            [], "id_bodega bigint, fin_mes date, unidades bigint, valor_costo decimal(24,2)")
+    slot = ["id_producto", "id_bodega"]
+    dated = touched.filter(F.col("mes").isNotNull()).withColumn("_fechado", F.lit(True))
+    undated = touched.filter(F.col("mes").isNull()).select(
+        *slot, F.lit(first).alias("mes"), F.col("saldo").alias("_saldo_sin_fecha"),
+        F.lit(True).alias("_sin_fecha"))
+    opening = distinct_rows(inventario, "inventario_bodega").select(
+        *slot, F.col("stock_actual").alias("apertura"), F.lit(first).alias("desde"))
+    created = touched.groupBy(*slot).agg(F.min(F.coalesce("mes", F.lit(first))).alias("_creado"))
+    slots = (opening.join(created, slot, "full")
+             .select(*slot, "apertura", F.coalesce("desde", "_creado").alias("desde")))
+    months = slots.select(*slot, "apertura", F.explode(
+        F.sequence(F.col("desde"), F.lit(last), F.expr("INTERVAL 1 MONTH"))).alias("mes"))
+    carried = (months.join(dated, [*slot, "mes"], "left")
+               .join(undated, [*slot, "mes"], "left"))
+    change = (F.when(F.col("_fechado"), F.struct(F.col("saldo").alias("v")))
+              .when(F.col("_sin_fecha"), F.struct(F.col("_saldo_sin_fecha").alias("v"))))
+    w = (Window.partitionBy(*slot).orderBy("mes")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    latest = F.last(change, ignorenulls=True).over(w)
+    balances = carried.select(*slot, "mes", F.when(latest.isNotNull(), latest.getField("v"))
+                              .otherwise(F.col("apertura")).alias("saldo"))
+    valued = balances.join(productos.select("id_producto", "precio_compra"), "id_producto")
+    return (valued.groupBy("id_bodega", F.last_day("mes").alias("fin_mes"))
+            .agg(F.coalesce(F.sum("saldo"), F.lit(0)).cast("bigint").alias("unidades"),
+                 F.coalesce(F.sum(F.col("saldo") * F.col("precio_compra")), F.lit(0))
+                 .cast("decimal(24,2)").alias("valor_costo")))
+
+
 def transfer_flows(detail: DataFrame) -> DataFrame:
     """Accepted transfers per (origin, destination, year, month) with their units."""
     r = detail.filter((F.col("fila") == "R") & F.col("aceptado") & (F.col("tipo") == MOVE_TRANSFER))

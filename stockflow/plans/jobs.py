@@ -225,6 +225,13 @@ def closing_stock_by_day(spark: SparkSession, base: str) -> DataFrame:
         ledger.replay_movements_detail(t.inventario_bodega, t.movimientos))
 
 
+def stock_valuation_history(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return ledger.stock_valuation_history(
+        ledger.replay_movements_detail(t.inventario_bodega, t.movimientos), t.inventario_bodega,
+        t.productos)
+
+
 def transfer_flows(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return ledger.transfer_flows(ledger.replay_movements_detail(t.inventario_bodega, t.movimientos))

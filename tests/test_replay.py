@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 import sequential_model as model
 from compare import data_dir
@@ -156,3 +157,27 @@ def test_hot_product_fallback_is_exact(spark):
     verdicts, stock, _, _ = model.run(base)
     assert _verdicts(detail) == verdicts
     assert _closing(detail, t.inventario_bodega) == stock
+
+
+def test_month_end_valuation_equals_replay_of_each_prefix(spark):
+    base = data_dir("odd")
+    t = Tables(spark, base)
+    got = {(r["id_bodega"], r["fin_mes"]): (r["unidades"], r["valor_costo"])
+           for r in ledger.stock_valuation_history(
+               ledger.replay_movements_detail(t.inventario_bodega, t.movimientos),
+               t.inventario_bodega, t.productos).collect()}
+    month_ends = sorted({k[1] for k in got})
+    assert len(month_ends) > 3
+    prices = t.productos.select("id_producto", "precio_compra")
+    # Brute force: replay only the requests up to each month end, then value the closing stock.
+    for end in [month_ends[0], month_ends[len(month_ends) // 2], month_ends[-1]]:
+        limit = F.lit(end.isoformat() + " 23:59:59.999999").cast("timestamp_ntz")
+        prefix = t.movimientos.filter(F.col("ts").isNull() | (F.col("ts") <= limit))
+        closing = ledger.closing_stock(ledger.replay_movements_detail(t.inventario_bodega, prefix),
+                                       t.inventario_bodega)
+        expected = {r["id_bodega"]: (r["u"], r["v"]) for r in closing.join(prices, "id_producto")
+                    .groupBy("id_bodega")
+                    .agg(F.coalesce(F.sum("stock_actual"), F.lit(0)).cast("bigint").alias("u"),
+                         F.coalesce(F.sum(F.col("stock_actual") * F.col("precio_compra")), F.lit(0))
+                         .cast("decimal(24,2)").alias("v")).collect()}
+        assert {w: v for (w, e), v in got.items() if e == end} == expected
