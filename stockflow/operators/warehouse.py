@@ -253,7 +253,8 @@ def load_fact_sales(ventas: DataFrame, detalle_ventas: DataFrame, productos: Dat
     """
     lines = eligible_fact_lines(ventas, detalle_ventas, productos, clientes)
     if fact_ventas is not None:
-        seen = fact_ventas.select(*FACT_MATCH_COLUMNS).distinct()
+        # No distinct: an anti join keeps a line whatever the number of matches.
+        seen = fact_ventas.select(*FACT_MATCH_COLUMNS)
         lines = lines.join(seen, [lines[c].eqNullSafe(seen[c]) for c in FACT_MATCH_COLUMNS],
                            "left_anti")
     resolved = (
