@@ -13,6 +13,9 @@ quarantined documents are appended per batch.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,6 +35,10 @@ QUARANTINE_SCHEMA = "id_log bigint, motivo string, documento string"
 FLAGGED_SCHEMA = "id_log bigint, documento string, primera boolean"
 SEEN_STATE_SCHEMA = "visto boolean"
 
+# The state function runs in Python workers; ship this module's code with the
+# task so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _flag_first_arrivals(key, frames, state):
     """Every document of one text in this micro-batch once with ``primera`` false,

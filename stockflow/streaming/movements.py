@@ -20,14 +20,17 @@ RocksDB state store provider (``spark.sql.streaming.stateStore.providerClass``).
 from __future__ import annotations
 
 import json
+import sys
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from stockflow.operators import ledger
+from stockflow.operators.ledger import OPENING, PHASE_MOVEMENT, PHASE_OPENING, _fold_batches
 from stockflow.session import stage
 from stockflow.sources.tables import distinct_rows
 from stockflow.streaming.batches import read_batches, write_batch
@@ -41,6 +44,10 @@ POSTED_SCHEMA = ("fila string, id_movimiento bigint, tipo string, id_producto bi
 PRODUCT_STATE_SCHEMA = "saldos string, aplicado bigint"
 _POSTED_COLUMNS = [c.split()[0] for c in POSTED_SCHEMA.split(", ")]
 
+# The per-product fold runs in Python workers; ship this module's code with the
+# task so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _epoch():
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -95,8 +102,8 @@ def _post_product(key, frames, state):
         "id_bodega_destino": pa.array([None] * n + _ints(pdf["id_bodega_destino"]), pa.int64()),
         "cantidad": pa.array([None] * n + _ints(pdf["cantidad"]), pa.int64()),
         "stock": pa.array([s.get("s") for s in slots] + [None] * m, pa.int64()),
-        "tipo": pa.array([ledger.OPENING] * n + list(pdf["tipo"]), pa.string()),
-        "fase": pa.array([ledger.PHASE_OPENING] * n + [ledger.PHASE_MOVEMENT] * m, pa.int32()),
+        "tipo": pa.array([OPENING] * n + list(pdf["tipo"]), pa.string()),
+        "fase": pa.array([PHASE_OPENING] * n + [PHASE_MOVEMENT] * m, pa.int32()),
         "id_evento": pa.array([0] * n + _ints(pdf["id_evento"]), pa.int64()),
         "sub": pa.array([0] * (n + m), pa.int64()),
         "tramo": pa.array([0] * (n + m), pa.int32()),
@@ -105,7 +112,7 @@ def _post_product(key, frames, state):
     })
     rows = {name: [] for name in _POSTED_COLUMNS}
     closing = []
-    for out in ledger._fold_batches([events]):
+    for out in _fold_batches([events]):
         cols = {name: out.column(name).to_pylist() for name in
                 ("fila", "id_evento", "tipo", "id_bodega", "aceptado", "codigo_error",
                  "saldo_antes", "saldo_despues")}
