@@ -610,57 +610,75 @@ def stock_valuation_history(detail: DataFrame, inventario: DataFrame,
     """Units and value at purchase cost of each warehouse at every month end.
 
     Months run from the first to the last month in which an accepted movement
-    changed a slot.  A slot's balance at a month end is the one left by its last accepted
-    movement up to then, else its opening balance; slots created by a
-    movement count from the month of their creation.  As in the inventory
-    value, stock of unknown products and NULL balances add nothing.
-
-    Each slot is expanded only over its own months (a generated sequence, no
-    cross join), and the carry-forward window runs per slot over at most the
-    number of months.  The per-slot monthly balances are written once to the
-    shared folder, so the replay runs once; only the first and last month
+    changed a slot.  A slot's balance at a month end is the one left by its
+    last accepted movement up to then, else its opening balance; slots created
+    by a movement count from the month of their creation.  As in the inventory
+    value, stock of unknown products and NULL balances add nothing.  A
+    warehouse is listed from the first month it holds a slot of a known
+    product.
+
+    The work grows with the changes, not with slots times months: each slot
+    gives one row per month in which it changed, holding the change of its
+    month-end balance; a warehouse's month-end totals are its opening totals
+    plus a running sum of those changes (a window per warehouse over at most
+    the number of months).  The per-slot monthly balances are written once to
+    the shared folder, so the replay runs once; only the first and last month
     reach the driver.
     """
     from stockflow.session import stage
 
     moves = detail.filter(F.col("fase") == PHASE_MOVEMENT)
     month = F.trunc(F.col("ts").cast("date"), "month")
-    # Undated movements sort before all dated ones; they get month NULL here
-    # and count from the first month, below any dated change of that month.
+    slot = ["id_producto", "id_bodega"]
+    # Undated movements sort before all dated ones: they are grouped under month
+    # NULL and count in the first month, before any dated change of that month.
     touched = stage(slot_touches(moves)
-                    .groupBy("id_producto", "id_bodega", month.alias("mes"))
+                    .groupBy(*slot, month.alias("mes"))
                     .agg(F.max_by(F.col("saldo"), F.struct("ts", "fase", "id_evento", "sub", "paso"))
                          .alias("saldo")), "valuation-months")
     first, last = touched.agg(F.min("mes"), F.max("mes")).first()
     if first is None:
         return detail.sparkSession.createDataFrame(
             [], "id_bodega bigint, fin_mes date, unidades bigint, valor_costo decimal(24,2)")
-    slot = ["id_producto", "id_bodega"]
-    dated = touched.filter(F.col("mes").isNotNull()).withColumn("_fechado", F.lit(True))
-    undated = touched.filter(F.col("mes").isNull()).select(
-        *slot, F.lit(first).alias("mes"), F.col("saldo").alias("_saldo_sin_fecha"),
-        F.lit(True).alias("_sin_fecha"))
-    opening = distinct_rows(inventario, "inventario_bodega").select(
-        *slot, F.col("stock_actual").alias("apertura"), F.lit(first).alias("desde"))
-    created = touched.groupBy(*slot).agg(F.min(F.coalesce("mes", F.lit(first))).alias("_creado"))
-    slots = (opening.join(created, slot, "full")
-             .select(*slot, "apertura", F.coalesce("desde", "_creado").alias("desde")))
-    months = slots.select(*slot, "apertura", F.explode(
+    prices = productos.select("id_producto", "precio_compra")
+    opening = (distinct_rows(inventario, "inventario_bodega")
+               .select(*slot, F.col("stock_actual").alias("apertura"), F.lit(True).alias("_abierto"))
+               .join(prices, "id_producto"))
+    # Month-end balance after each month with changes, and the one before it.
+    order = F.coalesce(F.col("mes"), F.lit(first) - F.expr("INTERVAL 1 DAY"))
+    w = Window.partitionBy(*slot).orderBy(order)
+    changes = (touched.join(prices, "id_producto")
+               .join(opening.drop("precio_compra"), slot, "left")
+               .select(*slot, "precio_compra",
+                       F.coalesce(F.col("mes"), F.lit(first)).alias("mes"), F.col("saldo"),
+                       F.when(F.row_number().over(w) == 1,
+                              F.when(F.col("_abierto"), F.struct(F.col("apertura").alias("v")))
+                              .otherwise(F.struct(F.lit(0).cast("bigint").alias("v"))))
+                       .otherwise(F.struct(F.lag("saldo").over(w).alias("v"))).getField("v").alias("antes"),
+                       F.coalesce(F.col("_abierto"), F.lit(False)).alias("_abierto")))
+    delta_u = F.coalesce(F.col("saldo"), F.lit(0)) - F.coalesce(F.col("antes"), F.lit(0))
+    delta_v = (F.coalesce(F.col("saldo") * F.col("precio_compra"), F.lit(0))
+               - F.coalesce(F.col("antes") * F.col("precio_compra"), F.lit(0)))
+    monthly = changes.groupBy("id_bodega", "mes").agg(
+        F.sum(delta_u).alias("du"), F.sum(delta_v).alias("dv"))
+    base = opening.groupBy("id_bodega").agg(
+        F.coalesce(F.sum("apertura"), F.lit(0)).alias("u0"),
+        F.coalesce(F.sum(F.col("apertura") * F.col("precio_compra")), F.lit(0)).alias("v0"))
+    starts = (opening.select("id_bodega", F.lit(first).alias("desde"))
+              .unionByName(changes.filter(~F.col("_abierto")).select("id_bodega", F.col("mes").alias("desde")))
+              .groupBy("id_bodega").agg(F.min("desde").alias("desde")))
+    calendar = starts.select("id_bodega", F.explode(
         F.sequence(F.col("desde"), F.lit(last), F.expr("INTERVAL 1 MONTH"))).alias("mes"))
-    carried = (months.join(dated, [*slot, "mes"], "left")
-               .join(undated, [*slot, "mes"], "left"))
-    change = (F.when(F.col("_fechado"), F.struct(F.col("saldo").alias("v")))
-              .when(F.col("_sin_fecha"), F.struct(F.col("_saldo_sin_fecha").alias("v"))))
-    w = (Window.partitionBy(*slot).orderBy("mes")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    latest = F.last(change, ignorenulls=True).over(w)
-    balances = carried.select(*slot, "mes", F.when(latest.isNotNull(), latest.getField("v"))
-                              .otherwise(F.col("apertura")).alias("saldo"))
-    valued = balances.join(productos.select("id_producto", "precio_compra"), "id_producto")
-    return (valued.groupBy("id_bodega", F.last_day("mes").alias("fin_mes"))
-            .agg(F.coalesce(F.sum("saldo"), F.lit(0)).cast("bigint").alias("unidades"),
-                 F.coalesce(F.sum(F.col("saldo") * F.col("precio_compra")), F.lit(0))
-                 .cast("decimal(24,2)").alias("valor_costo")))
+    running = (Window.partitionBy("id_bodega").orderBy("mes")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    totals = (calendar.join(monthly, ["id_bodega", "mes"], "left").join(base, "id_bodega", "left")
+              .select("id_bodega", F.last_day("mes").alias("fin_mes"),
+                      (F.coalesce(F.col("u0"), F.lit(0))
+                       + F.coalesce(F.sum("du").over(running), F.lit(0))).alias("u"),
+                      (F.coalesce(F.col("v0"), F.lit(0))
+                       + F.coalesce(F.sum("dv").over(running), F.lit(0))).alias("v")))
+    return totals.select("id_bodega", "fin_mes", F.col("u").cast("bigint").alias("unidades"),
+                         F.col("v").cast("decimal(24,2)").alias("valor_costo"))
 
 
 def transfer_flows(detail: DataFrame) -> DataFrame:
