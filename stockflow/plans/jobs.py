@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.operators import analytics, approx, events, ledger, movements, pricing, quality, sales, stock
 from stockflow.operators import warehouse as wh
-from stockflow.plans import warehouse_load
+from stockflow.plans import stock_posting, warehouse_load
 from stockflow.plans.warehouse_load import Warehouse
 from stockflow.session import scratch_dir
 from stockflow.sources.tables import Tables
@@ -268,10 +268,13 @@ def adjust_stock(spark: SparkSession, base: str) -> DataFrame:
 
 
 def post_movement_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Run the whole posting job into a new posting folder; the published snapshot."""
     t = Tables(spark, base)
-    detail = movements.post_movement_batch_detail(t.inventario_bodega, t.movimientos,
-                                                  t.anulaciones, t.conteos_stock, t.detalle_ventas)
-    return ledger.closing_stock(detail, t.inventario_bodega)
+    path = scratch_dir(spark, "posting")
+    stock_posting.run_posting(spark, t.inventario_bodega, t.movimientos, t.anulaciones,
+                              t.conteos_stock, t.compras, t.detalle_compras, t.ventas,
+                              t.detalle_ventas, path)
+    return stock_posting.PostingBook(spark, path).output("inventario")
 
 
 def ingest_event_logs(spark: SparkSession, base: str) -> DataFrame:
