@@ -130,7 +130,9 @@ def run_posting(spark: SparkSession, inventario: DataFrame, movimientos: DataFra
         df.write.parquet(f"{root}/{name}")
         step(name)
 
-    requests = _unprocessed(ledger.distinct_requests(movimientos), "id_movimiento", KIND_MOVEMENT, applied)
+    # The new requests feed five outputs: de-duplicated and filtered once, written once.
+    requests = stage(_unprocessed(ledger.distinct_requests(movimientos), "id_movimiento",
+                                  KIND_MOVEMENT, applied), "posting-requests")
     cancels = _unprocessed(anulaciones, "id_anulacion", KIND_CANCELLATION, applied)
     counts = _unprocessed(conteos, "id_conteo", KIND_COUNT, applied)
 
@@ -188,7 +190,11 @@ def run_posting(spark: SparkSession, inventario: DataFrame, movimientos: DataFra
     if repeated or uncoded:
         raise PostingCheckError(f"run {run} not published: {repeated} repeated slots, "
                                 f"{uncoded} rejections without a code")
-    report = {"run": run, "counts": {name: out[name].count() for name in OUTPUTS}}
+    sizes = None
+    for name in OUTPUTS:
+        one = out[name].agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("salida"), "n")
+        sizes = one if sizes is None else sizes.unionByName(one)
+    report = {"run": run, "counts": {r["salida"]: int(r["n"]) for r in sizes.collect()}}
     storage.write_text(spark, f"{book.path}/_published/run={run}.json", json.dumps(report))
     step("publicado")
     return report["counts"]
