@@ -109,13 +109,18 @@ def _next_key(base: DataFrame, published: DataFrame | None, col: str) -> int:
 def run_posting(spark: SparkSession, inventario: DataFrame, movimientos: DataFrame,
                 anulaciones: DataFrame, conteos: DataFrame, compras: DataFrame,
                 detalle_compras: DataFrame, ventas: DataFrame, detalle_ventas: DataFrame,
-                posting_path: str, on_step: Callable[[str], None] | None = None) -> dict:
+                posting_path: str, on_step: Callable[[str], None] | None = None,
+                movement_types: list[str] | None = None, with_cancellations: bool = True,
+                with_counts: bool = True) -> dict:
     """Post every unprocessed request in time order and publish the closing snapshot.
 
     Movements follow the replay's rules, cancellations return each line of
     the named sale to an existing row, counts set an existing row; at equal
-    time movements go first, then cancellations, then counts.  ``on_step(name)``
-    is called after each output is written.  Returns the run's counts.
+    time movements go first, then cancellations, then counts.  The same job
+    posts a single kind of request: ``movement_types`` (default all) limits
+    the movements, and ``with_cancellations`` / ``with_counts`` leave those
+    out; what is left out is not marked processed.  ``on_step(name)`` is
+    called after each output is written.  Returns the run's counts.
     """
     step = on_step or (lambda name: None)
     book = PostingBook(spark, posting_path)
@@ -131,10 +136,15 @@ def run_posting(spark: SparkSession, inventario: DataFrame, movimientos: DataFra
         step(name)
 
     # The new requests feed five outputs: de-duplicated and filtered once, written once.
-    requests = stage(_unprocessed(ledger.distinct_requests(movimientos), "id_movimiento",
+    wanted = movimientos
+    if movement_types is not None:
+        wanted = movimientos.filter(F.col("tipo").isin(list(movement_types)))
+    requests = stage(_unprocessed(ledger.distinct_requests(wanted), "id_movimiento",
                                   KIND_MOVEMENT, applied), "posting-requests")
-    cancels = _unprocessed(anulaciones, "id_anulacion", KIND_CANCELLATION, applied)
-    counts = _unprocessed(conteos, "id_conteo", KIND_COUNT, applied)
+    cancels = _unprocessed(anulaciones if with_cancellations else anulaciones.filter(F.lit(False)),
+                           "id_anulacion", KIND_CANCELLATION, applied)
+    counts = _unprocessed(conteos if with_counts else conteos.filter(F.lit(False)), "id_conteo", KIND_COUNT,
+                          applied)
 
     write(ledger.validate_movements(requests), "cuarentena")
     valid = requests.filter(ledger.valid_movement_filter())

@@ -62,3 +62,21 @@ def test_posting_publishes_model_results_once(spark):
     again = _run(spark, t, path)
     assert again["aplicadas"] == 0 and again["rechazadas"] == 0 and again["ventas"] == 0
     assert _snapshot(book) == stock
+
+
+@pytest.mark.parametrize("kind", ["COMPRA", "VENTA", "TRANSFERENCIA"])
+def test_posting_one_kind_of_request(spark, kind):
+    base = data_dir("odd")
+    t = Tables(spark, base)
+    path = tempfile.mkdtemp(prefix="posting-one-kind-")
+    counts = stock_posting.run_posting(
+        spark, t.inventario_bodega, t.movimientos, t.anulaciones, t.conteos_stock, t.compras,
+        t.detalle_compras, t.ventas, t.detalle_ventas, path, movement_types=[kind],
+        with_cancellations=False, with_counts=False)
+    verdicts, stock, audit, _ = model.run(base, types=[kind])
+    book = stock_posting.PostingBook(spark, path)
+    assert _snapshot(book) == stock
+    assert counts["ventas_anuladas"] == 0
+    got_audit = sorted((r["id"], r["paso"], r["id_producto"], r["id_bodega"], r["stock_anterior"],
+                        r["stock_nuevo"]) for r in book.output("auditoria").collect())
+    assert got_audit == sorted(audit)
