@@ -80,3 +80,18 @@ def test_posting_one_kind_of_request(spark, kind):
     got_audit = sorted((r["id"], r["paso"], r["id_producto"], r["id_bodega"], r["stock_anterior"],
                         r["stock_nuevo"]) for r in book.output("auditoria").collect())
     assert got_audit == sorted(audit)
+
+
+@pytest.mark.parametrize("cancellations, counts", [(True, False), (False, True)])
+def test_posting_only_cancellations_or_counts(spark, cancellations, counts):
+    base = data_dir("odd")
+    t = Tables(spark, base)
+    path = tempfile.mkdtemp(prefix="posting-no-moves-")
+    out = stock_posting.run_posting(
+        spark, t.inventario_bodega, t.movimientos, t.anulaciones, t.conteos_stock, t.compras,
+        t.detalle_compras, t.ventas, t.detalle_ventas, path, movement_types=[],
+        with_cancellations=cancellations, with_counts=counts)
+    _, stock, _, _ = model.run(base, types=[], with_cancellations=cancellations, with_counts=counts)
+    assert _snapshot(stock_posting.PostingBook(spark, path)) == stock
+    assert out["compras"] == out["ventas"] == out["rechazadas"] == 0
+    assert (out["ventas_anuladas"] > 0) == cancellations
