@@ -181,3 +181,36 @@ def test_month_end_valuation_equals_replay_of_each_prefix(spark):
                          F.coalesce(F.sum(F.col("stock_actual") * F.col("precio_compra")), F.lit(0))
                          .cast("decimal(24,2)").alias("v")).collect()}
         assert {w: v for (w, e), v in got.items() if e == end} == expected
+
+
+def test_transfer_flows_group_accepted_transfers(spark):
+    base = data_dir("odd")
+    t = Tables(spark, base)
+    verdicts, _, _, _ = model.run(base)
+    moves = {r["id_movimiento"]: r for r in model.load(base, "movimientos")}
+    expected = {}
+    for ident, v in verdicts.items():
+        r = moves[ident]
+        if v[0] and r["tipo"] == "TRANSFERENCIA":
+            key = (r["id_bodega"], r["id_bodega_destino"], r["ts"].year, r["ts"].month)
+            n, units = expected.get(key, (0, 0))
+            expected[key] = (n + 1, units + r["cantidad"])
+    detail = ledger.replay_movements_detail(t.inventario_bodega, t.movimientos)
+    got = {(r["id_bodega_origen"], r["id_bodega_destino"], r["anio"], r["mes"]):
+           (r["transferencias"], r["unidades"]) for r in ledger.transfer_flows(detail).collect()}
+    assert got == expected
+
+
+def test_post_purchases_numbers_headers_after_existing(spark):
+    base = data_dir("odd")
+    t = Tables(spark, base)
+    reqs = sorted((r for r in model.unique_by(model.load(base, "movimientos"), lambda r: r["id_movimiento"])
+                   if model.valid(r) and r["tipo"] == "COMPRA"), key=lambda r: r["id_movimiento"])
+    top_header = max(r["id_compra"] for r in model.load(base, "compras") if r["id_compra"] is not None)
+    top_line = max(r["id_detalle_compra"] for r in model.load(base, "detalle_compras")
+                   if r["id_detalle_compra"] is not None)
+    expected = {r["id_movimiento"]: (top_header + i, top_line + i, r["cantidad"])
+                for i, r in enumerate(reqs, start=1)}
+    got = {r["id_movimiento"]: (r["id_compra"], r["id_detalle_compra"], r["cantidad"])
+           for r in movements.post_purchases(t.movimientos, t.compras, t.detalle_compras).collect()}
+    assert got == expected
