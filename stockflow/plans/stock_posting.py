@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,7 +121,7 @@ def run_posting(spark: SparkSession, inventario: DataFrame, movimientos: DataFra
     posts a single kind of request: ``movement_types`` (default all) limits
     the movements, and ``with_cancellations`` / ``with_counts`` leave those
     out; what is left out is not marked processed.  ``on_step(name)`` is
-    called after each output is written.  Returns the run's counts.
+    called for each output once all are written.  Returns the run's counts.
     """
     step = on_step or (lambda name: None)
     book = PostingBook(spark, posting_path)
@@ -131,9 +132,8 @@ def run_posting(spark: SparkSession, inventario: DataFrame, movimientos: DataFra
     run = book.next_run()
     root = f"{book.path}/runs/run={run}"
 
-    def write(df: DataFrame, name: str) -> None:
+    def save(df: DataFrame, name: str) -> None:
         df.write.parquet(f"{root}/{name}")
-        step(name)
 
     # The new requests feed five outputs: de-duplicated and filtered once, written once.
     wanted = movimientos
@@ -143,10 +143,8 @@ def run_posting(spark: SparkSession, inventario: DataFrame, movimientos: DataFra
                                   KIND_MOVEMENT, applied), "posting-requests")
     cancels = _unprocessed(anulaciones if with_cancellations else anulaciones.filter(F.lit(False)),
                            "id_anulacion", KIND_CANCELLATION, applied)
-    counts = _unprocessed(conteos if with_counts else conteos.filter(F.lit(False)), "id_conteo", KIND_COUNT,
-                          applied)
-
-    write(ledger.validate_movements(requests), "cuarentena")
+    counts = _unprocessed(conteos if with_counts else conteos.filter(F.lit(False)),
+                          "id_conteo", KIND_COUNT, applied)
     valid = requests.filter(ledger.valid_movement_filter())
     events = (ledger.movement_events(valid)
               .unionByName(ledger.cancellation_events(cancels, detalle_ventas))
@@ -155,42 +153,56 @@ def run_posting(spark: SparkSession, inventario: DataFrame, movimientos: DataFra
     detail = stage(ledger.replay(ledger.opening_events(opening), events), "posting-replay")
     verdicts = ledger.request_verdicts(detail.filter(F.col("fase") == ledger.PHASE_MOVEMENT))
 
-    write(verdicts.filter(~F.col("aceptado")).select("id_movimiento", "tipo", "codigo_error",
-                                                     "saldo_antes"), "rechazadas")
-
-    posted = movements.post_purchases(valid, compras.unionByName(_or_empty(book, "compras")),
-                                      detalle_compras.unionByName(_or_empty(book, "detalle_compras")))
-    headers, lines = movements.purchase_tables(posted)
-    write(headers, "compras")
-    write(lines, "detalle_compras")
-
-    accepted_sales = (verdicts.filter(F.col("aceptado") & (F.col("tipo") == MOVE_SALE))
-                      .select("id_movimiento")
-                      .join(valid.filter(F.col("tipo") == MOVE_SALE), "id_movimiento"))
-    keyed = assign_surrogate_keys(accepted_sales, ["id_movimiento"], "_rank", 0)
-    sale_start = _next_key(ventas, book.published("ventas"), "id_venta")
-    line_start = _next_key(detalle_ventas, book.published("detalle_ventas"), "id_detalle_venta")
-    sold = keyed.select(
-        "*", (F.lit(sale_start) + F.col("_rank")).alias("id_venta"),
-        (F.lit(line_start) + F.col("_rank")).alias("id_detalle_venta"),
-        money(F.col("cantidad") * F.col("precio_unitario")).alias("importe"))
-    write(sold.select("id_venta", "id_cliente", "id_empleado", "numero_factura",
-                      F.col("ts").alias("fecha_venta"), F.col("importe").alias("total"),
-                      F.lit(SALE_COMPLETED).alias("estado")), "ventas")
-    write(sold.select("id_detalle_venta", "id_venta", "id_producto", "id_bodega", "cantidad",
-                      "precio_unitario", F.col("importe").alias("subtotal")), "detalle_ventas")
-
-    named = cancels.select("id_venta").distinct()
-    write(ventas.join(named, "id_venta", "left_semi")
-          .withColumn("estado", F.lit(SALE_CANCELLED)).select(*ventas.columns), "ventas_anuladas")
-
-    write(_audit(detail), "auditoria")
-    write(requests.select(F.lit(KIND_MOVEMENT).alias("clase"), F.col("id_movimiento").alias("id"))
-          .unionByName(cancels.select(F.lit(KIND_CANCELLATION).alias("clase"),
-                                      F.col("id_anulacion").alias("id")))
-          .unionByName(counts.select(F.lit(KIND_COUNT).alias("clase"), F.col("id_conteo").alias("id"))),
-          "aplicadas")
-    write(ledger.closing_stock(detail, opening).select(*SNAPSHOT_COLUMNS), "inventario")
+    def purchases() -> None:
+        posted = movements.post_purchases(
+            valid, compras.unionByName(_or_empty(book, "compras")),
+            detalle_compras.unionByName(_or_empty(book, "detalle_compras")))
+        headers, lines = movements.purchase_tables(posted)
+        save(headers, "compras")
+        save(lines, "detalle_compras")
+
+    def sales() -> None:
+        accepted = (verdicts.filter(F.col("aceptado") & (F.col("tipo") == MOVE_SALE))
+                    .select("id_movimiento")
+                    .join(valid.filter(F.col("tipo") == MOVE_SALE), "id_movimiento"))
+        keyed = assign_surrogate_keys(accepted, ["id_movimiento"], "_rank", 0)
+        sale_start = _next_key(ventas, book.published("ventas"), "id_venta")
+        line_start = _next_key(detalle_ventas, book.published("detalle_ventas"), "id_detalle_venta")
+        sold = keyed.select(
+            "*", (F.lit(sale_start) + F.col("_rank")).alias("id_venta"),
+            (F.lit(line_start) + F.col("_rank")).alias("id_detalle_venta"),
+            money(F.col("cantidad") * F.col("precio_unitario")).alias("importe"))
+        save(sold.select("id_venta", "id_cliente", "id_empleado", "numero_factura",
+                         F.col("ts").alias("fecha_venta"), F.col("importe").alias("total"),
+                         F.lit(SALE_COMPLETED).alias("estado")), "ventas")
+        save(sold.select("id_detalle_venta", "id_venta", "id_producto", "id_bodega", "cantidad",
+                         "precio_unitario", F.col("importe").alias("subtotal")), "detalle_ventas")
+
+    processed = (requests.select(F.lit(KIND_MOVEMENT).alias("clase"), F.col("id_movimiento").alias("id"))
+                 .unionByName(cancels.select(F.lit(KIND_CANCELLATION).alias("clase"),
+                                             F.col("id_anulacion").alias("id")))
+                 .unionByName(counts.select(F.lit(KIND_COUNT).alias("clase"),
+                                            F.col("id_conteo").alias("id"))))
+    tasks = [
+        lambda: save(ledger.validate_movements(requests), "cuarentena"),
+        lambda: save(verdicts.filter(~F.col("aceptado")).select(
+            "id_movimiento", "tipo", "codigo_error", "saldo_antes"), "rechazadas"),
+        purchases,
+        sales,
+        lambda: save(ventas.join(cancels.select("id_venta").distinct(), "id_venta", "left_semi")
+                     .withColumn("estado", F.lit(SALE_CANCELLED)).select(*ventas.columns),
+                     "ventas_anuladas"),
+        lambda: save(_audit(detail), "auditoria"),
+        lambda: save(processed, "aplicadas"),
+        lambda: save(ledger.closing_stock(detail, opening).select(*SNAPSHOT_COLUMNS), "inventario"),
+    ]
+    # The outputs are independent once the replay is written: they run as
+    # concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for done in [pool.submit(task) for task in tasks]:
+            done.result()
+    for name in OUTPUTS:
+        step(name)
 
     out = {name: book.output(name, run) for name in OUTPUTS}
     snapshot = out["inventario"]
