@@ -121,13 +121,19 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 1500, id_col: str =
     return model
 
 
-def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, score)``: the probability of label 1 of every whole text."""
+def score(docs: DataFrame, model: Model, keep: list[str], text_col: str = "text") -> DataFrame:
+    """The columns ``keep`` of every row and ``score``, the probability of label 1 of the whole text.
+
+    A column of ``docs`` that is already called ``score`` gives way to it.
+    """
+    keep = [name for name in keep if name != "score"]
+    rows = docs.select(F.col(text_col).alias("_scored"), *keep)
+
     def run(batches):
         for batch in batches:
-            for low, high, words in word_blocks(batch.column(1)):
+            for low, high, words in word_blocks(batch.column(0)):
                 chance = 1 / (1 + np.exp(-np.clip(log_odds(model, words), -700, 700)))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[low:high], pa.array(chance)], names=[id_col, "score"])
+                yield pa.RecordBatch.from_arrays([*batch.slice(low, high - low).columns[1:], pa.array(chance)],
+                                                 names=[*keep, "score"])
 
-    rows = docs.select(id_col, F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, f"`{id_col}` {rows.schema[id_col].dataType.simpleString()}, score double")
+    return rows.mapInArrow(run, docs.select(*keep, F.lit(0.0).alias("score")).schema)

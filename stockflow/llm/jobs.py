@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm import bpe, classifier, mixing, passages, rules, simhash, urls
+from stockflow.llm import bpe, classifier, mixing, ngrams, passages, privacy, rules, simhash, urls
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,6 +24,11 @@ def rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
+def surrogate_key(spark: SparkSession) -> bytes:
+    """The secret behind surrogates: the session's ``stockflow.surrogate.key``.  Without it surrogates can be guessed."""
+    return spark.conf.get("stockflow.surrogate.key", "no secret key was set").encode()
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document once passages of 20 words that occurred earlier are gone."""
     kept = passages.remove_repeats(_table(spark, folder, "documents"))
@@ -40,7 +45,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of each document; a third of the labels is held out from training."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     model = classifier.train(docs, labels.where(_fold("doc_id", 3) != 1))
-    return classifier.score(docs, model).select(
+    return classifier.score(docs, model, ["doc_id"]).select(
         "doc_id", (_fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
@@ -68,3 +73,18 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     ids = F.replace(F.btrim(F.col("ids").cast("string"), F.lit("[]")), F.lit(", "), F.lit(","))
     return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                          F.sha2(ids.cast("binary"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document by a model that has not seen a seventh of them."""
+    docs = _table(spark, folder, "documents")
+    model = ngrams.train(docs.where(_fold("doc_id", 7) != 2))
+    return ngrams.score(docs, model).select(
+        "doc_id", (_fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def private_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced, and how many entities that were."""
+    docs = _table(spark, folder, "documents")
+    return privacy.replace_private(docs, surrogate_key(spark)).select("doc_id", "text", "n_entities")

@@ -38,8 +38,6 @@ LEVELS = 8
 VANTAGE = [0x5A, 0xC3, 0x99, 0x36, 0xE1, 0x1E, 0x78, 0xB4]
 #: Pairs that are compared at once within a leaf.
 PAIRS = 1 << 20
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
 
@@ -55,12 +53,12 @@ def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh64_intdigest
         for batch in batches:
-            for low, high, words in word_blocks(batch.column(1)):
-                # The words again, lower case and with one space after each.
+            for low, high, words in word_blocks(batch.column(1), lower=True):
+                # The words again, with one space after each.
                 size = words.ends - words.starts + 1
                 ends = np.cumsum(size)
                 source = np.arange(ends[-1] if len(ends) else 0) + np.repeat(words.starts - (ends - size), size)
-                text = _LOWER[np.append(words.data, 32)[source]]
+                text = np.append(words.data, np.uint8(32))[source]
                 text[ends - 1] = 32
                 text, begins, ends = text.tobytes(), (ends - size).tolist(), (ends - 1).tolist()
                 found = []

@@ -22,6 +22,9 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTES = np.random.default_rng(20).integers(1, 2**64, 256, dtype=np.uint64)
 _BYTES[[9, 10, 11, 12, 13, 32]] = 0
 _powers = np.ones(1, np.uint64)
+#: Every byte with A-Z in lower case.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 
 @dataclass
@@ -115,9 +118,11 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(data, offsets, starts, ends, hashes, np.searchsorted(starts, offsets))
 
 
-def word_blocks(texts: pa.Array) -> Iterator[tuple[int, int, Words]]:
-    """``(from, to, words)`` for runs of texts of about BLOCK_BYTES each."""
+def word_blocks(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, int, Words]]:
+    """``(from, to, words)`` for runs of texts of about BLOCK_BYTES each; ``lower`` turns A-Z to lower case."""
     data, offsets = text_bytes(texts)
+    if lower:
+        data = LOWER[data]
     at = 0
     while at < len(offsets) - 1:
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + BLOCK_BYTES, "right")) - 1)
