@@ -15,7 +15,7 @@ earlier: in a document with a smaller id, or earlier in the same document.
     read before (the matching statistic); passages of LENGTH words and more go.
 4.  The spans found are brought to their documents, which are cut whole.
 
-Runs are compared by 64-bit word hashes.  Null and empty texts have no words.
+Runs are compared word by word by 40-bit hashes.  Null and empty texts have no words.
 Texts under one repeated id are taken as one place in the order and share what
 is removed; a null id comes first.
 """
@@ -33,8 +33,8 @@ from pyspark.sql import functions as F
 from stockflow.llm.words import Words, mix, windows, word_blocks
 
 LENGTH, GROUP = 20, 4
-#: Size of the bitmap of anchors, as a power of two; 32 MB for any corpus.
-FILTER_BITS = 28
+#: Size of each half of the bitmap of anchors, as a power of two; 32 MB in all for any corpus.
+FILTER_BITS = 27
 #: Words of one automaton; an anchor with more goes through several, one after the other.
 SHARD_WORDS = 200_000
 NO_ID = -(2**63)
@@ -71,13 +71,30 @@ def _anchors(words: Words) -> np.ndarray:
     return np.concatenate([anchors, anchors[again]])
 
 
+def _places(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where an anchor stands in either half of the bitmap."""
+    shift, half = np.uint64(64 - FILTER_BITS), np.uint64(1 << FILTER_BITS)
+    return anchors >> shift, (mix(anchors) >> shift) + half
+
+
+def _pack(hashes: np.ndarray) -> bytes:
+    """The leading 40 bits of each hash."""
+    return (hashes >> np.uint64(32)).astype(np.uint32).tobytes() + (hashes >> np.uint64(24)).astype(np.uint8).tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    count = len(packed) // 5
+    high = np.frombuffer(packed, np.uint32, count).astype(np.uint64)
+    return high << np.uint64(8) | np.frombuffer(packed, np.uint8, count, 4 * count)
+
+
 def repeated_anchors(rows: DataFrame, parts: int) -> bytes:
-    """Bitmap of the anchors (by their leading FILTER_BITS bits) of two stretches or more."""
-    width = -(-(1 << FILTER_BITS) // (8 * parts)) * 8
+    """Bitmap with both places of every anchor that two stretches or more have."""
+    width = -(-(2 << FILTER_BITS) // (8 * parts)) * 8
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_anchors(words) >> np.uint64(64 - FILTER_BITS) for _, _, words in word_blocks(batch.column(1))]
+            found = [place for _, _, words in word_blocks(batch.column(1)) for place in _places(_anchors(words))]
             places, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
             coded = (places | (counts > 1).astype(np.uint64) << np.uint64(31)).astype(np.uint32)
             cuts = np.searchsorted(places, np.arange(parts + 1, dtype=np.uint64) * np.uint64(width))
@@ -210,8 +227,9 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
             ids, found = batch.column(0).to_numpy(), []
             for low, _, words in word_blocks(batch.column(1)):
                 starts, sizes, anchors = _stretches(words)
-                place = (anchors >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                keep = (bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1).astype(bool)
+                keep = np.ones(len(starts), bool)
+                for place in _places(anchors):
+                    keep &= np.bitwise_and(bits[place >> np.uint64(3)], np.uint8(128) >> (place & np.uint64(7)).astype(np.uint8)) > 0
                 starts, sizes, anchors = starts[keep], sizes[keep], anchors[keep]
                 text = np.searchsorted(words.first, starts, "right") - 1
                 found.append((anchors, ids[low + text], starts - words.first[text], sizes,
@@ -223,10 +241,11 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
             kept, later = _later_copies(anchor, _contents(hashes, begin, size), doc, start, size)
             part = (mix(anchor[kept]) % np.uint64(parts)).astype(np.int64)
             kept, part = kept[np.argsort(part, kind="stable")], np.sort(part)
+            start, size = start.astype(np.int32), size.astype(np.int32)
             out = [[number % parts, b"", doc[later].tobytes(), start[later].tobytes(), size[later].tobytes(), b""]]
             for some in np.split(kept, np.flatnonzero(np.diff(part)) + 1) if len(kept) else []:
                 out.append([int(mix(anchor[some[:1]])[0] % np.uint64(parts)), anchor[some].tobytes(), doc[some].tobytes(),
-                            start[some].tobytes(), size[some].tobytes(), hashes[_spread(begin[some], size[some])].tobytes()])
+                            start[some].tobytes(), size[some].tobytes(), _pack(hashes[_spread(begin[some], size[some])])])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x[0] for x in out], pa.int32()),
                  *[pa.array([x[i] for x in out], pa.binary()) for i in range(1, 6)]], names=names)
@@ -238,9 +257,10 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
         held = []
         for batch in batches:
             for row in batch.to_pylist():
-                numbers = [np.frombuffer(row[name], np.int64) for name in ("doc", "start", "size")]
+                numbers = [np.frombuffer(row["doc"], np.int64),
+                           *[np.frombuffer(row[name], np.int32).astype(np.int64) for name in ("start", "size")]]
                 if row["anchor"]:
-                    held.append((np.frombuffer(row["anchor"], np.uint64), *numbers, np.frombuffer(row["words"], np.uint64)))
+                    held.append((np.frombuffer(row["anchor"], np.uint64), *numbers, _unpack(row["words"])))
                 else:
                     yield spans(*numbers)
         if not held:
