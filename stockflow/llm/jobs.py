@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm import bpe, classifier, mixing, ngrams, passages, privacy, rules, simhash, urls
+from stockflow.llm import bpe, classifier, mixing, ngrams, passages, privacy, rules, search, simhash, urls
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,3 +88,9 @@ def private_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its personal data replaced, and how many entities that were."""
     docs = _table(spark, folder, "documents")
     return privacy.replace_private(docs, surrogate_key(spark)).select("doc_id", "text", "n_entities")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents nearest in words to every twentieth document, itself included."""
+    docs = _table(spark, folder, "documents")
+    return search.top_documents(docs.where("doc_id % 20 = 0"), docs, k=10)

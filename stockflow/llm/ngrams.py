@@ -20,12 +20,12 @@ import functools
 import itertools
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm.words import Words, mix, word_blocks
@@ -58,7 +58,7 @@ class Model:
     texts: int
 
 
-def _save(path: str, array: np.ndarray) -> None:
+def save(path: str, array: np.ndarray) -> None:
     """Write an array so that it is there whole or not at all, also if a task runs twice."""
     own = f"{path}.{uuid.uuid4().hex}"
     with open(own, "wb") as file:
@@ -67,11 +67,11 @@ def _save(path: str, array: np.ndarray) -> None:
 
 
 @functools.lru_cache(maxsize=1 << 14)
-def _load(path: str) -> np.ndarray:
+def load(path: str) -> np.ndarray:
     return np.load(path, mmap_mode="r")
 
 
-def _sum_equal(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def sum_equal(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order and the sum of their counts (1 each without ``counts``)."""
     if counts is None:
         return np.unique(keys, return_counts=True)
@@ -91,15 +91,15 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return tokens, cuts
 
 
-def _word_part(hashes: np.ndarray, parts: int) -> np.ndarray:
+def word_part(hashes: np.ndarray, parts: int) -> np.ndarray:
     return (hashes % np.uint64(parts)).astype(np.int64)
 
 
-def _find(folder: str, name: str, part: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def find(folder: str, name: str, part: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Place of each key in the sorted file of its part, or -1."""
     order, found = np.lexsort((keys, part)), np.full(len(keys), -1)
     for some in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(keys) else []:
-        known = _load(f"{folder}/{name}-{part[some[0]]}.npy")
+        known = load(f"{folder}/{name}-{part[some[0]]}.npy")
         if len(known):
             at = np.minimum(np.searchsorted(known, keys[some]), len(known) - 1)
             found[some] = np.where(known[at] == keys[some], at, -1)
@@ -109,8 +109,8 @@ def _find(folder: str, name: str, part: np.ndarray, keys: np.ndarray) -> np.ndar
 def _word_ids(folder: str, sizes: tuple[int, ...], hashes: np.ndarray) -> np.ndarray:
     """Number of each word among all words of the model, or -1."""
     some, back = np.unique(hashes, return_inverse=True)
-    part = _word_part(some, len(sizes))
-    at = _find(folder, "words", part, some)
+    part = word_part(some, len(sizes))
+    at = find(folder, "words", part, some)
     return np.where(at < 0, -1, at + np.concatenate([[0], np.cumsum(sizes)])[part])[back]
 
 
@@ -119,7 +119,7 @@ def _values(folder: str, sizes: tuple[int, ...], name: str, ids: np.ndarray) ->
     offsets = np.concatenate([[0], np.cumsum(sizes)])
     some, back = np.unique(ids, return_inverse=True)
     cuts = np.searchsorted(some, offsets)
-    found = [np.asarray(_load(f"{folder}/{name}-{part}.npy")[some[a:b] - offsets[part]])
+    found = [np.asarray(load(f"{folder}/{name}-{part}.npy")[some[a:b] - offsets[part]])
              for part, (a, b) in enumerate(itertools.pairwise(cuts)) if b > a]
     width = () if name == "counts" else (4,)
     return np.concatenate([np.zeros((int(cuts[0]), *width), np.int64), *found])[back]
@@ -131,7 +131,7 @@ def _pair_part(first: np.ndarray, second: np.ndarray, frequent: np.ndarray, part
     return (mix(np.where(frequent, mix(first) ^ second, first)) % np.uint64(parts)).astype(np.int64)
 
 
-def _binary_rows(part: np.ndarray, *columns: np.ndarray) -> list[list]:
+def binary_rows(part: np.ndarray, *columns: np.ndarray) -> list[list]:
     """A row for each part: its number and the bytes of its share of the columns."""
     order = np.argsort(part, kind="stable")
     groups = np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []
@@ -152,15 +152,27 @@ def _discounts(counts: np.ndarray) -> tuple[float, ...]:
     return (0.0, *[float(np.clip(i - (i + 1) * base * counts[i] / max(1, counts[i - 1]), 0.1, i - 0.1)) for i in (1, 2, 3)])
 
 
-def _count_words(rows: DataFrame, folder: str, parts: int) -> list:
-    """Write ``words`` (sorted hashes) and ``counts`` of each part; returns their sizes and sums."""
+def model_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder in the shared folder, as a path that every machine can open."""
+    scheme, _, folder = scratch_dir(spark, purpose).rpartition(":")
+    if scheme not in ("", "file"):
+        raise ValueError("spark.checkpoint.dir must be on a file system that is mounted on every machine")
+    os.makedirs(folder := "/" + folder.lstrip("/"), exist_ok=True)
+    return folder
+
+
+def count_tokens(rows: DataFrame, folder: str, parts: int, tokens: Callable[[Words], np.ndarray]) -> list:
+    """Count what ``tokens`` finds in all texts, in the first column of ``rows``.
+
+    Writes ``words`` (sorted hashes) and ``counts`` of each part; returns their sizes and sums.
+    """
     schema = "part int, words binary, counts binary"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_sum_equal(_tokens(words)[0]) for _, _, words in word_blocks(batch.column(0), lower=True)]
-            words, counts = _sum_equal(*[np.concatenate(x) for x in zip(*found)]) if found else (np.zeros(0, np.uint64),) * 2
-            yield _batch(_binary_rows(_word_part(words, parts), words, counts.astype(np.int64)), schema)
+            found = [sum_equal(tokens(words)) for _, _, words in word_blocks(batch.column(0), lower=True)]
+            words, counts = sum_equal(*[np.concatenate(x) for x in zip(*found)]) if found else (np.zeros(0, np.uint64),) * 2
+            yield _batch(binary_rows(word_part(words, parts), words, counts.astype(np.int64)), schema)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, found = None, []
@@ -169,12 +181,15 @@ def _count_words(rows: DataFrame, folder: str, parts: int) -> list:
                 part = row["part"]
                 found.append((np.frombuffer(row["words"], np.uint64), np.frombuffer(row["counts"], np.int64)))
         if found:
-            words, counts = _sum_equal(*[np.concatenate(x) for x in zip(*found)])
-            _save(f"{folder}/words-{part}.npy", words)
-            _save(f"{folder}/counts-{part}.npy", counts)
+            words, counts = sum_equal(*[np.concatenate(x) for x in zip(*found)])
+            save(f"{folder}/words-{part}.npy", words)
+            save(f"{folder}/counts-{part}.npy", counts)
             yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([len(words)]), pa.array([int(counts.sum())])],
                                              names=["part", "size", "total"])
 
+    for part in range(parts):  # parts without words have files too
+        save(f"{folder}/words-{part}.npy", np.zeros(0, np.uint64))
+        save(f"{folder}/counts-{part}.npy", np.zeros(0, np.int64))
     return (rows.mapInArrow(read, schema).repartitionById(parts, F.col("part"))
             .mapInArrow(write, "part long, size long, total long").collect())
 
@@ -196,16 +211,16 @@ def _count_pairs(rows: DataFrame, folder: str, sizes: tuple[int, ...], total: in
                 tokens, cuts = _tokens(words)
                 ids = _word_ids(folder, sizes, tokens).astype(np.uint64)
                 pairs = ids[:-1] << np.uint64(32) | ids[1:]
-                found.append(_sum_equal(np.delete(pairs, cuts[1:-1] - 1)))
+                found.append(sum_equal(np.delete(pairs, cuts[1:-1] - 1)))
             if not found:
                 continue
-            pairs, counts = _sum_equal(*[np.concatenate(x) for x in zip(*found)])
+            pairs, counts = sum_equal(*[np.concatenate(x) for x in zip(*found)])
             first = (pairs >> np.uint64(32)).astype(np.int64)
             frequent = _values(folder, sizes, "counts", first) > total / parts
             part = _pair_part(first, pairs & np.uint64(2**32 - 1), frequent, parts)
             once = counts == 1
-            some = {row[0]: row for row in _binary_rows(part[once], pairs[once])}
-            more = {row[0]: row for row in _binary_rows(part[~once], pairs[~once], counts[~once].astype(np.int64))}
+            some = {row[0]: row for row in binary_rows(part[once], pairs[once])}
+            more = {row[0]: row for row in binary_rows(part[~once], pairs[~once], counts[~once].astype(np.int64))}
             yield _batch([[p, some.get(p, [p, b""])[1], *more.get(p, [p, b"", b""])[1:]] for p in some.keys() | more.keys()], schema)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,16 +232,16 @@ def _count_pairs(rows: DataFrame, folder: str, sizes: tuple[int, ...], total: in
                           (np.frombuffer(row["often"], np.uint64), np.frombuffer(row["times"], np.int64))]
         if not found:
             return
-        pairs, counts = _sum_equal(*[np.concatenate(x) for x in zip(*found)])
+        pairs, counts = sum_equal(*[np.concatenate(x) for x in zip(*found)])
         found.clear()
-        _save(f"{folder}/once-{part}.npy", pairs[counts == 1])
-        _save(f"{folder}/often-{part}.npy", pairs[counts > 1])
-        _save(f"{folder}/times-{part}.npy", counts[counts > 1])
-        before, number = _sum_equal((pairs & np.uint64(2**32 - 1)).astype(np.int64))
-        after, times = _sum_equal((pairs >> np.uint64(32)).astype(np.int64) * 4 + np.minimum(counts, 3))
+        save(f"{folder}/once-{part}.npy", pairs[counts == 1])
+        save(f"{folder}/often-{part}.npy", pairs[counts > 1])
+        save(f"{folder}/times-{part}.npy", counts[counts > 1])
+        before, number = sum_equal((pairs & np.uint64(2**32 - 1)).astype(np.int64))
+        after, times = sum_equal((pairs >> np.uint64(32)).astype(np.int64) * 4 + np.minimum(counts, 3))
         word, kind = np.concatenate([before, after >> 2]), np.concatenate([np.zeros(len(before), np.int8), (after & 3).astype(np.int8)])
         number = np.concatenate([number, times]).astype(np.int32)
-        rows = _binary_rows(np.searchsorted(offsets, word, "right") - 1, word.astype(np.uint32), kind, number)
+        rows = binary_rows(np.searchsorted(offsets, word, "right") - 1, word.astype(np.uint32), kind, number)
         # Kind 4 carries the counts of counts.
         rows.append([part, b"", b"\x04", np.append(np.bincount(np.minimum(counts, 5), minlength=6)[1:5], len(pairs)).tobytes()])
         yield _batch(rows, sums)
@@ -244,13 +259,13 @@ def _count_pairs(rows: DataFrame, folder: str, sizes: tuple[int, ...], total: in
                     word = np.frombuffer(row["word"], np.uint32).astype(np.int64) - offsets[part]
                     np.add.at(near, (word, np.frombuffer(row["kind"], np.int8)), np.frombuffer(row["number"], np.int32))
         if near is not None:
-            _save(f"{folder}/near-{part}.npy", near.astype(np.int32))
+            save(f"{folder}/near-{part}.npy", near.astype(np.int32))
             known[5:] = np.append(np.bincount(np.minimum(near[:, 0], 5), minlength=6)[1:5], near[:, 0].sum())
             yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([known.tolist()])], names=["part", "known"])
 
     for part in range(parts):  # parts without words or pairs have files too
         for name, kind, shape in (("once", np.uint64, 0), ("often", np.uint64, 0), ("times", np.int64, 0), ("near", np.int32, (sizes[part], 4))):
-            _save(f"{folder}/{name}-{part}.npy", np.zeros(shape, kind))
+            save(f"{folder}/{name}-{part}.npy", np.zeros(shape, kind))
     rows = (rows.mapInArrow(read, schema).repartitionById(parts, F.col("part")).mapInArrow(write, sums)
             .repartitionById(parts, F.col("part")).mapInArrow(gather, "part int, known array<long>").collect())
     return np.array([row["known"] for row in rows], np.int64).reshape(-1, 10).sum(0)
@@ -259,19 +274,13 @@ def _count_pairs(rows: DataFrame, folder: str, sizes: tuple[int, ...], total: in
 def train(docs: DataFrame, text_col: str = "text") -> Model:
     """Count all texts of ``docs`` and write the model into the shared folder."""
     spark = docs.sparkSession
-    scheme, _, folder = scratch_dir(spark, "language-model").rpartition(":")
-    if scheme not in ("", "file"):
-        raise ValueError("the language model needs spark.checkpoint.dir on a mounted file system")
-    os.makedirs(folder := "/" + folder.lstrip("/"), exist_ok=True)
+    folder = model_folder(spark, "language-model")
     rows, parts = docs.select(F.col(text_col).alias("text")), int(spark.conf.get("spark.sql.shuffle.partitions"))
-    found = {row["part"]: row for row in _count_words(rows, folder, parts)}
-    for part in set(range(parts)) - found.keys():
-        _save(f"{folder}/words-{part}.npy", np.zeros(0, np.uint64))
-        _save(f"{folder}/counts-{part}.npy", np.zeros(0, np.int64))
+    found = {row["part"]: row for row in count_tokens(rows, folder, parts, lambda words: _tokens(words)[0])}
     sizes = tuple(found[part]["size"] if part in found else 0 for part in range(parts))
     if not found:
         for part, name in itertools.product(range(parts), ("once", "often", "times")):
-            _save(f"{folder}/{name}-{part}.npy", np.zeros(0, np.int64 if name == "times" else np.uint64))
+            save(f"{folder}/{name}-{part}.npy", np.zeros(0, np.int64 if name == "times" else np.uint64))
         return Model(folder, sizes, 0, 0, (_discounts(np.zeros(4)),) * 2, 0, 1.0, 0)
     total = sum(row["total"] for row in found.values())
     known = _count_pairs(rows, folder, sizes, total)
@@ -302,11 +311,11 @@ def _score_tokens(model: Model, tokens: np.ndarray) -> tuple[np.ndarray, np.ndar
     one = (pairs >> np.uint64(32)).astype(np.int64)
     frequent = _values(model.folder, model.sizes, "counts", one) > (model.tokens + model.texts) / len(model.sizes)
     part = _pair_part(one, pairs & np.uint64(2**32 - 1), frequent, len(model.sizes))
-    seen = (_find(model.folder, "once", part, pairs) >= 0).astype(np.int64)
-    place = _find(model.folder, "often", part, pairs)
+    seen = (find(model.folder, "once", part, pairs) >= 0).astype(np.int64)
+    place = find(model.folder, "often", part, pairs)
     for p in np.unique(part[place >= 0]):
         some = np.flatnonzero((part == p) & (place >= 0))
-        seen[some] = _load(f"{model.folder}/times-{p}.npy")[place[some]]
+        seen[some] = load(f"{model.folder}/times-{p}.npy")[place[some]]
     times[both] = seen[back]
     chance[at] = (times - off_pair[np.minimum(times, 3)]) / size + after @ off_pair[1:] / size * alone[at]
     return counts, np.log10(np.where(tokens == START, 1, chance))
