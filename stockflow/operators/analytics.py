@@ -156,7 +156,7 @@ def stockout_risk_scores(inventario: DataFrame, movimientos: DataFrame, producto
                          horizon_days: int = 14) -> DataFrame:
     """Probability that each stock slot runs out within ``horizon_days``.
 
-    Daily outflow (sales and transfers leaving the slot) over the last
+    Daily outflow (sales and transfers to another warehouse) over the last
     ``history_days`` days gives a mean and variance per slot, days without
     outflow counting as zero; demand over the horizon is taken as normal with
     ``horizon`` times that mean and variance.  The risk is the chance that it
@@ -166,7 +166,8 @@ def stockout_risk_scores(inventario: DataFrame, movimientos: DataFrame, producto
     end = as_timestamp_literal(as_of)
     start = end - F.expr(f"INTERVAL {int(history_days)} DAYS")
     out = (ledger.valid_requests(movimientos)
-           .filter(F.col("tipo").isin(MOVE_SALE, MOVE_TRANSFER)
+           .filter(((F.col("tipo") == MOVE_SALE)
+                    | ((F.col("tipo") == MOVE_TRANSFER) & (F.col("id_bodega") != F.col("id_bodega_destino"))))
                    & (F.col("ts") >= start) & (F.col("ts") < end))
            .groupBy("id_producto", "id_bodega", F.to_date("ts").alias("dia"))
            .agg(F.sum("cantidad").cast("double").alias("q"))
@@ -196,9 +197,9 @@ def stockout_risk_scores(inventario: DataFrame, movimientos: DataFrame, producto
 # --- Anomalies -----------------------------------------------------------------------------
 
 # Modified z-score above which a size is unusual, and the hour share below which a time is.
+# For that test every hour counts once more than seen, so that a short history proves little.
 Z_LIMIT = 3.5
 RARE_HOUR_SHARE = 0.02
-MIN_HISTORY = 50
 
 
 def _ntz_as_utc(col: str) -> Column:
@@ -251,7 +252,7 @@ def robust_scores(records: DataFrame, key: list[str] | None = None) -> DataFrame
     return (records.join(stats, key).join(hours, [*key, "hora_utc"])
             .select("fuente", "id_registro", "id_producto", "momento", "valor", "hora_utc",
                     z.alias("puntaje_tamano"), share.alias("cuota_hora"),
-                    ((F.abs(z) > Z_LIMIT) | ((share < RARE_HOUR_SHARE) & (F.col("n") >= MIN_HISTORY)))
+                    ((F.abs(z) > Z_LIMIT) | ((F.col("_h") + 1) / (F.col("n") + 24) < RARE_HOUR_SHARE))
                     .alias("anomalo")))
 
 
@@ -259,17 +260,18 @@ def anomalous_stock_changes(events: DataFrame, movimientos: DataFrame) -> DataFr
     """Movement requests and stock-change events scored for unusual size or hour.
 
     Sizes are request quantities and reported changes (new minus old); each is
-    compared with its own product's history of the same source.
+    compared with its own product's history of the same source and kind, since a
+    purchase is many times the size of a sale.
     """
     moves = ledger.valid_requests(movimientos).select(
-        F.lit("MOVIMIENTO").alias("fuente"), F.col("id_movimiento").alias("id_registro"),
+        F.lit("MOVIMIENTO").alias("fuente"), "tipo", F.col("id_movimiento").alias("id_registro"),
         "id_producto", _ntz_as_utc("ts").alias("momento"), F.col("cantidad").alias("valor"),
         F.hour("ts").alias("hora_utc"))
     micros = F.unix_micros("fecha_evento")
     changes = (events.filter((F.col("tipo_evento") == EVENT_STOCK_CHANGE) & F.col("producto_id").isNotNull()
                              & F.col("cantidad_nueva").isNotNull() & F.col("cantidad_anterior").isNotNull()
                              & F.col("fecha_evento").isNotNull())
-               .select(F.lit("EVENTO").alias("fuente"), F.col("id_log").alias("id_registro"),
+               .select(F.lit("EVENTO").alias("fuente"), F.col("tipo_evento").alias("tipo"), F.col("id_log").alias("id_registro"),
                        F.col("producto_id").alias("id_producto"), F.col("fecha_evento").alias("momento"),
                        (F.col("cantidad_nueva") - F.col("cantidad_anterior")).alias("valor"),
                        F.pmod(F.floor(micros / F.lit(3_600_000_000)), F.lit(24)).cast("int").alias("hora_utc")))
@@ -279,4 +281,4 @@ def anomalous_stock_changes(events: DataFrame, movimientos: DataFrame) -> DataFr
     from stockflow.session import stage
 
     records = stage(moves.unionByName(changes), "anomaly-records")
-    return robust_scores(records, ["fuente", "id_producto"])
+    return robust_scores(records, ["fuente", "tipo", "id_producto"])

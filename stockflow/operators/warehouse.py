@@ -80,13 +80,14 @@ def assign_surrogate_keys(df: DataFrame, order_cols: list, key_col: str, start:
                    "keys")
     counts = sorted(
         (r[0], r[1]) for r in staged.groupBy("_bucket").agg(F.count(F.lit(1))).collect())
-    offsets, running = [], 0
+    # One entry per bucket, found by position; buckets without rows have none to number.
+    offsets, running = [0] * (counts[-1][0] + 1 if counts else 0), 0
     for bucket, count in counts:
-        offsets.extend([F.lit(bucket), F.lit(running)])
+        offsets[bucket] = running
         running += count
     if not offsets:
         return staged.drop("_bucket", "_pos").withColumn(key_col, F.lit(None).cast("bigint"))
-    offset = F.element_at(F.create_map(*offsets), F.col("_bucket"))
+    offset = F.get(F.lit(offsets), F.col("_bucket"))
     return (staged.withColumn(key_col, (F.lit(start) + offset + F.col("_pos") + 1).cast("bigint"))
             .drop("_bucket", "_pos"))
 

@@ -135,6 +135,9 @@ def run_posting(spark: SparkSession, inventario: DataFrame, movimientos: DataFra
     def save(df: DataFrame, name: str) -> None:
         df.write.parquet(f"{root}/{name}")
 
+    # Sales that earlier runs posted can be cancelled like those of the source tables.
+    all_sales = ventas.unionByName(_or_empty(book, "ventas"))
+    all_lines = detalle_ventas.unionByName(_or_empty(book, "detalle_ventas"))
     # The new requests feed five outputs: de-duplicated and filtered once, written once.
     wanted = movimientos
     if movement_types is not None:
@@ -147,7 +150,7 @@ def run_posting(spark: SparkSession, inventario: DataFrame, movimientos: DataFra
                           "id_conteo", KIND_COUNT, applied)
     valid = requests.filter(ledger.valid_movement_filter())
     events = (ledger.movement_events(valid)
-              .unionByName(ledger.cancellation_events(cancels, detalle_ventas))
+              .unionByName(ledger.cancellation_events(cancels, all_lines))
               .unionByName(ledger.count_events(counts)))
     # The replay feeds every output below: it is written once and read back.
     detail = stage(ledger.replay(ledger.opening_events(opening), events), "posting-replay")
@@ -189,7 +192,7 @@ def run_posting(spark: SparkSession, inventario: DataFrame, movimientos: DataFra
             "id_movimiento", "tipo", "codigo_error", "saldo_antes"), "rechazadas"),
         purchases,
         sales,
-        lambda: save(ventas.join(cancels.select("id_venta").distinct(), "id_venta", "left_semi")
+        lambda: save(all_sales.join(cancels.select("id_venta").distinct(), "id_venta", "left_semi")
                      .withColumn("estado", F.lit(SALE_CANCELLED)).select(*ventas.columns),
                      "ventas_anuladas"),
         lambda: save(_audit(detail), "auditoria"),

@@ -40,7 +40,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
     Read from the session.  Only when it is unset (local runs, tests) a fresh
-    folder is made and registered as the session's checkpoint folder.
+    folder is made and registered as the session's checkpoint folder; on a
+    cluster that would be a different disk for every executor, so it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -50,6 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="stockflow-checkpoints-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local

@@ -113,7 +113,7 @@ def test_stockout_risk_matches_normal_model(spark, base):
     rows = con.execute("""
         SELECT id_producto, id_bodega, CAST(ts AS DATE), SUM(cantidad) FROM (SELECT DISTINCT * FROM movimientos)
         WHERE tipo IN ('VENTA', 'TRANSFERENCIA') AND id_producto IS NOT NULL AND cantidad IS NOT NULL
-          AND (tipo <> 'TRANSFERENCIA' OR id_bodega_destino IS NOT NULL)
+          AND (tipo <> 'TRANSFERENCIA' OR id_bodega_destino <> id_bodega)
           AND ts >= TIMESTAMP '2026-06-03' AND ts < TIMESTAMP '2026-09-01'
         GROUP BY 1, 2, 3""").fetchall()
     for p, w, _, q in rows:
@@ -145,7 +145,7 @@ def test_anomaly_scores_use_exact_median_and_mad(spark):
     moves = {r["id_registro"]: r for r in scored.filter(F.col("fuente") == "MOVIMIENTO").collect()}
     con = duck_connection(base)
     rows = con.execute("""
-        SELECT DISTINCT id_movimiento, id_producto, cantidad FROM movimientos
+        SELECT DISTINCT id_movimiento, (id_producto, tipo), cantidad FROM movimientos
         WHERE tipo IN ('COMPRA', 'VENTA', 'TRANSFERENCIA') AND id_producto IS NOT NULL AND cantidad IS NOT NULL
           AND (tipo <> 'TRANSFERENCIA' OR id_bodega_destino IS NOT NULL)""").fetchall()
     by_product = {}

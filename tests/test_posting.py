@@ -95,3 +95,28 @@ def test_posting_only_cancellations_or_counts(spark, cancellations, counts):
     assert _snapshot(stock_posting.PostingBook(spark, path)) == stock
     assert out["compras"] == out["ventas"] == out["rechazadas"] == 0
     assert (out["ventas_anuladas"] > 0) == cancellations
+
+
+def test_a_later_run_cancels_a_sale_that_an_earlier_run_posted(spark):
+    """Made-up sale of four units from the first slot that has enough."""
+    t = Tables(spark, data_dir("odd"))
+    slot = (t.inventario_bodega.where("stock_actual > 10").orderBy("id_producto", "id_bodega")
+            .select("id_producto", "id_bodega", "stock_actual").first())
+    values = {"id_movimiento": 1, "ts": "timestamp_ntz'2026-09-01 10:00:00'", "tipo": "'VENTA'", "id_producto": slot[0],
+              "id_bodega": slot[1], "cantidad": 4, "precio_unitario": 5, "numero_factura": "'FV-TEST'"}
+    sale = spark.range(1).selectExpr(*[f"CAST({values.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}"
+                                       for f in t.movimientos.schema])
+    path = tempfile.mkdtemp(prefix="posting-cancel-")
+    book = stock_posting.PostingBook(spark, path)
+
+    def post(cancellations):
+        stock_posting.run_posting(spark, t.inventario_bodega, sale, cancellations, t.conteos_stock, t.compras,
+                                  t.detalle_compras, t.ventas, t.detalle_ventas, path, with_counts=False)
+        return _snapshot(book)[slot[0], slot[1]][0]
+
+    assert post(t.anulaciones.limit(0)) == slot[2] - 4
+    number = book.output("ventas").first()["id_venta"]
+    cancel = spark.range(1).selectExpr("1L AS id_anulacion", f"{number}L AS id_venta",
+                                       f"CAST('2026-09-02' AS {t.anulaciones.schema['ts'].dataType.simpleString()}) AS ts")
+    assert post(cancel) == slot[2]
+    assert [r["id_venta"] for r in book.output("ventas_anuladas").collect()] == [number]
