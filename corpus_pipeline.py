@@ -11,23 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm import bpe, classifier, jobs, mixing, privacy, simhash
+from stockflow.llm.shipping import ship_package
 from stockflow.session import stage
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
+    ship_package(spark)
     model = classifier.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return classifier.score(docs, model, docs.columns).where("score >= 0.5").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of every group of near duplicates."""
+    ship_package(spark)
     others = simhash.near_duplicates(docs, shingle=3, most=2).where("doc_id <> component_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with surrogates for personal data."""
+    ship_package(spark)
     return privacy.replace_private(docs, jobs.surrogate_key(spark)).select(docs.columns)
 
 
@@ -44,6 +48,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, beside the text that they decode to."""
+    ship_package(spark)
     tokens = bpe.decode(bpe.encode(docs, jobs.rank_file()), jobs.rank_file())
     return tokens.select("doc_id", "ids", F.col("decoded").cast("string").alias("text"))
 
