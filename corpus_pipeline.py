@@ -49,7 +49,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, beside the text that they decode to."""
     ship_package(spark)
-    tokens = bpe.decode(bpe.encode(docs, jobs.rank_file()), jobs.rank_file())
+    tokens = bpe.round_trip(docs, jobs.rank_file())
     return tokens.select("doc_id", "ids", F.col("decoded").cast("string").alias("text"))
 
 

@@ -1,7 +1,9 @@
 """Byte-level BPE encoding and decoding of whole texts with a local rank file.
 
 ``encode`` adds the token ids of every text, ``decode`` the raw bytes of every
-list of ids.  The rank file is read once on the driver (it is under a
+list of ids, and ``round_trip`` both in one pass, which needs half the Python
+workers of one after the other.  Texts are worked on in parts of a batch, so a
+task holds the tokens of about ``PART_BYTES`` of text (or of one longer text).  The rank file is read once on the driver (it is under a
 megabyte) and travels with the tasks, so executors need no copy of it.
 
 Texts of any length are encoded whole.  A text longer than ``LONG_TEXT``
@@ -14,11 +16,13 @@ from __future__ import annotations
 
 import base64
 import functools
+import itertools
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +30,7 @@ from pyspark.sql import functions as F
 #: How the texts are split before merging; fixed by the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG_TEXT = 100_000
+PART_BYTES = 1 << 21
 #: White space in runs longer than this is encoded as the one match that it is.
 LONG_GAP = 50_000
 _SAFE_CUT = re.compile(r"(?<=[^\W_])(?=\s)")
@@ -68,37 +73,65 @@ def encode_text(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
     return np.concatenate(parts)
 
 
-def encode(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id_col, ids)``: the token ids of every text, in order, as ``array<int>``."""
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows with about PART_BYTES of text in column 1; every row is in one part."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype=np.int64) // PART_BYTES
+    for low, high in itertools.pairwise([0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]):
+        if high > low:
+            yield batch.slice(low, high - low)
+
+
+def _encoded(encoding: tiktoken.Encoding, texts: pa.Array) -> pa.ListArray:
+    found = [encode_text(encoding, t) if t else np.zeros(0, np.uint32) for t in texts.to_pylist()]
+    offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
+    values = np.concatenate([np.zeros(0, np.uint32), *found]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.array(values))
+
+
+def _decoded(encoding: tiktoken.Encoding, ids: pa.ListArray) -> pa.Array:
+    values, offsets = ids.values.to_numpy(), ids.offsets.to_numpy()
+    return pa.array([encoding.decode_bytes(values[a:b].tolist()) for a, b in zip(offsets, offsets[1:])], pa.binary())
+
+
+def _read(rank_file: str) -> bytes:
     with open(rank_file, "rb") as file:
-        ranks = file.read()
+        return file.read()
+
+
+def _encode(docs: DataFrame, rank_file: str, id_col: str, text_col: str, decoded: bool) -> DataFrame:
+    ranks = _read(rank_file)
 
     def run(batches):
         encoding = load_encoding(ranks)
-        for batch in batches:
-            found = [encode_text(encoding, t) if t else np.zeros(0, np.uint32) for t in batch.column(1).to_pylist()]
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
-            values = np.concatenate([np.zeros(0, np.uint32), *found]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(offsets, pa.array(values))], names=[id_col, "ids"])
+        for part in itertools.chain.from_iterable(map(_parts, batches)):
+            ids = _encoded(encoding, part.column(1))
+            columns = {id_col: part.column(0), "ids": ids} | ({"decoded": _decoded(encoding, ids)} if decoded else {})
+            yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
     kept = docs.select(id_col, F.col(text_col).alias("text"))
     kind = kept.schema[id_col].dataType.simpleString()
-    return kept.mapInArrow(run, f"`{id_col}` {kind}, ids array<int>")
+    return kept.mapInArrow(run, f"`{id_col}` {kind}, ids array<int>" + ", decoded binary" * decoded)
+
+
+def encode(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(id_col, ids)``: the token ids of every text, in order, as ``array<int>``."""
+    return _encode(docs, rank_file, id_col, text_col, decoded=False)
+
+
+def round_trip(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(id_col, ids, decoded)``: the token ids of every text and the raw bytes that they stand for."""
+    return _encode(docs, rank_file, id_col, text_col, decoded=True)
 
 
 def decode(tokens: DataFrame, rank_file: str, id_col: str = "doc_id") -> DataFrame:
     """``(id_col, ids, decoded)``: the raw bytes that the ids of every row stand for."""
-    with open(rank_file, "rb") as file:
-        ranks = file.read()
+    ranks = _read(rank_file)
 
     def run(batches):
         encoding = load_encoding(ranks)
         for batch in batches:
-            ids = batch.column(1)
-            values, offsets = ids.values.to_numpy(), ids.offsets.to_numpy()
-            texts = [encoding.decode_bytes(values[a:b].tolist()) for a, b in zip(offsets, offsets[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids, pa.array(texts, pa.binary())],
+            yield pa.RecordBatch.from_arrays([*batch.columns, _decoded(encoding, batch.column(1))],
                                              names=[id_col, "ids", "decoded"])
 
     kind = tokens.schema[id_col].dataType.simpleString()

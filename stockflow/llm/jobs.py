@@ -71,7 +71,7 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of each document's tokens, and the digest of the text that they decode to."""
-    tokens = bpe.decode(bpe.encode(_table(spark, folder, "documents"), rank_file()), rank_file())
+    tokens = bpe.round_trip(_table(spark, folder, "documents"), rank_file())
     ids = F.replace(F.btrim(F.col("ids").cast("string"), F.lit("[]")), F.lit(", "), F.lit(","))
     return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                          F.sha2(ids.cast("binary"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

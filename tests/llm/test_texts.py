@@ -17,11 +17,12 @@ def test_tokens_match_the_library_and_decode_to_the_text(spark):
     found = [*rows(), (9001, "word  " * 40_000 + " " * 60_000 + "\n end"), (9002, "é'll 12ab " * 15_000), (9003, " " * 120_000)]
     with open(jobs.rank_file(), "rb") as file:
         encoding = bpe.load_encoding(file.read())
-    tokens = bpe.decode(bpe.encode(frame(spark, found), jobs.rank_file()), jobs.rank_file())
-    got = {r.doc_id: r for r in tokens.collect()}
-    for doc, text in found:
-        assert got[doc].ids == encoding.encode_ordinary(text or "")
-        assert bytes(got[doc].decoded).decode() == (text or "")
+    docs, ranks = frame(spark, found), jobs.rank_file()
+    for tokens in (bpe.decode(bpe.encode(docs, ranks), ranks), bpe.round_trip(docs, ranks)):
+        got = {r.doc_id: r for r in tokens.collect()}
+        for doc, text in found:
+            assert got[doc].ids == encoding.encode_ordinary(text or "")
+            assert bytes(got[doc].decoded).decode() == (text or "")
 
 
 def test_blanks_too_many_for_the_library_are_encoded():
