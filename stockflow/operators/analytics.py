@@ -39,14 +39,15 @@ def weekly_demand_fit(ventas: DataFrame, detalle_ventas: DataFrame, productos: D
     start = F.date_sub(this_week, 7 * w)
     headers = counted_sales(ventas).select(
         "id_venta", F.date_trunc("week", "fecha_venta").cast("date").alias("semana"))
-    headers = headers.filter((F.col("semana") >= start) & (F.col("semana") < this_week))
+    headers = headers.filter(F.col("semana") < this_week)
     lines = (sale_lines(detalle_ventas).select("id_venta", "id_producto", "id_bodega", "cantidad")
              .join(productos.select("id_producto"), "id_producto", "left_semi")
              .join(headers, "id_venta"))
     x = (F.datediff("semana", start) / 7).cast("int")
+    # Earlier sales add nothing to the fit, but their series are forecast too.
+    units = F.when(F.col("semana") >= start, F.coalesce("cantidad", F.lit(0))).otherwise(0)
     sums = lines.groupBy("id_producto", "id_bodega").agg(
-        F.sum("cantidad").cast("double").alias("sy"),
-        F.sum(x * F.col("cantidad")).cast("double").alias("sxy"))
+        F.sum(units).cast("double").alias("sy"), F.sum(x * units).cast("double").alias("sxy"))
     x_mean = (w - 1) / 2.0
     sxx = w * (w * w - 1) / 12.0
     slope = (F.col("sxy") - F.lit(x_mean) * F.col("sy")) / F.lit(sxx) if w > 1 else F.lit(0.0)
@@ -63,8 +64,8 @@ def forecast_product_demand(ventas: DataFrame, detalle_ventas: DataFrame, produc
     sales count as zero).  Demand per warehouse slot is sparse and
     intermittent, and on held-out weeks the plain level had a lower squared
     error than extending the fitted trend, so the trend is reported in
-    ``tendencia_semanal`` for planners but not extrapolated.  Series without
-    sales in the window get no rows (their forecast is zero).
+    ``tendencia_semanal`` for planners but not extrapolated.  Every series
+    that ever sold has rows; without sales in the window its forecast is zero.
     """
     fit = weekly_demand_fit(ventas, detalle_ventas, productos, as_of, fit_weeks)
     h = F.explode(F.sequence(F.lit(1), F.lit(int(horizon)))).alias("horizonte")
@@ -165,7 +166,7 @@ def stockout_risk_scores(inventario: DataFrame, movimientos: DataFrame, producto
     """
     end = as_timestamp_literal(as_of)
     start = end - F.expr(f"INTERVAL {int(history_days)} DAYS")
-    out = (ledger.valid_requests(movimientos)
+    out = (ledger.valid_requests(movimientos.select(*ledger.REQUEST_COLUMNS))
            .filter(((F.col("tipo") == MOVE_SALE)
                     | ((F.col("tipo") == MOVE_TRANSFER) & (F.col("id_bodega") != F.col("id_bodega_destino"))))
                    & (F.col("ts") >= start) & (F.col("ts") < end))
@@ -263,7 +264,7 @@ def anomalous_stock_changes(events: DataFrame, movimientos: DataFrame) -> DataFr
     compared with its own product's history of the same source and kind, since a
     purchase is many times the size of a sale.
     """
-    moves = ledger.valid_requests(movimientos).select(
+    moves = ledger.valid_requests(movimientos.select(*ledger.REQUEST_COLUMNS)).select(
         F.lit("MOVIMIENTO").alias("fuente"), "tipo", F.col("id_movimiento").alias("id_registro"),
         "id_producto", _ntz_as_utc("ts").alias("momento"), F.col("cantidad").alias("valor"),
         F.hour("ts").alias("hora_utc"))

@@ -94,6 +94,10 @@ def distinct_requests(movimientos: DataFrame) -> DataFrame:
     return distinct_rows(movimientos, "movimientos")
 
 
+#: What a replay needs of a movement request.
+REQUEST_COLUMNS = ["id_movimiento", "ts", "tipo", "id_producto", "id_bodega", "id_bodega_destino", "cantidad"]
+
+
 def valid_requests(movimientos: DataFrame) -> DataFrame:
     return distinct_requests(movimientos).filter(valid_movement_filter())
 
@@ -105,7 +109,8 @@ def validate_movements(movimientos: DataFrame) -> DataFrame:
               .when(F.col("cantidad").isNull(), F.lit("CANTIDAD_NULA"))
               .when((F.col("tipo") == MOVE_TRANSFER) & F.col("id_bodega_destino").isNull(),
                     F.lit("DESTINO_NULO")))
-    return (distinct_requests(movimientos).select("id_movimiento", "tipo", reason.alias("motivo"))
+    return (distinct_requests(movimientos.select(*REQUEST_COLUMNS))
+            .select("id_movimiento", "tipo", reason.alias("motivo"))
             .filter(F.col("motivo").isNotNull()))
 
 
@@ -525,7 +530,7 @@ def replay(opening: DataFrame, events: DataFrame, order: str = "time",
 def replay_movements_detail(inventario: DataFrame, movimientos: DataFrame,
                             order: str = "time") -> DataFrame:
     """Replay of the valid movement requests against opening stock (R and C rows)."""
-    return replay(opening_events(inventario), movement_events(valid_requests(movimientos)), order)
+    return replay(opening_events(inventario), movement_events(valid_requests(movimientos.select(*REQUEST_COLUMNS))), order)
 
 
 REPLAY_COLUMNS = ["id_movimiento", "tipo", "aceptado", "codigo_error", "saldo_antes",

@@ -85,9 +85,9 @@ ORDER BY p.id_producto
 def stale_stock(inventario: DataFrame, as_of=DEFAULT_AS_OF, days: int = STALE_DAYS) -> DataFrame:
     """Stock rows last touched strictly more than ``days`` days before ``as_of``."""
     cutoff = as_timestamp_literal(as_of) - F.expr(f"INTERVAL {int(days)} DAYS")
+    # Copies are identical, so they can be dropped after the filter, which then reaches the scan.
     return (
-        distinct_rows(inventario, "inventario_bodega")
-        .filter(F.col("ultima_actualizacion") < cutoff)
+        distinct_rows(inventario.filter(F.col("ultima_actualizacion") < cutoff), "inventario_bodega")
         .select("id_producto", "id_bodega", "stock_actual", "ultima_actualizacion",
                 F.date_format("ultima_actualizacion", "yyyy-MM-dd").alias("fecha_texto"))
     )

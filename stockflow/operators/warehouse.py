@@ -92,7 +92,8 @@ def assign_surrogate_keys(df: DataFrame, order_cols: list, key_col: str, start:
             .drop("_bucket", "_pos"))
 
 
-def _require_unique(df: DataFrame, key: str, table: str) -> None:
+def require_unique(df: DataFrame, key: str, table: str) -> None:
+    """Refuse a source table in which a natural key stands twice."""
     dup = df.groupBy(key).count().filter(F.col("count") > 1).limit(1).collect()
     if dup:
         raise DuplicateNaturalKey(f"{table}.{key} = {dup[0][0]} appears more than once")

@@ -7,13 +7,15 @@ default parameters.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.operators import analytics, approx, events, ledger, movements, pricing, quality, sales, stock
 from stockflow.operators import warehouse as wh
 from stockflow.plans import stock_posting, warehouse_load
 from stockflow.plans.warehouse_load import Warehouse
-from stockflow.session import scratch_dir
+from stockflow.session import scratch_dir, stage
 from stockflow.sources.tables import Tables
 
 
@@ -58,9 +60,12 @@ def stock_by_warehouse(spark: SparkSession, base: str, product_ids=None,
     return stock.stock_by_warehouse(t.inventario_bodega, t.productos, product_ids, warehouse_ids)
 
 
-def recompute_purchase_totals(spark: SparkSession, base: str) -> DataFrame:
+def recompute_purchase_totals(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Write ``compras`` with recomputed totals to ``output`` (default: a new work folder); the totals."""
     t = Tables(spark, base)
-    return stock.recompute_purchase_totals(t.compras, t.detalle_compras)
+    totals = stage(stock.recompute_purchase_totals(t.compras, t.detalle_compras), "purchase-totals")
+    stock.apply_purchase_totals(t.compras, totals).write.parquet(output or scratch_dir(spark, "compras"))
+    return totals
 
 
 def purchase_total_mismatches(spark: SparkSession, base: str) -> DataFrame:
@@ -81,13 +86,27 @@ def stale_stock(spark: SparkSession, base: str, as_of=pricing.DEFAULT_AS_OF) ->
     return pricing.stale_stock(Tables(spark, base).inventario_bodega, as_of)
 
 
-def markdown_stale(spark: SparkSession, base: str, as_of=pricing.DEFAULT_AS_OF) -> DataFrame:
+def _change_prices(productos: DataFrame, proposal: DataFrame, output: str | None) -> DataFrame:
+    """Write ``productos`` with the proposed prices, or nothing if one is at or below cost; the proposal.
+
+    The rows with ``viola`` tell which prices were refused.
+    """
+    proposal = stage(proposal, "prices")
+    try:
+        pricing.write_repriced_products(productos, proposal, output or scratch_dir(productos.sparkSession, "productos"))
+    except pricing.PriceViolation as refused:
+        logging.getLogger(__name__).warning("no price was changed: %s", refused)
+    return proposal
+
+
+def markdown_stale(spark: SparkSession, base: str, as_of=pricing.DEFAULT_AS_OF, output: str | None = None) -> DataFrame:
     t = Tables(spark, base)
-    return pricing.markdown_stale(t.productos, t.inventario_bodega, as_of)
+    return _change_prices(t.productos, pricing.markdown_stale(t.productos, t.inventario_bodega, as_of), output)
 
 
-def reprice_category(spark: SparkSession, base: str, category: int = 3, pct=10) -> DataFrame:
-    return pricing.reprice_category(Tables(spark, base).productos, category, pct)
+def reprice_category(spark: SparkSession, base: str, category: int = 3, pct=10, output: str | None = None) -> DataFrame:
+    productos = Tables(spark, base).productos
+    return _change_prices(productos, pricing.reprice_category(productos, category, pct), output)
 
 
 def customer_sales_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -164,18 +183,22 @@ def run_etl(spark: SparkSession, base: str) -> DataFrame:
 
 
 def load_dim_date(spark: SparkSession, base: str) -> DataFrame:
-    house, _ = load_warehouse_from_empty(spark, base)
-    return house.dim("dim_tiempo").select(*wh.DIM_DATE_COLUMNS)
+    """Write the date dimension alone, from empty."""
+    return stage(wh.load_dim_date(Tables(spark, base).ventas)[0], "dim_tiempo")
 
 
 def load_dim_product(spark: SparkSession, base: str) -> DataFrame:
-    house, _ = load_warehouse_from_empty(spark, base)
-    return house.dim("dim_producto").select(*wh.DIM_PRODUCT_COLUMNS)
+    """Write the product dimension alone, from empty."""
+    t = Tables(spark, base)
+    wh.require_unique(wh.product_source(t.productos, t.categorias), "id_producto_oltp", "productos")
+    return stage(wh.load_dim_product(t.productos, t.categorias)[0], "dim_producto")
 
 
 def load_dim_customer(spark: SparkSession, base: str) -> DataFrame:
-    house, _ = load_warehouse_from_empty(spark, base)
-    return house.dim("dim_cliente").select(*wh.DIM_CUSTOMER_COLUMNS)
+    """Write the customer dimension alone, from empty."""
+    clientes = Tables(spark, base).clientes
+    wh.require_unique(clientes, "id_cliente", "clientes")
+    return stage(wh.load_dim_customer(clientes)[0], "dim_cliente")
 
 
 def load_fact_sales(spark: SparkSession, base: str) -> DataFrame:
@@ -278,7 +301,10 @@ def post_movement_batch(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_event_logs(spark: SparkSession, base: str) -> DataFrame:
-    return events.ingest_event_logs(Tables(spark, base).logs_eventos)
+    """Write the typed events and, beside them, the documents that are none; the events."""
+    logs = Tables(spark, base).logs_eventos
+    stage(events.quarantine_log_documents(logs), "quarantine")
+    return stage(events.ingest_event_logs(logs), "events")
 
 
 def quarantine_log_documents(spark: SparkSession, base: str) -> DataFrame:

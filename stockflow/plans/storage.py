@@ -6,6 +6,8 @@ disk, HDFS and object stores, wherever the session's paths point.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -29,13 +31,19 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, failing if it already exists."""
+    """Write a small text file, failing if it already exists.
+
+    It gets its name once it is complete, so a stop never leaves half a file under ``path``.
+    """
     fs, p = _fs(spark, path)
-    out = fs.create(p, False)
+    part = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p.getParent(), f"_{uuid.uuid4().hex}.part")
+    out = fs.create(part, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if fs.exists(p) or not fs.rename(part, p):
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -93,5 +93,14 @@ COPY_KEYS: dict[str, list[str]] = {
 
 
 def distinct_rows(df: DataFrame, table: str) -> DataFrame:
-    """Drop delivery copies of ``table`` (identical repeated rows count once)."""
+    """Drop delivery copies of ``table`` (identical repeated rows count once).
+
+    Sale lines are dealt by their sale, so joining or grouping them by sale
+    afterwards needs no second shuffle.  Requests are compared by all columns of
+    ``df``, so filters on any of them reach the scan: select the needed ones first.
+    """
+    if table == "detalle_ventas" and "id_venta" in df.columns:
+        return df.repartition("id_venta").dropDuplicates(["id_venta", *COPY_KEYS[table]])
+    if table == "movimientos":
+        return df.distinct()
     return df.dropDuplicates(COPY_KEYS[table])

@@ -38,9 +38,10 @@ def test_forecast_equals_level_of_zero_filled_weeks(spark, base):
     series = {}
     for p, w, q, _, ts, _, _ in con.execute(COUNTED).fetchall():
         week = ts.date() - dt.timedelta(days=ts.weekday())
-        if p in products and start <= week < this_week:
+        if p in products and week < this_week:
             y = series.setdefault((p, w), np.zeros(12))
-            y[(week - start).days // 7] += q
+            if week >= start:
+                y[(week - start).days // 7] += q
     t = Tables(spark, base)
     got = {(r["id_producto"], r["id_bodega"], r["horizonte"]): r["unidades_previstas"]
            for r in analytics.forecast_product_demand(t.ventas, t.detalle_ventas, t.productos).collect()}
