@@ -15,23 +15,33 @@ from stockflow.llm.shipping import ship_package
 from stockflow.session import stage
 
 
+#: Bytes of text that Spark hands to a Python worker at once; both sides hold such a batch more than once.
+BATCH_BYTES = 4 << 20
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Send the package to the executors and keep the batches for Python small."""
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    ship_package(spark)
+    _prepare(spark)
     model = classifier.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return classifier.score(docs, model, docs.columns).where("score >= 0.5").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of every group of near duplicates."""
-    ship_package(spark)
+    _prepare(spark)
     others = simhash.near_duplicates(docs, shingle=3, most=2).where("doc_id <> component_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with surrogates for personal data."""
-    ship_package(spark)
+    _prepare(spark)
     return privacy.replace_private(docs, jobs.surrogate_key(spark)).select(docs.columns)
 
 
@@ -48,7 +58,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, beside the text that they decode to."""
-    ship_package(spark)
+    _prepare(spark)
     tokens = bpe.round_trip(docs, jobs.rank_file())
     return tokens.select("doc_id", "ids", F.col("decoded").cast("string").alias("text"))
 

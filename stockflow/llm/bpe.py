@@ -3,8 +3,9 @@
 ``encode`` adds the token ids of every text, ``decode`` the raw bytes of every
 list of ids, and ``round_trip`` both in one pass, which needs half the Python
 workers of one after the other.  Texts are worked on in parts of a batch, so a
-task holds the tokens of about ``PART_BYTES`` of text (or of one longer text).  The rank file is read once on the driver (it is under a
-megabyte) and travels with the tasks, so executors need no copy of it.
+task holds the tokens of about two megabytes of text (or of one longer text).
+The rank file is read once on the driver (it is under a megabyte) and travels
+with the tasks, so executors need no copy of it.
 
 Texts of any length are encoded whole.  A text longer than ``LONG_TEXT``
 characters is handed to the library in pieces, cut only where a letter or digit
@@ -16,21 +17,20 @@ from __future__ import annotations
 
 import base64
 import functools
-import itertools
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.llm.words import batch_parts
+
 #: How the texts are split before merging; fixed by the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG_TEXT = 100_000
-PART_BYTES = 1 << 21
 #: White space in runs longer than this is encoded as the one match that it is.
 LONG_GAP = 50_000
 _SAFE_CUT = re.compile(r"(?<=[^\W_])(?=\s)")
@@ -73,15 +73,6 @@ def encode_text(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
     return np.concatenate(parts)
 
 
-def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Consecutive rows with about PART_BYTES of text in column 1; every row is in one part."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes, dtype=np.int64) // PART_BYTES
-    for low, high in itertools.pairwise([0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]):
-        if high > low:
-            yield batch.slice(low, high - low)
-
-
 def _encoded(encoding: tiktoken.Encoding, texts: pa.Array) -> pa.ListArray:
     found = [encode_text(encoding, t) if t else np.zeros(0, np.uint32) for t in texts.to_pylist()]
     offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
@@ -104,7 +95,7 @@ def _encode(docs: DataFrame, rank_file: str, id_col: str, text_col: str, decoded
 
     def run(batches):
         encoding = load_encoding(ranks)
-        for part in itertools.chain.from_iterable(map(_parts, batches)):
+        for part in (part for batch in batches for part in batch_parts(batch, 1)):
             ids = _encoded(encoding, part.column(1))
             columns = {id_col: part.column(0), "ids": ids} | ({"decoded": _decoded(encoding, ids)} if decoded else {})
             yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))

@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.llm.words import batch_parts
+
 #: Characters that may stand for each other: vowels and consonants of three scripts, and digits.
 ALPHABETS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "àâäáãåèéêëìíîïòóôöõøùúûüæœ", "çñß", "0123456789",
              "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
@@ -160,7 +162,7 @@ def replace_private(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_co
     place = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in batch_parts(whole, place)):
             found = [(t, 0) if not t else replace_entities(t, key) for t in batch.column(place).to_pylist()]
             columns = list(batch.columns)
             columns[place] = pa.array([t for t, _ in found], pa.string())

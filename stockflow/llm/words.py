@@ -8,12 +8,14 @@ needs Spark: the operators call it inside tasks, one Arrow batch at a time.
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text that are worked on at once; a longer text is cut at white space.
 BLOCK_BYTES = 1 << 21
@@ -74,6 +76,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def batch_parts(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows with about BLOCK_BYTES of text in ``column``; every row is in one part."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype=np.int64) // BLOCK_BYTES
+    for low, high in itertools.pairwise([0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]):
+        if high > low:
+            yield batch.slice(low, high - low)
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     """True where a byte is ASCII white space."""
     return (data == 32) | ((data - np.uint8(9)) <= 4)
