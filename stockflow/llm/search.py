@@ -4,10 +4,10 @@ Every batch of documents that a task reads is a shard with an index of its own.
 Word statistics are those of the whole corpus, so scores of different shards
 compare and the best of all shards' answers are the best of the corpus.
 
-A shard's documents lie in blocks.  For each query the highest score that a block
-can hold follows from the greatest weight of each word in the block; the blocks
-with the highest bounds come first, and a block is only scored for the queries
-whose k-th best score so far it can reach.  Words that few documents have are
+A shard's documents lie in blocks of similar ones.  For each query the highest score that a block
+can hold follows from the greatest weight of each word in the block; each
+query starts with its most promising block, and any other block is only scored
+for the queries whose k-th best score so far it can reach.  Words that few documents have are
 scored from their postings, the others from a dense table.
 
 Weights are rounded to ``STEP``, so sums are exact in any order and equal texts
@@ -37,7 +37,9 @@ BLOCK, QUERIES, DENSE = 64, 256, 1 / 24
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number, hash and count of every distinct word of every text."""
     texts = words.texts()
-    order = np.lexsort((words.hashes, texts))
+    order = np.argsort(words.hashes)
+    # Small integers are sorted without comparisons, which makes two sorts faster than one by both columns.
+    order = order[np.argsort(texts[order].astype(np.min_scalar_type(len(words.first))), kind="stable")]
     text, term = texts[order], words.hashes[order]
     first = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (term[1:] != term[:-1])])) if len(order) else order
     return text[first], term[first], np.diff(np.append(first, len(order)))
@@ -74,8 +76,25 @@ class Shard:
         self.table = np.zeros((len(dense), self.width))
         at = _postings(self.starts[dense], self.counts[dense])
         self.table[np.repeat(np.arange(len(dense)), self.counts[dense]), self.docs[at]] = self.weights[at]
+        self._gather_similar(len(texts))
         self.most = self.table.reshape(len(dense), self.blocks, BLOCK).max(2) if len(dense) else np.zeros((0, self.blocks))
 
+    def _gather_similar(self, count: int) -> None:
+        """Put documents with the same common words next to each other, which lowers the bounds of most blocks.
+
+        Every document goes to the nearest of evenly spaced ones; ``numbers`` keeps what stood at each place.
+        """
+        self.numbers = np.arange(self.width)
+        if len(self.table):
+            rarity = np.log(count / self.counts[self.row >= 0])
+            vectors = (self.table[:, :count] * rarity[:, None]).astype(np.float32)
+            vectors /= np.maximum(np.linalg.norm(vectors, axis=0), 1e-6)
+            self.numbers[:count] = np.argsort((vectors[:, ::BLOCK].T @ vectors).argmax(0), kind="stable")
+            self.table = self.table[:, self.numbers]
+            places = np.empty_like(self.numbers)
+            places[self.numbers] = np.arange(self.width)
+            self.docs = places[self.docs]
+
     def search(self, cuts: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Scores and numbers of the best ``k`` documents of each query; scores of zero are no answers."""
         count = len(cuts) - 1
@@ -94,17 +113,27 @@ class Shard:
         scores = scores.reshape(count, self.blocks, BLOCK)
         bound = wanted @ self.most + scores.max(2)
         best, found = np.zeros((count, k)), np.full((count, k), self.width)
-        for block in np.argsort(-bound.max(0), kind="stable"):
-            # A bound equal to the k-th best may hide a tie with a smaller id.
-            some = np.flatnonzero((bound[:, block] >= best[:, -1]) & (bound[:, block] > 0))
-            if not len(some):
-                continue
+
+        def visit(block: int, some: np.ndarray) -> None:
             span = slice(block * BLOCK, (block + 1) * BLOCK)
             new = wanted[some] @ self.table[:, span] + scores[some, block]
-            new = np.concatenate([best[some], new], 1)
-            docs = np.concatenate([found[some], np.broadcast_to(np.arange(span.start, span.stop), (len(some), BLOCK))], 1)
+            # A score equal to the k-th best may be a tie with a smaller number.
+            better = np.flatnonzero(((new >= best[some, -1:]) & (new > 0)).any(1))
+            some = some[better]
+            new = np.concatenate([best[some], new[better]], 1)
+            docs = np.concatenate([found[some], np.broadcast_to(self.numbers[span], (len(some), BLOCK))], 1)
             order = np.lexsort((docs, -new), axis=1)[:, :k]
             best[some], found[some] = np.take_along_axis(new, order, 1), np.take_along_axis(docs, order, 1)
+
+        if self.blocks:
+            first = bound.argmax(1)
+            for block in np.unique(first):
+                visit(block, np.flatnonzero((first == block) & (bound[:, block] > 0)))
+            bound[np.arange(count), first] = 0
+        for block in np.argsort(-bound.max(0), kind="stable") if count else []:
+            some = np.flatnonzero((bound[:, block] >= best[:, -1]) & (bound[:, block] > 0))
+            if len(some):
+                visit(block, some)
         return best, found
 
 
