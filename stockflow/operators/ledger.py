@@ -31,9 +31,8 @@ import sys
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from stockflow.functions.expressions import (
     ERR_SALE_SHORT,
@@ -43,6 +42,7 @@ from stockflow.functions.expressions import (
     MOVE_TRANSFER,
     MOVE_TYPES,
 )
+from stockflow.session import stage
 from stockflow.sources.tables import distinct_rows
 
 # The fold runs in Python workers; ship this module's code with the task so
@@ -284,18 +284,6 @@ def _fold_batches(batches):
         yield flush()
 
 
-# A product with more events than HOT_EVENTS, and more than HOT_SHARE of all
-# events, is replayed in parallel chunks of about CHUNK_EVENTS events (larger
-# when needed to keep all hot products within MAX_CHUNKS chunks); MAX_ROUNDS
-# bounds the chunks replayed one by one before the product falls back to a
-# single sequential fold.  The share keeps the hot set to at most 1/HOT_SHARE
-# products, and MAX_CHUNKS bounds the chunk summaries read by the driver.
-HOT_EVENTS = 1_000_000
-HOT_SHARE = 0.001
-CHUNK_EVENTS = 250_000
-MAX_CHUNKS = 8192
-MAX_ROUNDS = 16
-
 _SUMMARY_SCHEMA = ("id_producto bigint, tramo int, id_bodega bigint, delta bigint, requiere bigint, "
                    "ultima timestamp_ntz, conteo boolean")
 _SUMMARY_FIELDS = [("id_producto", pa.int64()), ("tramo", pa.int32()), ("id_bodega", pa.int64()),
@@ -381,119 +369,92 @@ def _summarize_chunks(batches):
         yield flush()
 
 
-def _order_value(order: str):
-    if order == "time":
-        return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                                F.col("ts"))
-    return F.col("id_evento")
-
-
-def _by_product(values: dict, default=None):
-    pairs = []
-    for product, value in values.items():
-        pairs.extend([F.lit(product), F.lit(value)])
-    return F.element_at(F.create_map(*pairs), F.col("id_producto")) if pairs else F.lit(default)
-
-
-def _replay_hot(opening: DataFrame, events: DataFrame, order: str, n: int, hot: dict,
-                chunk_events: int, max_rounds: int) -> tuple[DataFrame | None, list]:
-    """Replay hot products in parallel chunks; returns (result, products left to the plain fold).
-
-    1. Each product's events are cut into ordered chunks (ranges of the order key).
-    2. In parallel, each chunk is summarised: net change per warehouse and the
-       least opening balance at which every sale and transfer in it is accepted.
-    3. On the driver, chunk start balances are chained through those
-       summaries (chunks x warehouses values).  A chunk whose start does not
-       meet its requirement (or holds counts, missing or new rows) is replayed
-       exactly from its known start to learn its end; a product needing more
-       than ``max_rounds`` such replays is left to the plain fold.
-    4. In parallel, every chunk is folded exactly from its known start, so the
-       result is exactly the sequential replay.
+_START_SCHEMA = ("id_producto bigint, tramo int, id_bodega bigint, stock bigint, ultima timestamp_ntz, "
+                 "marca boolean, incierto boolean")
+_START_FIELDS = [("id_producto", pa.int64()), ("tramo", pa.int32()), ("id_bodega", pa.int64()),
+                 ("stock", pa.int64()), ("ultima", pa.timestamp("us")), ("marca", pa.bool_()),
+                 ("incierto", pa.bool_())]
+
+
+def _chain_chunks(known: pa.Table, summaries: pa.Table) -> pa.Table:
+    """Start balances of one product's chunks, from the balances ``known`` after an earlier chunk.
+
+    Goes on until a chunk whose end its summary does not tell: that chunk has to
+    be replayed first and is marked ``incierto``, unless it is the product's last.
+    Every chunk has one row with ``marca``, also when no slot exists yet.
     """
-    spark = events.sparkSession
-    size = max(int(chunk_events), -(-sum(c for c, _, _ in hot.values()) // MAX_CHUNKS))
-    chunks = {p: max(1, -(-count // size)) for p, (count, _, _) in hot.items()}
-    low = {p: lo for p, (_, lo, _) in hot.items()}
-    span = {p: float(hi - lo + 1) for p, (_, lo, hi) in hot.items()}
-    position = (_order_value(order) - _by_product(low)).cast("double") / _by_product(span)
-    chunk = F.least(F.floor(position * _by_product(chunks)), _by_product(chunks) - 1).cast("int")
-    hot_ids = list(hot)
-    # The hot events are written once to the shared folder, partitioned by product
-    # and chunk: the passes below, and each exact chunk replay, read only the
-    # folders they need instead of recomputing the events from the sources.
-    from stockflow.session import scratch_dir
-
-    path = scratch_dir(spark, "hot-events")
-    (events.filter(F.col("id_producto").isin(hot_ids)).withColumn("tramo", chunk)
-     .repartition(n, "id_producto", "tramo")
-     .write.partitionBy("id_producto", "tramo").parquet(path))
-    schema = events.schema.add("tramo", IntegerType())
-    chunked = spark.read.schema(schema).parquet(path)
-
-    summaries = (chunked.repartition(n, "id_producto", "tramo")
-                 .sortWithinPartitions("id_producto", "tramo", *_order_keys(order))
-                 .mapInArrow(_summarize_chunks, _SUMMARY_SCHEMA).collect())
-    by_chunk: dict = {}
-    for r in summaries:
-        by_chunk.setdefault((r["id_producto"], r["tramo"]), []).append(r)
-    state = {p: {} for p in hot_ids}
-    for r in opening.filter(F.col("id_producto").isin(hot_ids)).collect():
-        state[r["id_producto"]][r["id_bodega"]] = (r["stock"], r["ultima"])
-
-    starts, last_chunk, fallback = [], {}, []
-    for p in hot_ids:
-        slots, rounds, rows = state[p], 0, []
-        for k in sorted(c for q, c in by_chunk if q == p):
-            rows.extend((p, k, w, v, t) for w, (v, t) in slots.items())
-            parts = by_chunk[(p, k)]
-            ok = not parts[0]["conteo"] and all(
+    out = []
+    if known.num_rows:
+        rows = known.to_pylist()
+        slots = {r["id_bodega"]: (r["stock"], r["ultima"]) for r in rows if not r["marca"]}
+        product, done = rows[0]["id_producto"], rows[0]["tramo"]
+        chunks: dict = {}
+        for r in summaries.to_pylist():
+            if r["tramo"] > done:
+                chunks.setdefault(r["tramo"], []).append(r)
+        for chunk in sorted(chunks):
+            parts = chunks[chunk]
+            certain = not parts[0]["conteo"] and all(
                 r["id_bodega"] in slots and (slots[r["id_bodega"]][0] is None or r["requiere"] is None
                                              or slots[r["id_bodega"]][0] >= r["requiere"])
                 for r in parts)
-            if ok:
-                for r in parts:
-                    v, t = slots[r["id_bodega"]]
-                    slots[r["id_bodega"]] = (None if v is None else v + r["delta"], r["ultima"] or t)
-            else:
-                rounds += 1
-                if rounds > max_rounds:
-                    break
-                start = _opening_frame(spark, p, k, slots)
-                end = _replay_partitioned(start, chunked.filter((F.col("id_producto") == p)
-                                                                & (F.col("tramo") == k)), order, 1)
-                slots = {r["id_bodega"]: (r["saldo_despues"], r["ultima_actualizacion"])
-                         for r in end.filter(F.col("fila") == "C").collect()}
-            last_chunk[p] = k
-        if rounds > max_rounds:
-            fallback.append(p)
-            last_chunk.pop(p, None)
-        else:
-            starts.extend(rows)
-    done = [p for p in hot_ids if p not in fallback]
-    if not done:
-        return None, fallback
-    start_rows = spark.createDataFrame(
-        starts, "id_producto bigint, tramo int, id_bodega bigint, stock bigint, ultima timestamp_ntz")
-    opening_chunks = _events(start_rows, id_producto="id_producto", id_bodega="id_bodega", stock="stock",
-                             tipo=F.lit(OPENING), fase=F.lit(PHASE_OPENING), id_evento=F.lit(0),
-                             sub=F.lit(0), ultima="ultima", tramo="tramo")
-    folded = _replay_partitioned(opening_chunks, chunked.filter(F.col("id_producto").isin(done)), order, n)
-    keep = (F.col("fila") == "R") | (F.col("tramo") == _by_product(last_chunk))
-    return folded.filter(keep), fallback
-
-
-def _opening_frame(spark, product: int, chunk: int, slots: dict) -> DataFrame:
-    rows = [(product, chunk, w, v, t) for w, (v, t) in slots.items()]
-    frame = spark.createDataFrame(
-        rows, "id_producto bigint, tramo int, id_bodega bigint, stock bigint, ultima timestamp_ntz")
-    return _events(frame, id_producto="id_producto", id_bodega="id_bodega", stock="stock",
-                   tipo=F.lit(OPENING), fase=F.lit(PHASE_OPENING), id_evento=F.lit(0), sub=F.lit(0),
-                   ultima="ultima", tramo="tramo")
+            unsure = not certain and chunk != max(chunks)
+            out.append((product, chunk, None, None, None, True, unsure))
+            out.extend((product, chunk, w, v, t, False, unsure) for w, (v, t) in slots.items())
+            if not certain:
+                break
+            for r in parts:
+                v, t = slots[r["id_bodega"]]
+                slots[r["id_bodega"]] = (None if v is None else v + r["delta"], r["ultima"] or t)
+    columns = zip(*out) if out else [[]] * len(_START_FIELDS)
+    return pa.Table.from_arrays([pa.array(list(c), kind) for c, (_, kind) in zip(columns, _START_FIELDS)],
+                                schema=pa.schema(_START_FIELDS))
+
+
+def _chunk_starts(opening: DataFrame, events: DataFrame, spans: DataFrame, order: str, n: int) -> DataFrame:
+    """Opening rows for every chunk of the products in ``spans``, whose events lie in several chunks.
+
+    All chunks are summarised in parallel and chained per product.  Where a
+    summary does not suffice (a rejected request, a count, a new slot), the
+    chunk is replayed from its known start, in each round one of every product
+    that still waits for it.
+    """
+    summaries = stage(events.join(F.broadcast(spans), "id_producto", "left_semi")
+                      .repartition(n, "id_producto", "tramo")
+                      .sortWithinPartitions("id_producto", "tramo", *_order_keys(order))
+                      .mapInArrow(_summarize_chunks, _SUMMARY_SCHEMA), "chunk-summaries")
+
+    def known_rows(slots: DataFrame, marks: DataFrame) -> DataFrame:
+        slots = slots.select("id_producto", "tramo", "id_bodega", "stock", "ultima", F.lit(False).alias("marca"))
+        return slots.unionByName(marks.select("id_producto", "tramo", F.lit(True).alias("marca")),
+                                 allowMissingColumns=True)
+
+    before = F.lit(-1).alias("tramo")
+    known = known_rows(opening.join(F.broadcast(spans), "id_producto", "left_semi").withColumn("tramo", before),
+                       spans.select("id_producto", before))
+    starts = None
+    while True:
+        chained = stage(known.groupBy("id_producto").cogroup(summaries.groupBy("id_producto"))
+                        .applyInArrow(_chain_chunks, _START_SCHEMA), "chunk-starts")
+        found = _events(chained.filter(~F.col("marca")), id_producto="id_producto", id_bodega="id_bodega",
+                        stock="stock", tipo=F.lit(OPENING), fase=F.lit(PHASE_OPENING), id_evento=F.lit(0),
+                        sub=F.lit(0), ultima="ultima", tramo="tramo")
+        starts = found if starts is None else starts.unionByName(found)
+        unsure = chained.filter(F.col("marca") & F.col("incierto")).select("id_producto", "tramo")
+        # At most one chunk of each product in ``spans``, which are fewer than the chunks.
+        chunks = [r["tramo"] for r in unsure.select("tramo").distinct().collect()]
+        if not chunks:
+            return starts
+        own = F.broadcast(unsure)
+        ends = _replay_partitioned(found.join(own, ["id_producto", "tramo"], "left_semi"),
+                                   events.filter(F.col("tramo").isin(chunks)).join(own, ["id_producto", "tramo"], "left_semi"),
+                                   order, n).filter(F.col("fila") == "C")
+        known = known_rows(ends.select("id_producto", "tramo", "id_bodega", F.col("saldo_despues").alias("stock"),
+                                       F.col("ultima_actualizacion").alias("ultima")), unsure)
 
 
 def replay(opening: DataFrame, events: DataFrame, order: str = "time",
-           partitions: int | None = None, hot_events: int = HOT_EVENTS,
-           chunk_events: int = CHUNK_EVENTS, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+           partitions: int | None = None) -> DataFrame:
     """Fold ``events`` over ``opening`` balances, product by product.
 
     ``order="time"`` applies events by ``(ts, fase, id_evento, sub)``;
@@ -501,30 +462,31 @@ def replay(opening: DataFrame, events: DataFrame, order: str = "time",
     Returns "R" rows (one per event) and "C" rows (closing balance per slot).
     Only products with events or opening rows appear.
 
-    Products with more than ``hot_events`` events are not folded by a single
-    task: see :func:`_replay_hot`.  The result is the same either way.
+    The events are sorted by product and order and cut into chunks of about
+    equal size (``partitions`` of them, or as Spark sizes its partitions), so a
+    product of any size, and a burst of requests at one time, is spread over
+    as many tasks as it fills.  Every chunk is folded from its exact start
+    balances: see :func:`_chunk_starts`.
     """
     n = partitions or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # One pass sizes every product; the total comes back through an observation,
-    # and only products above ``hot_events`` (at most total / hot_events rows)
-    # reach the driver.
-    seen = Observation("replay_sizes")
-    sizes = (events.groupBy("id_producto")
-             .agg(F.count(F.lit(1)).alias("c"), F.min(_order_value(order)).alias("lo"),
-                  F.max(_order_value(order)).alias("hi"))
-             .observe(seen, F.coalesce(F.sum("c"), F.lit(0)).alias("total"))
-             .filter(F.col("c") > F.lit(int(hot_events))).collect())
-    threshold = max(int(hot_events), seen.get["total"] * HOT_SHARE)
-    hot = {r["id_producto"]: (r["c"], r["lo"], r["hi"]) for r in sizes
-           if r["id_producto"] is not None and r["c"] > threshold}
-    if not hot:
-        return _replay_partitioned(opening, events, order, n).drop("tramo")
-    handled, fallback = _replay_hot(opening, events, order, n, hot, chunk_events, max_rounds)
-    chunked_ids = [p for p in hot if p not in fallback]
-    not_chunked = ~F.coalesce(F.col("id_producto").isin(chunked_ids), F.lit(False))
-    plain = _replay_partitioned(opening.filter(not_chunked), events.filter(not_chunked), order, n)
-    result = plain if handled is None else plain.unionByName(handled)
-    return result.drop("tramo")
+    keys = ["id_producto", *_order_keys(order)]
+    dealt = events.repartitionByRange(partitions, *keys) if partitions else events.repartitionByRange(*keys)
+    events = stage(dealt.withColumn("tramo", F.spark_partition_id()), "replay-events")
+    # Each border between two chunks parts one product at most, so these are fewer than the chunks.
+    rows = (events.groupBy("id_producto").agg(F.min("tramo").alias("desde"), F.max("tramo").alias("hasta"))
+            .filter("desde < hasta AND id_producto IS NOT NULL").select("id_producto", "hasta").collect())
+    if not rows:
+        return _replay_partitioned(opening, events.drop("tramo"), order, n).drop("tramo")
+    spans = events.sparkSession.createDataFrame(rows, "id_producto bigint, hasta int")
+    starts = _chunk_starts(opening, events, spans, order, n)
+    whole = opening.join(F.broadcast(spans), "id_producto", "left_anti").withColumn("tramo", F.lit(0))
+    chunked = (events.join(F.broadcast(spans), "id_producto", "left")
+               .withColumn("tramo", F.when(F.col("hasta").isNull(), 0).otherwise(F.col("tramo"))).drop("hasta"))
+    folded = _replay_partitioned(whole.unionByName(starts), chunked, order, n)
+    # A product's closing balances are those of its last chunk.
+    return (folded.join(F.broadcast(spans), "id_producto", "left")
+            .filter((F.col("fila") == "R") | F.col("hasta").isNull() | (F.col("tramo") == F.col("hasta")))
+            .select(*[c for c in folded.columns if c != "tramo"]))
 
 
 def replay_movements_detail(inventario: DataFrame, movimientos: DataFrame,
@@ -630,8 +592,6 @@ def stock_valuation_history(detail: DataFrame, inventario: DataFrame,
     the shared folder, so the replay runs once; only the first and last month
     reach the driver.
     """
-    from stockflow.session import stage
-
     moves = detail.filter(F.col("fase") == PHASE_MOVEMENT)
     month = F.trunc(F.col("ts").cast("date"), "month")
     slot = ["id_producto", "id_bodega"]

@@ -123,40 +123,45 @@ def _closing(detail, inv):
 
 
 @pytest.mark.parametrize("order", ["time", "arrival"])
-def test_hot_products_replayed_in_chunks_match_model(spark, order):
+def test_products_in_many_chunks_match_model(spark, order):
     base = data_dir("odd")
     t = Tables(spark, base)
     opening = ledger.opening_events(t.inventario_bodega)
     events = ledger.movement_events(ledger.valid_requests(t.movimientos))
-    # Products with more than 150 requests are cut into chunks of about 60.
-    detail = ledger.replay(opening, events, order, hot_events=150, chunk_events=60).cache()
+    detail = ledger.replay(opening, events, order, partitions=25).cache()
     verdicts, stock, _, _ = model.run(base, order=order)
     assert _verdicts(detail) == verdicts
     assert _closing(detail, t.inventario_bodega) == stock
 
 
-def test_hot_chunks_with_counts_and_cancellations_match_model(spark):
+def test_chunks_with_counts_and_cancellations_match_model(spark):
     base = data_dir("odd")
     t = Tables(spark, base)
     events = (ledger.movement_events(ledger.valid_requests(t.movimientos))
               .unionByName(ledger.cancellation_events(t.anulaciones, t.detalle_ventas))
               .unionByName(ledger.count_events(t.conteos_stock)))
-    detail = ledger.replay(ledger.opening_events(t.inventario_bodega), events,
-                           hot_events=2000, chunk_events=400, max_rounds=3)
+    detail = ledger.replay(ledger.opening_events(t.inventario_bodega), events, partitions=12)
     _, stock, _, _ = model.run(base, with_cancellations=True, with_counts=True)
     assert _closing(detail, t.inventario_bodega) == stock
 
 
-def test_hot_product_fallback_is_exact(spark):
-    base = data_dir("odd")
-    t = Tables(spark, base)
-    opening = ledger.opening_events(t.inventario_bodega)
-    events = ledger.movement_events(ledger.valid_requests(t.movimientos))
-    # No chunk replays allowed: any product with a failing chunk takes the plain fold.
-    detail = ledger.replay(opening, events, hot_events=150, chunk_events=60, max_rounds=0)
-    verdicts, stock, _, _ = model.run(base)
-    assert _verdicts(detail) == verdicts
-    assert _closing(detail, t.inventario_bodega) == stock
+def test_burst_of_requests_at_one_time_is_spread_and_applied_in_order(spark):
+    # Made-up requests: product 1 starts without a slot; every twentieth request buys 50, all others sell 2, all at once.
+    rows = [(i, "COMPRA" if i % 20 == 5 else "VENTA", 1, 7, None, 50 if i % 20 == 5 else 2) for i in range(60)]
+    requests = spark.createDataFrame(rows, "id_movimiento long, tipo string, id_producto long, id_bodega long, "
+                                           "id_bodega_destino long, cantidad long").selectExpr(
+        "*", "TIMESTAMP_NTZ '2024-05-01 10:00:00' AS ts")
+    opening = ledger.opening_events(spark.createDataFrame(
+        [], "id_producto long, id_bodega long, stock_actual long, ultima_actualizacion timestamp_ntz"))
+    detail = ledger.replay(opening, ledger.movement_events(requests), partitions=6).collect()
+    balance, expected = 0, {}
+    for number, kind, _, _, _, units in rows:
+        accepted = kind == "COMPRA" or balance >= units
+        balance += (units if kind == "COMPRA" else -units) if accepted else 0
+        expected[number] = accepted
+    assert {r["id_evento"]: r["aceptado"] for r in detail if r["fila"] == "R"} == expected
+    assert not all(expected.values())
+    assert [r["saldo_despues"] for r in detail if r["fila"] == "C"] == [balance]
 
 
 def test_month_end_valuation_equals_replay_of_each_prefix(spark):
