@@ -284,6 +284,9 @@ def _fold_batches(batches):
         yield flush()
 
 
+#: Events that one task folds without a break; a product with more is spread over several.
+CHUNK_EVENTS = 1_000_000
+
 _SUMMARY_SCHEMA = ("id_producto bigint, tramo int, id_bodega bigint, delta bigint, requiere bigint, "
                    "ultima timestamp_ntz, conteo boolean")
 _SUMMARY_FIELDS = [("id_producto", pa.int64()), ("tramo", pa.int32()), ("id_bodega", pa.int64()),
@@ -463,15 +466,18 @@ def replay(opening: DataFrame, events: DataFrame, order: str = "time",
     Only products with events or opening rows appear.
 
     The events are sorted by product and order and cut into chunks of about
-    equal size (``partitions`` of them, or as Spark sizes its partitions), so a
-    product of any size, and a burst of requests at one time, is spread over
-    as many tasks as it fills.  Every chunk is folded from its exact start
-    balances: see :func:`_chunk_starts`.
+    ``CHUNK_EVENTS`` (or into ``partitions`` chunks), so a product of any size,
+    and a burst of requests at one time, is spread over as many tasks as it
+    fills.  Every chunk is folded from its exact start balances: see
+    :func:`_chunk_starts`.
     """
     n = partitions or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = ["id_producto", *_order_keys(order)]
-    dealt = events.repartitionByRange(partitions, *keys) if partitions else events.repartitionByRange(*keys)
-    events = stage(dealt.withColumn("tramo", F.spark_partition_id()), "replay-events")
+    events = stage(events, "replay-events")
+    chunks = partitions or -(-events.count() // CHUNK_EVENTS)
+    if chunks <= 1:
+        return _replay_partitioned(opening, events, order, n).drop("tramo")
+    events = stage(events.repartitionByRange(chunks, "id_producto", *_order_keys(order))
+                   .withColumn("tramo", F.spark_partition_id()), "replay-chunks")
     # Each border between two chunks parts one product at most, so these are fewer than the chunks.
     rows = (events.groupBy("id_producto").agg(F.min("tramo").alias("desde"), F.max("tramo").alias("hasta"))
             .filter("desde < hasta AND id_producto IS NOT NULL").select("id_producto", "hasta").collect())
