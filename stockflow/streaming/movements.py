@@ -181,6 +181,8 @@ def current_slots(spark: SparkSession, opening: DataFrame, state: str) -> DataFr
 
 def rejected_requests(spark: SparkSession, state: str) -> DataFrame:
     verdicts = read_batches(spark, state, "verdicts", VERDICT_SCHEMA)
+    if verdicts is None:
+        verdicts = spark.createDataFrame([], f"{VERDICT_SCHEMA}, batch bigint")
     return verdicts.filter(~F.col("aceptado")).drop("batch")
 
 

@@ -164,6 +164,10 @@ def test_burst_of_requests_at_one_time_is_spread_and_applied_in_order(spark):
     assert [r["saldo_despues"] for r in detail if r["fila"] == "C"] == [balance]
 
 
+def test_no_rejected_requests_before_the_first_batch(spark, tmp_path):
+    assert rejected_requests(spark, str(tmp_path)).count() == 0
+
+
 def test_month_end_valuation_equals_replay_of_each_prefix(spark):
     base = data_dir("odd")
     t = Tables(spark, base)
