@@ -9,6 +9,7 @@ import sequential_model as model
 from compare import data_dir
 from stockflow.operators import ledger, movements
 from stockflow.sources.tables import SCHEMAS, Tables
+from stockflow.streaming.movements import rejected_requests
 
 DATASETS = ["odd", "sf0.001"]
 
