@@ -50,7 +50,7 @@ PATTERN = re.compile(
     r"|(?P<hash>(?<!\w)(?=[0-9a-fA-F]*\d)(?=\d*[a-fA-F])[0-9a-fA-F]{32,64}(?!\w))"
     rf"|\b(?:(?P<female>{'|'.join(FEMALE)})|(?P<male>{'|'.join(MALE)}))\b\.? (?P<name>{_NAME}(?: {_NAME})?)")
 #: What every match has: without it a text needs no closer look.
-HINT = re.compile(rf"@|\d\.\d|\d{{4}}|\+\d|\(\d|(?i:token|secret|passw|key)|\b(?:{'|'.join(FEMALE + MALE)})\b")
+HINT = re.compile(rf"@|\d\.\d|\d{{4}}|[0-9a-fA-F]{{32}}|\+\d|\(\d|(?i:token|secret|passw|key)|\b(?:{'|'.join(FEMALE + MALE)})\b")
 
 
 def move(text: str, key: bytes, kind: str, alphabets: list[str]) -> str:

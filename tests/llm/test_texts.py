@@ -55,6 +55,12 @@ def test_surrogates_hide_and_keep_the_format(spark):
     assert re.fullmatch("Госпожа [А-Я][а-я]+", new[6])
 
 
+def test_a_hash_is_found_without_four_digits_in_a_row():
+    text = "build a1b2c3d4e5f6a1b2c3d4e5f6a1b2c3d4 passed"  # made up for the test
+    new, count = privacy.replace_entities(text, KEY)
+    assert count == 1 and re.fullmatch("build [0-9a-f]{32} passed", new) and new != text
+
+
 @pytest.mark.parametrize("kind", ["phone", "card", "address", "name", "secret"])
 def test_surrogates_are_one_to_one(kind):
     found = {"phone": [f"+1 555 {i:04}" for i in range(3000)], "card": [f"4000 0000 0000 {i:04}" for i in range(3000)],
