@@ -39,18 +39,27 @@ MALE = ["Mr", "Monsieur", "Herr", "Señor", "Господин", "Κύριος"]
 ENDINGS = {"female": {"latin": "a", "cyrillic": "а", "greek": "α"}, "male": {"latin": "o", "cyrillic": "о", "greek": "ο"}}
 RESERVED_HOSTS = ("example.com", "example.net", "example.org", "example")
 
+#: How phone numbers are written without a country code.  Groups of these sizes are no dates, amounts or ISBNs.
+NATIONAL = [r"(?:1[ .-])?[2-9]\d{2}(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4}", r"0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})",
+            r"0\d{2}[ -]\d{4}[ -]\d{4}", r"0\d{3}[ -]\d{3}[ -]\d{4}", r"0\d{4} \d{3} \d{3}", r"0\d{2,3}[ /]\d{3} \d\d \d\d",
+            r"0\d{2,4}[ /-]\d{6,8}"]
+#: Words after which any seven digits or more are a phone number.
+PHONE_WORDS = "telephone|telefon|tel[eé]fono|tel|phone|mobile|m[oó]vil|cell|celular|fax|whatsapp"
+
 _NAME = r"[^\W\d_a-zà-ÿа-яα-ω][^\W\d_]+"
 PATTERN = re.compile(
     r"(?P<email>(?<![\w.%+-])[\w.%+-]+@(?:[\w-]+\.)+[A-Za-z]{2,}(?![\w-]))"
     r"|(?P<address>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))"
     r"|(?P<card>(?<![\d.+-])(?:\d{4}[ -]?){3}\d{4}(?![\d-])|(?<![\d.+-])3[47]\d{2}[ -]?\d{6}[ -]?\d{5}(?![\d-]))"
     r"|(?P<phone>(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,5}){1,4}(?!\d)"
-    r"|(?<![\w(])\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d))"
+    r"|(?<![\w(])\((?:\d{3}\) ?\d{3}[ .-]\d{4}|\d{2}\) ?\d{4,5}[ .-]\d{4}|0\d{1,4}\) ?\d{2,4}(?:[ .-]?\d{2,4}){1,3})(?!\d)"
+    rf"|(?<![\w.,:/+-])(?<!\d )(?:{'|'.join(NATIONAL)})(?!\w|[.,:/-]\d| \d))"
+    rf"|(?i:\b(?:{PHONE_WORDS})\b(?: ?(?:number|no|nr)\b)?)[.:# ]{{1,3}}(?P<named_phone>(?=(?:[ .-]?\d){{7}})\d{{2,15}}(?:[ .-]\d{{2,5}}){{0,4}}(?!\w))"
     r"|(?i:\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\b[\"']?\s*[=:]\s*[\"']?)(?P<secret>[\w+/-]{12,})"
     r"|(?P<hash>(?<!\w)(?=[0-9a-fA-F]*\d)(?=\d*[a-fA-F])[0-9a-fA-F]{32,64}(?!\w))"
     rf"|\b(?:(?P<female>{'|'.join(FEMALE)})|(?P<male>{'|'.join(MALE)}))\b\.? (?P<name>{_NAME}(?: {_NAME})?)")
 #: What every match has: without it a text needs no closer look.
-HINT = re.compile(rf"@|\d\.\d|\d{{4}}|[0-9a-fA-F]{{32}}|\+\d|\(\d|(?i:token|secret|passw|key)|\b(?:{'|'.join(FEMALE + MALE)})\b")
+HINT = re.compile(rf"@|\d[ ./-]\d|\d{{4}}|[0-9a-fA-F]{{32}}|\+\d|\(\d|(?i:token|secret|passw|key)|\b(?:{'|'.join(FEMALE + MALE)})\b")
 
 
 def move(text: str, key: bytes, kind: str, alphabets: list[str]) -> str:
@@ -109,7 +118,7 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
     """What stands for an entity; ``kind`` is a group of PATTERN, ``female`` or ``male`` for given names."""
     if kind in ("card", "email", "address"):
         return {"card": _card, "email": _email, "address": _address}[kind](text, key)
-    if kind == "phone":
+    if kind in ("phone", "named_phone"):
         country = re.match(r"\+\d+(?=\D)", text)
         at = country.end() if country else 0
         return text[:at] + move(text[at:], key, f"phone {text[:at]}", ALPHABETS)

@@ -61,6 +61,23 @@ def test_a_hash_is_found_without_four_digits_in_a_row():
     assert count == 1 and re.fullmatch("build [0-9a-f]{32} passed", new) and new != text
 
 
+# All numbers are made up for the test.
+@pytest.mark.parametrize("number", [
+    "555-123-4567", "555.123.4567", "555 123 4567", "1-555-123-4567", "020 7946 0958", "01632 960983", "06 12 34 56 78",
+    "06.12.34.56.78", "030/1234567", "0171 123 45 67", "(030) 1234567", "(11) 91234-5678", "tel. 612 345 678", "Phone: 5551234567"])
+def test_national_phone_numbers_are_replaced(number):
+    new, count = privacy.replace_entities(f"Ask {number}, please.", KEY)
+    digits = re.search(r"\d[\d ./()-]*\d", number)[0]
+    assert count == 1 and digits not in new and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"Ask {number}, please.")
+
+
+def test_plain_numbers_are_no_phone_numbers():
+    text = ("On 2024-01-02 10:20:30, 01.02.2024 10:30, 01-02-2024 and 01/02/2024; ISBN 978-3-16-148410-0 and 0-306-40615-2, "
+            "ISSN 0317-8471, 1 234 567 890 people, 612 345 678 euros, 1,555,123.4567, pages 100-200, 3.141.592, order 5551234567, "
+            "rows 100 200 300 4000 5000, scores 01 02 03 04 05 06 07, a cell 12 wide, version 2.10.3")
+    assert privacy.replace_entities(text, KEY) == (text, 0)
+
+
 @pytest.mark.parametrize("kind", ["phone", "card", "address", "name", "secret"])
 def test_surrogates_are_one_to_one(kind):
     found = {"phone": [f"+1 555 {i:04}" for i in range(3000)], "card": [f"4000 0000 0000 {i:04}" for i in range(3000)],
