@@ -102,21 +102,20 @@ def fit_votes(votes: np.ndarray, counts: np.ndarray, steps: int = 100) -> tuple[
     ``votes`` has a row for each pattern, with 0 bad, 1 abstain, 2 good.  Class 0
     is a good text.  A bad text mostly has one kind of fault, which the other
     rules do not see, so every rule has a class of the texts with its fault.  A
-    weak prior ties the classes to their rules; the rates come from the votes.
+    prior worth one text ties the classes to their rules; the rates come from the
+    votes.  An abstention says nothing about a text: its rate is 1 in every class.
     """
     rules = votes.shape[1]
-    prior = np.tile([0.05, 0.15, 0.8], (rules + 1, rules, 1))
-    prior[0] = [0.005, 0.1, 0.895]
-    prior[np.arange(rules) + 1, np.arange(rules)] = [0.9, 0.08, 0.02]
-    share, table = np.array([0.8, *[0.2 / rules] * rules]), prior
-    # That rules seldom fire on good texts is held firmly: votes alone can't tell a fault that one rule sees from noise.
-    weight = (counts.sum() * np.array([1.0, *[0.02] * rules]) + 1)[:, None, None]
-    shown = np.stack([votes == v for v in range(3)], -1).astype(float)
+    prior = np.tile([0.05, 0, 0.95], (rules + 1, rules, 1))
+    prior[0] = [0.005, 0, 0.995]
+    prior[np.arange(rules) + 1, np.arange(rules)] = [0.98, 0, 0.02]
+    share, table = np.array([0.8, *[0.2 / rules] * rules]), prior + [0, 1, 0]
+    shown = np.stack([votes == 0, np.zeros_like(votes), votes == 2], -1).astype(float)
     for _ in range(steps):
         belief = beliefs(votes, share, table).T * counts
         share = (belief.sum(1) + 1) / (counts.sum() + rules + 1)
-        table = np.einsum("cp,prv->crv", belief, shown) + weight * prior
-        table /= table.sum(-1, keepdims=True)
+        table = np.einsum("cp,prv->crv", belief, shown) + prior
+        table = table / table.sum(-1, keepdims=True) + [0, 1, 0]
     return share, table
 
 

@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from odd_texts import frame, rows, words
 
 from stockflow.llm import classifier, ngrams, rules, urls
@@ -65,6 +66,14 @@ def test_url_rules_and_classifier(spark):
     assert len(got) == len(pages) and {r.host for r in got if r.page_id == 10} == {"net", "h"}
 
 
+@pytest.mark.parametrize("texts", [1000, 50_000, 10**8])
+def test_one_clear_fault_is_judged_alike_however_common_it_is(texts):
+    votes = np.array([[2] * 6, [0, 2, 2, 2, 2, 2], [2, 0, 2, 2, 2, 2], [1, 2, 2, 2, 2, 2]])
+    for share in (0.005, 0.01, 0.1):
+        good = rules.beliefs(votes, *rules.fit_votes(votes, texts * np.array([0.95 - share, share, 0.03, 0.02])))[:, 0]
+        assert (good >= 0.5).tolist() == [True, False, False, True]
+
+
 def test_quality_measures_and_verdicts(spark):
     draw = random.Random(3)
     clean = [" ".join(draw.choices([f"word{i}" for i in range(500)], k=80)) for _ in range(80)]
