@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Hash buckets, n-gram length and training steps of the classifier.
-BUCKETS, GRAM, EPOCHS, RATE, SHRINK = 2048, 4, 300, 4.0, 1e-3
+BUCKETS, GRAM, EPOCHS, RATE, SHRINK = 8192, 4, 300, 4.0, 1e-3
 #: Most labelled URLs the one-expression training accepts.
 MOST_LABELLED = 2000
 
@@ -27,23 +27,56 @@ RULES = [
     ("allow", "org", "/fr/"),
 ]
 
-#: Made-up host names for training: what unwanted and ordinary sites are called.
-BLOCKED_NAMES = ["cheap-pills", "casino-win", "spam-farm", "ads-track", "adult-x", "free-casino", "pills-online",
-                 "win-money", "spam-links", "track-ads", "adult-cams", "poker-win", "cheap-meds", "link-farm"]
-ORDINARY_NAMES = ["library", "weather", "city-news", "gardening", "university", "recipes", "history", "science",
-                  "thermal", "theatre", "northern", "notion", "inthere", "anthem", "bright", "mentor", "charity",
-                  "therapist", "another", "stationery"]
+#: Made-up host names for training: what unwanted and ordinary sites are called.  Both kinds come with and without
+#: hyphens; some ordinary names hold parts of unwanted ones.
+BLOCKED_NAMES = """
+    bestcasino royal-casino casinobonus onlinecasino24 vegas-slots megaslots slots-jackpot jackpotcity-play
+    poker-room pokerstars-bonus livepoker roulette-online betting-tips sportsbetting bet-now bets4u luckybets
+    bingo-bonus lotto-winner lottery-prize discount-pharmacy pharmacy-rx rxpills pills-direct buy-viagra viagra-shop
+    cialis-discount generic-meds meds-online dietpills weightloss-miracle steroids-shop no-prescription
+    fatburner-deal porn-tube freeporn sex-cams sexchat-live livecams xxx-videos xxxmovies adult-dating adultvideos
+    hot-singles naked-girls escort-service erotic-chat nude-pics hookup-tonight milf-dating payday-loans fastloans
+    easy-loan-now instant-cash quickcash earn-money-fast make-money-home getrich-quick free-money crypto-doubler
+    bitcoin-giveaway forex-profit binary-profits free-iphone free-gift-cards giftcard-winner claim-prize prizewinner
+    free-ringtones free-download-crack warez-downloads cracked-software keygen-serials serialz torrent-movies
+    free-movies-hd watch-free-streams replica-watches fake-handbags cheap-replicas cheap-followers buy-likes
+    buy-backlinks seo-backlinks link-exchange linkbuilder spam-mailer bulk-email-spam mailspam clickbait-ads
+    adserver ads-network popup-ads adclicks banner-ads click-tracker tracking-pixel track-clicks malware-host
+    virus-alert-fix phishing-login secure-login-verify account-verify-now fake-passport essay-writers-cheap""".split()
+ORDINARY_NAMES = """
+    library city-library weather weather-report daily-news city-news gardening garden-club university
+    state-university recipes family-recipes history local-history science science-museum thermal theatre northern
+    notion anthem bright mentor charity therapist another stationery bookshop old-books cycling-club bike-repair
+    football-results sports-centre swimming tennis-school chess-club railway bus-timetable airport harbour-tours
+    travel-guide mountain-huts hiking-trails camping hotel-garden bakery coffee-house restaurant wine-region
+    cheese-makers farm-shop organic-farm farmers-market butcher fishing-port veterinary animal-shelter dog-training
+    bird-watching botany forestry geology astronomy physics-lab chemistry mathematics statistics-office linguistics
+    dictionary encyclopedia philosophy law-journal court-records parliament ministry town-hall city-council
+    fire-brigade police-station hospital dentist family-doctor health-service pharmacology nursing-school
+    kindergarten primary-school high-school evening-classes language-course translation music-school concert-hall
+    orchestra jazz-festival film-archive cinema photo-gallery art-museum painting pottery woodwork knitting
+    sewing-patterns furniture kitchen-design architecture building-supplies hardware-store plumbing electrician
+    solar-energy wind-power water-supply recycling car-repair motorcycle engineering robotics open-source
+    software-docs python-tutorial code-review web-design data-center forum-support photography job-board insurance
+    savings-bank accounting tax-advice notary real-estate moving-company post-office newspaper magazine
+    radio-station podcast blog-notes my-diary free-time freedom-house free-university addresses adventure-trips
+    advisor trackside race-track linked-data winter-sports window-cleaning better-living alphabet essex-county
+    middlesex adult-education spamalot-musical cheapside-market betty-bakes moneyhistory-museum""".split()
+#: Addresses that a site of either kind may have.
+FORMS = ["https://%s.com/", "https://www.%s.org/about.html", "http://%s.net/index.php?id=3", "https://blog.%s.de/2021/05/post",
+         "http://www.%s.co.uk/news/17", "https://shop.%s.fr/item/204", "https://%s.example.com/en/12", "http://m.%s.info/a/b/c",
+         "https://en.%s.es/page/9.html"]
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """``(url, blocked)``: every name above under common prefixes, endings and paths."""
-    names = [F.struct(F.lit(name).alias("name"), F.lit(label).alias("blocked"))
-             for label, group in ((1, BLOCKED_NAMES), (0, ORDINARY_NAMES)) for name in group]
-    forms = ["https://%s.example.com/en/12", "https://www.%s.example.org/es/7.html",
-             "http://blog.%s.example.com/fr/301/", "https://m.%s.example.org/de/44"]
-    return (spark.range(1).select(F.inline(F.array(*names)))
-            .select(F.explode(F.array(*map(F.lit, forms))).alias("form"), "name", "blocked")
-            .select(F.replace("form", F.lit("%s"), F.col("name")).alias("url"), "blocked"))
+    """``(url, blocked, name)``: the names above in forms that go round them, three for an unwanted and two for an ordinary name.
+
+    So both kinds have about as many addresses, and neither is the verdict on what is unknown.
+    """
+    names = [(name, label, i) for label, group in ((1, BLOCKED_NAMES), (0, ORDINARY_NAMES)) for i, name in enumerate(group)]
+    rows = [F.struct(F.lit(FORMS[(i + 3 * k) % len(FORMS)] % name).alias("url"), F.lit(label).alias("blocked"), F.lit(name).alias("name"))
+            for name, label, i in names for k in range(2 + label)]
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:

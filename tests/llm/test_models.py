@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from odd_texts import frame, rows, words
+from pyspark.sql import functions as F
 
 from stockflow.llm import classifier, ngrams, rules, urls
 
@@ -66,6 +67,15 @@ def test_url_rules_and_classifier(spark):
     assert len(got) == len(pages) and {r.host for r in got if r.page_id == 10} == {"net", "h"}
 
 
+def test_url_classifier_on_names_it_was_not_trained_on(spark):
+    table = urls.labelled_urls(spark).withColumn("page_id", F.monotonically_increasing_id()).cache()
+    held_out = F.pmod(F.crc32(F.col("name").cast("binary")), F.lit(5)) == 0
+    got = urls.judge_urls(table.where(held_out), table.where(~held_out), rules=[("allow", "no.such.host", "/")]).join(table, "page_id")
+    right = {r.blocked: r.right for r in got.groupBy("blocked").agg(
+        F.avg((F.col("verdict") == F.when(F.col("blocked") == 1, "block").otherwise("allow")).cast("int")).alias("right")).collect()}
+    assert right[0] > 0.75 and right[0] + right[1] > 1.25
+
+
 @pytest.mark.parametrize("texts", [1000, 50_000, 10**8])
 def test_one_clear_fault_is_judged_alike_however_common_it_is(texts):
     votes = np.array([[2] * 6, [0, 2, 2, 2, 2, 2], [2, 0, 2, 2, 2, 2], [1, 2, 2, 2, 2, 2]])
