@@ -3,6 +3,9 @@
 ``run`` applies the stages to the table ``documents`` of a folder.  Each stage
 is written once to the shared folder and read again by the next, so a stage that
 fails or loses executors never repeats the stages before it.
+
+Ids of documents may be missing or repeated: rows are told apart by a key of
+their own.
 """
 
 from __future__ import annotations
@@ -25,6 +28,11 @@ def _prepare(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """The documents with a key for each row in ``_row``, written once so that the keys stay."""
+    return stage(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-corpus")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     _prepare(spark)
@@ -33,10 +41,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
+    """One row of every group of near duplicates: that with the smallest id; rows without an id come last."""
     _prepare(spark)
-    others = simhash.near_duplicates(docs, shingle=3, most=2).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    rows = _with_row_keys(docs)
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    groups = simhash.near_duplicates(rows.select(place.alias("place"), "text"), shingle=3, most=2, id_col="place")
+    others = groups.where("place._row <> component_id._row").select("place._row")
+    return rows.join(others, "_row", "left_anti").select(docs.columns)
 
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +62,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Only the first and the last document of a shard's run are taken in part; they
     are rounded to whole documents.
     """
-    taken = mixing.mix_sources(docs, [3, 1, 2], share=1.5, most=2.0).where("taken > 0").select(
-        "doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("times")).where("times > 0")
-    return docs.join(taken, "doc_id").withColumn("times", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
+    rows = _with_row_keys(docs)
+    # Documents without an id are spread by their text; one common place would put them all into one shard.
+    place = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    taken = mixing.mix_sources(rows.withColumn("_place", place), [3, 1, 2], share=1.5, most=2.0, id_col="_place", keep=("_row",))
+    taken = taken.where("taken > 0").select(
+        "_row", F.round(F.col("taken") / F.col("size")).cast("int").alias("times")).where("times > 0")
+    return rows.join(taken, "_row").withColumn("times", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

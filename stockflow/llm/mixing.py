@@ -80,21 +80,24 @@ def apportion(units: DataFrame, within: list[str], unit: list[str], value: str,
 
 
 def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0, seed: int = 7,
-                id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """``(id, source, size, source_size, target, taken)`` for every row of ``docs``.
+                id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(id, source, size, source_size, target, taken, *keep)`` for every row of ``docs``.
+
+    ``keep`` names further columns of ``docs``, such as a key of the row where ids repeat.
 
     ``taken`` is how many words of the document the mix takes, repeats counted:
     at most ``most`` times its size.  The same rows and seed give the same mix.
     """
     sizes = stage(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                              word_count(F.col(text_col)).alias("size")), "mix-sizes")
+                              word_count(F.col(text_col)).alias("size"), *keep), "mix-sizes")
     sources = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     sources = sources.withColumns({
         "shards": F.ceil(F.greatest(F.col("source_size") / SHARD_WORDS, F.lit(1.0))),
         "blocks": F.round(F.sum("target").over(Window.partitionBy()) / BLOCK_WORDS)})
     sources = stage(apportion(sources, [], ["source"], "target", "blocks", "source_blocks"), "mix-sources")
     placed = (sizes.join(sources, sizes["source"].eqNullSafe(sources["source"]))
-              .select("id", sizes["source"], "size", "source_size", "target", "source_blocks",
+              .select("id", sizes["source"], "size", *keep, "source_size", "target", "source_blocks",
                       F.pmod(F.xxhash64("id", F.lit(seed)), "shards").alias("shard")))
     shards = placed.groupBy("source", "shard").agg(F.sum("size").alias("shard_size"),
                                                    F.first("source_blocks").alias("source_blocks"))
@@ -102,7 +105,7 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
     shards = shards.select(F.col("source").alias("of"), F.col("shard").alias("part"), "shard_size",
                            F.least(F.col("quota") * BLOCK_WORDS, F.floor(F.col("shard_size") * most)).alias("words"))
     rows = placed.join(shards, F.col("source").eqNullSafe(F.col("of")) & (F.col("shard") == F.col("part")))
-    order = Window.partitionBy("source", "shard").orderBy(F.xxhash64("id", F.lit(seed + 1)), "id", "size")
+    order = Window.partitionBy("source", "shard").orderBy(F.xxhash64("id", F.lit(seed + 1)), "id", "size", *keep)
     end = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0))
     size, of_shard = F.col("size"), F.col("shard_size")
     # The run of blocks after the whole passes starts at a seeded block and goes round the end of the shard.
@@ -116,4 +119,4 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
     taken = (size * F.floor(F.col("words") / F.greatest(of_shard, F.lit(1)))
              + overlap(F.col("start"), F.least(stop, of_shard)) + overlap(F.lit(0), stop - of_shard))
     return rows.select(F.col("id").alias(id_col), F.col("source").alias(source_col), "size", "source_size", "target",
-                       taken.cast("long").alias("taken"))
+                       taken.cast("long").alias("taken"), *keep)

@@ -159,3 +159,23 @@ def test_pipeline_keeps_columns_and_removes_what_it_should(spark, tmp_path):
         docs, ids = after, {r.doc_id for r in after.collect()}
     assert ids == {i for i, _, _ in clean}
     assert corpus_pipeline.run(spark, str(tmp_path)).count() > 60
+
+
+def test_pipeline_handles_missing_and_repeated_ids(spark, tmp_path):
+    texts = [" ".join(f"word{(i * 37 + j * j) % 997}" for j in range(60)) for i in range(60)]
+    ids = [None if i < 20 else 7 if i < 40 else i for i in range(60)]
+    found = [(i, t, "en", "a", len(t)) for i, t in zip(ids, texts)]
+    # Ten texts are delivered three times under one id or none.
+    docs = spark.createDataFrame(found + 2 * found[15:25], "doc_id long, text string, lang string, source string, n_chars long")
+    junk = spark.createDataFrame([(900 + i, t.replace(" ", "$$ "), "en", "a", 1) for i, t in enumerate(texts[:20])], docs.schema)
+    docs.union(junk).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, int(i < 900)) for i in [*range(40, 60), *range(900, 920)]], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    after = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for name, function in corpus_pipeline.STAGES[:3]:
+        after = spark.createDataFrame(function(spark, after, str(tmp_path)).collect(), docs.schema)
+        assert {(r.doc_id, r.text) for r in after.collect()} == set(zip(ids, texts)), name
+    assert after.count() == 60
+    mixed = corpus_pipeline.mix(spark, after, str(tmp_path))
+    times = Counter((r.doc_id, r.text) for r in mixed.collect())
+    assert set(times) <= set(zip(ids, texts)) and max(times.values()) <= 2 and abs(times.total() - 90) <= 2
+    assert Counter((r.doc_id, r.text) for r in corpus_pipeline.run(spark, str(tmp_path)).collect()).total() == times.total()
