@@ -7,8 +7,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm import bpe, classifier, mixing, ngrams, passages, privacy, rules, search, simhash, urls
+from stockflow.llm import (
+    bpe,
+    classifier,
+    conversations,
+    mixing,
+    ngrams,
+    passages,
+    pieces,
+    privacy,
+    rules,
+    search,
+    simhash,
+    urls,
+)
 from stockflow.llm.shipping import ship_package
+from stockflow.session import stage
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -96,3 +110,26 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents nearest in words to every twentieth document, itself included."""
     docs = _table(spark, folder, "documents")
     return search.top_documents(docs.where("doc_id % 20 = 0"), docs, k=10)
+
+
+def piece_file() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of each document's SentencePiece ids, end id included, and the digest of what they decode to."""
+    tokens = pieces.round_trip(_table(spark, folder, "documents"), piece_file(), end=True)
+    ids = F.replace(F.btrim(F.col("ids").cast("string"), F.lit("[]")), F.lit(", "), F.lit(" "))
+    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def conversation_repairs(turns: DataFrame) -> DataFrame:
+    """Faults of each conversation, the cheapest edits that mend its structure and the digest of the result."""
+    ship_package(turns.sparkSession)
+    audits = stage(conversations.audit_conversations(turns), "conversation-audits")
+    digests = conversations.digest_conversations(conversations.repair_conversations(turns, audits))
+    empty = F.sha2(F.lit("").cast("binary"), 256)
+    return (audits.join(digests.withColumnRenamed("conv_id", "digest_of"), F.col("conv_id").eqNullSafe(F.col("digest_of")), "left")
+            .select(*audits.columns, F.coalesce("repaired_sha256", empty).alias("repaired_sha256")))
