@@ -45,8 +45,8 @@ class Vocabulary:
     ``keys`` are the sorted pairs of symbols (left times ``size`` plus right)
     that merge, ``merged`` the symbols they become.  ``rank`` orders merges, best
     first.  ``eager`` marks symbols that can merge further at a rank as good as
-    their own: only one such merge is safe before the next round.  ``joined`` has the
-    pairs of characters that stand side by side in some piece.  ``longest_blank``
+    their own: only one such merge is safe before the next round.  ``char_of`` numbers
+    the characters that occur in pieces (0 for any other), and ``joined`` tells which stand side by side in some piece.  ``longest_blank``
     is the length of the pieces that a long run of blanks turns into, 0 if it does not.
     """
 
@@ -57,6 +57,7 @@ class Vocabulary:
     merged: np.ndarray
     eager: np.ndarray
     symbol_of: np.ndarray
+    char_of: np.ndarray
     joined: np.ndarray
     bytes_from: int
     longest_blank: int
@@ -84,89 +85,105 @@ def load_vocabulary(model: bytes) -> Vocabulary:
     for piece, number in ids.items():
         if len(piece) == 1:
             symbol_of[ord(piece)] = number
-    joined = np.unique([ord(a) << 21 | ord(b) for piece in ids for a, b in zip(piece, piece[1:])]).astype(np.int64)
+    char_of = np.zeros(0x110000, np.int32)
+    chars = sorted({char for piece in ids for char in piece})
+    char_of[list(map(ord, chars))] = np.arange(1, len(chars) + 1)
+    joined = np.zeros((len(chars) + 1, len(chars) + 1), bool)
+    for piece in ids:
+        places = char_of[list(map(ord, piece))]
+        joined[places[:-1], places[1:]] = True
 
     longest = max((len(piece) for piece in ids if piece == BLANK * len(piece)), default=1)
     run = library.normalize(" " * (3 * longest))
     if (library.encode(" " * (3 * longest), out_type=str)[:3] != [BLANK * longest] * 3 or run.strip(BLANK)
             or any(piece.startswith(BLANK * 2) and piece.strip(BLANK) for piece in ids)):
         longest = 0
-    return Vocabulary(library, size, rank, keys, merged, eager, symbol_of, joined, library.piece_to_id("<0x00>"), longest)
+    return Vocabulary(library, size, rank, keys, merged, eager, symbol_of, char_of, joined, library.piece_to_id("<0x00>"), longest)
 
 
 def _codes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """All characters of the words as numbers, and the word of each."""
-    chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
-    return chars, np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
+    chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.int32)
+    return chars, np.repeat(np.arange(len(words), dtype=np.int32), np.fromiter(map(len, words), np.int64, len(words)))
 
 
-def _best_pairs(vocabulary: Vocabulary, symbols: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """What each symbol and its right neighbour in the same word merge to, -1 where they do not."""
-    found = np.full(len(symbols), -1, np.int32)
-    if len(symbols) > 1 and len(vocabulary.keys):
-        key = symbols[:-1] * vocabulary.size + symbols[1:]
-        place = np.minimum(np.searchsorted(vocabulary.keys, key), len(vocabulary.keys) - 1)
-        fits = (vocabulary.keys[place] == key) & (word[:-1] == word[1:]) & (symbols[:-1] >= 0) & (symbols[1:] >= 0)
-        found[:-1][fits] = vocabulary.merged[place[fits]]
-    return found
+def _merged(vocabulary: Vocabulary, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """What pairs of symbols merge to, -1 where they do not."""
+    if not len(vocabulary.keys):
+        return np.full(len(left), -1, np.int32)
+    key = left.astype(np.int64) * vocabulary.size + right
+    place = np.minimum(np.searchsorted(vocabulary.keys, key), len(vocabulary.keys) - 1)
+    return np.where((vocabulary.keys[place] == key) & (left >= 0) & (right >= 0), vocabulary.merged[place], -1)
 
 
-def _leftmost(chosen: np.ndarray) -> np.ndarray:
+def _leftmost(places: np.ndarray) -> np.ndarray:
     """Every other one of each run of consecutive places, beginning with the first."""
-    place = np.arange(len(chosen))
-    start = chosen & ~np.concatenate([[False], chosen[:-1]])
-    return chosen & ((place - np.maximum.accumulate(np.where(start, place, 0))) % 2 == 0)
+    number = np.arange(len(places))
+    start = np.diff(places, prepend=-2) != 1
+    if start.all():
+        return places
+    return places[(number - np.maximum.accumulate(np.where(start, number, 0))) % 2 == 0]
 
 
 def merge_words(vocabulary: Vocabulary, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all words one after the other, and where each word's ids start (one entry more)."""
     chars, owner = _codes(words)
-    symbols = vocabulary.symbol_of[chars].astype(np.int64)
+    symbols = vocabulary.symbol_of[chars]
     unknown = symbols < 0
     symbols[unknown] = -1 - chars[unknown]
     # A cut is safe wherever no piece has the two characters side by side.
-    pair = chars[:-1] << 21 | chars[1:]
-    near = np.minimum(np.searchsorted(vocabulary.joined, pair), len(vocabulary.joined) - 1)
+    known = vocabulary.char_of[chars]
     cut = np.ones(len(chars), bool)
-    cut[1:] = (vocabulary.joined[near] != pair) | (owner[1:] != owner[:-1])
+    cut[1:] = ~vocabulary.joined[known[:-1], known[1:]] | (owner[1:] != owner[:-1])
     if vocabulary.longest_blank:  # Blanks merge from the left, and only the last one with what follows.
         fresh = (chars != ord(BLANK)) | cut
         place = np.arange(len(chars))
         cut |= (place > (start := np.maximum.accumulate(np.where(fresh, place, 0)))) & (
             (place - start) % vocabulary.longest_blank == 0)
-    segment = np.cumsum(cut)
-    order = np.arange(len(chars))
-
+    segment = np.cumsum(cut, dtype=np.int32)
+    order = np.arange(len(chars), dtype=np.int32)
+
+    # ``pieces`` is what a symbol and the next one merge to; only merges change it.
+    pieces = np.full(len(symbols), -1, np.int32)
+    inside = np.flatnonzero(~cut[1:])
+    pieces[inside] = _merged(vocabulary, symbols[inside], symbols[inside + 1])
+    rank = np.where(pieces >= 0, vocabulary.rank[pieces], _NONE)
     done = []
-    pieces = _best_pairs(vocabulary, symbols, segment)
     while len(symbols):
-        rank = np.where(pieces >= 0, vocabulary.rank[pieces], _NONE)
         first = np.flatnonzero(np.diff(segment, prepend=-1))
-        length = np.diff(np.append(first, len(symbols)))
-        least = np.repeat(np.minimum.reduceat(rank, first), length)
-        open_ = least < _NONE
-        if not open_.all():
+        least = np.minimum.reduceat(rank, first)
+        length = np.diff(first, append=len(symbols))
+        if (least == _NONE).any():
+            open_ = np.repeat(least < _NONE, length)
             done.append((order[~open_], symbols[~open_]))
-            symbols, segment, order, pieces, rank, least = (
-                x[open_] for x in (symbols, segment, order, pieces, rank, least))
+            symbols, segment, order, pieces, rank = (x[open_] for x in (symbols, segment, order, pieces, rank))
+            length, least = length[least < _NONE], least[least < _NONE]
             if not len(symbols):
                 break
-        chosen = _leftmost(rank == least)
-        eager = chosen & vocabulary.eager[pieces]
+        place = _leftmost(np.flatnonzero(rank == np.repeat(least, length)))
+        eager = vocabulary.eager[pieces[place]]
         if eager.any():
-            place = np.flatnonzero(eager)
-            again = place[1:][segment[place[1:]] == segment[place[:-1]]]
-            chosen[again] = False
-        place = np.flatnonzero(chosen)
+            risky = place[eager]
+            again = risky[1:][segment[risky[1:]] == segment[risky[:-1]]]
+            place = place[~np.isin(place, again)]
         symbols[place] = pieces[place]
         kept = np.ones(len(symbols), bool)
         kept[place + 1] = False
-        symbols, segment, order = symbols[kept], segment[kept], order[kept]
-        pieces = _best_pairs(vocabulary, symbols, segment)
-    order = np.concatenate([np.zeros(0, np.int64), *(x[0] for x in done)])
-    symbols = np.concatenate([np.zeros(0, np.int64), *(x[1] for x in done)])
-    sort = np.argsort(order, kind="stable")
-    return _with_bytes(vocabulary, symbols[sort], owner[order[sort]], len(words))
+        place -= np.arange(len(place))  # Where the merged symbols are once their right halves are gone.
+        symbols, segment, order, pieces, rank = (x[kept] for x in (symbols, segment, order, pieces, rank))
+        changed = np.concatenate([place, place[place > 0] - 1])
+        changed = changed[changed < len(symbols) - 1]
+        found = _merged(vocabulary, symbols[changed], symbols[changed + 1])
+        found[segment[changed] != segment[changed + 1]] = -1
+        last = place[place == len(symbols) - 1]
+        pieces[last], rank[last] = -1, _NONE
+        pieces[changed], rank[changed] = found, np.where(found >= 0, vocabulary.rank[found], _NONE)
+    order = np.concatenate([np.zeros(0, np.int32), *(x[0] for x in done)])
+    symbols = np.concatenate([np.zeros(0, np.int32), *(x[1] for x in done)])
+    final = np.full(len(chars), _NONE, np.int32)
+    final[order] = symbols
+    kept = np.flatnonzero(final != _NONE)
+    return _with_bytes(vocabulary, final[kept], owner[kept], len(words))
 
 
 def _with_bytes(vocabulary: Vocabulary, symbols: np.ndarray, owner: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -177,7 +194,7 @@ def _with_bytes(vocabulary: Vocabulary, symbols: np.ndarray, owner: np.ndarray,
     ids, owners = np.repeat(symbols, size), np.repeat(owner, size)
     if unknown.any():
         text = "".join(map(chr, char[unknown].tolist())).encode("utf-8", "surrogatepass")
-        ids[np.repeat(unknown, size)] = np.frombuffer(text, np.uint8).astype(np.int64) + vocabulary.bytes_from
+        ids[np.repeat(unknown, size)] = np.frombuffer(text, np.uint8).astype(np.int32) + vocabulary.bytes_from
     return ids, np.searchsorted(owners, np.arange(count + 1))
 
 
