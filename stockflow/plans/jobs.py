@@ -10,8 +10,23 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-
-from stockflow.operators import analytics, approx, events, ledger, movements, pricing, quality, sales, stock
+from pyspark.sql import functions as F
+
+from stockflow.operators import (
+    analytics,
+    approx,
+    assortment,
+    customers,
+    events,
+    ledger,
+    margins,
+    movements,
+    pricing,
+    quality,
+    sales,
+    stock,
+    supply,
+)
 from stockflow.operators import warehouse as wh
 from stockflow.plans import stock_posting, warehouse_load
 from stockflow.plans.warehouse_load import Warehouse
@@ -380,3 +395,55 @@ def stockout_risk_scores(spark: SparkSession, base: str, as_of=analytics.DEFAULT
 def anomalous_stock_changes(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return analytics.anomalous_stock_changes(events.distinct_events(t.logs_eventos), t.movimientos)
+
+
+def fifo_sales_margin(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return margins.fifo_sales_margin(t.inventario_bodega, t.movimientos, t.productos)
+
+
+def products_bought_together(spark: SparkSession, base: str, min_ventas: int = 2) -> DataFrame:
+    t = Tables(spark, base)
+    return assortment.products_bought_together(t.ventas, t.detalle_ventas, min_ventas)
+
+
+def abc_classification(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return assortment.abc_classification(t.productos, t.ventas, t.detalle_ventas)
+
+
+def customer_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return customers.customer_cohorts(t.ventas, t.detalle_ventas)
+
+
+def supplier_lead_times(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return supply.supplier_lead_times(t.movimientos, t.recepciones)
+
+
+def plan_stock_transfers(spark: SparkSession, base: str, as_of=sales.DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, base)
+    return supply.plan_stock_transfers(t.productos, t.inventario_bodega, t.ventas, t.detalle_ventas, as_of)
+
+
+def plan_purchase_orders(spark: SparkSession, base: str, as_of=sales.DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, base)
+    return supply.plan_purchase_orders(t.productos, t.inventario_bodega, t.movimientos, t.recepciones, t.ventas,
+                                       t.detalle_ventas, as_of)
+
+
+def merge_duplicate_customers(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Publish ``clientes`` and ``ventas`` with merged customers under ``output`` (default: a new work folder).
+
+    Readers of the :class:`~stockflow.plans.stock_posting.PostingBook` there see both tables changed, or
+    neither.  Returns each customer's principal record and how many sales named the customer.
+    """
+    t = Tables(spark, base)
+    principals = stage(customers.principal_customers(t.clientes), "principal-customers")
+    merged, sold = customers.merge_customers(t.clientes, t.ventas, principals)
+    stock_posting.publish_tables(stock_posting.PostingBook(spark, output or scratch_dir(spark, "merged-customers")),
+                                 {"clientes": merged, "ventas": sold})
+    counts = t.ventas.groupBy("id_cliente").agg(F.count("*").alias("ventas"))
+    return principals.join(counts, "id_cliente", "left").select(
+        "id_cliente", "id_principal", F.coalesce("ventas", F.lit(0)).alias("ventas"))

@@ -96,6 +96,15 @@ class PostingBook:
         return json.loads(storage.read_text(self.spark, f"{self.path}/_published/run={run}.json"))
 
 
+def publish_tables(book: PostingBook, tables: dict[str, DataFrame]) -> int:
+    """Write some tables as one new run; readers see all of them or, if the job stops, none."""
+    run = book.next_run()
+    for name, df in tables.items():
+        df.write.parquet(f"{book.path}/runs/run={run}/{name}")
+    storage.write_text(book.spark, f"{book.path}/_published/run={run}.json", json.dumps({"run": run, "tables": list(tables)}))
+    return run
+
+
 def _unprocessed(df: DataFrame, id_col: str, kind: str, applied: DataFrame | None) -> DataFrame:
     if applied is None:
         return df

@@ -49,6 +49,7 @@ SCHEMAS: dict[str, str] = {
         "ts timestamp_ntz"
     ),
     "logs_eventos": "id_log bigint, documento string",
+    "recepciones": "id_recepcion bigint, id_movimiento bigint, cantidad_recibida bigint, ts timestamp_ntz",
 }
 
 

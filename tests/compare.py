@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = [
     "categorias", "productos", "clientes", "inventario_bodega", "compras", "detalle_compras",
-    "ventas", "detalle_ventas", "movimientos", "anulaciones", "conteos_stock", "logs_eventos",
+    "ventas", "detalle_ventas", "movimientos", "anulaciones", "conteos_stock", "logs_eventos", "recepciones",
 ]
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import data_dir, diff, duck_connection
-from stockflow.operators import approx, ledger, movements, pricing, quality, sales, stock
+from stockflow.operators import approx, assortment, customers, ledger, movements, pricing, quality, sales, stock, supply
 from stockflow.operators import warehouse
 from stockflow.plans import jobs
 
@@ -48,6 +48,11 @@ CASES = {
     "cancel_sales": (jobs.cancel_sales, movements.CANCEL_SALES_SQL),
     "adjust_stock": (jobs.adjust_stock, movements.ADJUST_STOCK_SQL),
     "check_source_quality": (jobs.check_source_quality, quality.CHECK_SOURCE_QUALITY_SQL),
+    "products_bought_together": (jobs.products_bought_together, assortment.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "abc_classification": (jobs.abc_classification, assortment.ABC_CLASSIFICATION_SQL),
+    "customer_cohorts": (jobs.customer_cohorts, customers.CUSTOMER_COHORTS_SQL),
+    "merge_duplicate_customers": (jobs.merge_duplicate_customers, customers.MERGE_DUPLICATE_CUSTOMERS_SQL),
+    "supplier_lead_times": (jobs.supplier_lead_times, supply.SUPPLIER_LEAD_TIMES_SQL),
     "approx_hot_products": (jobs.approx_hot_products, approx.APPROX_HOT_PRODUCTS_SQL),
 }
 ORDERED = {"stock_status", "price_list", "stock_by_warehouse", "warehouse_stock_summary"}
