@@ -74,11 +74,12 @@ def _micros(values) -> list:
     return [None if pd.isna(v) else int(pd.Timestamp(v).value // 1000) for v in values]
 
 
-def _post_product(key, frames, state):
+def fold_new_requests(key, frames, state) -> tuple[list[dict], list[dict]]:
     """Fold one product's new requests of this micro-batch onto its stored balances.
 
-    Yields "R" rows (one verdict per request) and "C" rows (every slot of the
-    product afterwards), and stores the slots and the last applied id.
+    Returns its slots before (as :func:`opening_by_product` has them) and the fold's
+    rows: "R" for each new request, "C" for every slot afterwards.  Stores the slots
+    and the last applied id; without new requests there are no rows.
     """
     import pandas as pd
 
@@ -89,12 +90,12 @@ def _post_product(key, frames, state):
     else:
         opening = pdf["apertura"].dropna()
         slots_text, applied = (opening.iloc[0] if len(opening) else "[]"), None
+    slots = json.loads(slots_text)
     if applied is not None:
         pdf = pdf[pdf["id_evento"] > applied]
     pdf = pdf.drop_duplicates("id_evento").sort_values("id_evento")
     if pdf.empty:
-        return
-    slots = json.loads(slots_text)
+        return slots, []
     n, m = len(slots), len(pdf)
     events = pa.RecordBatch.from_pydict({
         "id_producto": pa.array([product] * (n + m), pa.int64()),
@@ -110,25 +111,26 @@ def _post_product(key, frames, state):
         "ts": pa.array([None] * n + _micros(pdf["ts"]), pa.timestamp("us")),
         "ultima": pa.array([s.get("t") for s in slots] + [None] * m, pa.timestamp("us")),
     })
-    rows = {name: [] for name in _POSTED_COLUMNS}
-    closing = []
+    rows = []
     for out in _fold_batches([events]):
-        cols = {name: out.column(name).to_pylist() for name in
-                ("fila", "id_evento", "tipo", "id_bodega", "aceptado", "codigo_error",
-                 "saldo_antes", "saldo_despues")}
-        last = out.column("ultima_actualizacion").cast(pa.int64()).to_pylist()
-        for i in range(out.num_rows):
-            row = dict(fila=cols["fila"][i], id_movimiento=cols["id_evento"][i], tipo=cols["tipo"][i],
-                       id_producto=product, id_bodega=cols["id_bodega"][i],
-                       aceptado=cols["aceptado"][i], codigo_error=cols["codigo_error"][i],
-                       saldo_antes=cols["saldo_antes"][i], saldo_despues=cols["saldo_despues"][i],
-                       ultima_us=last[i])
-            if row["fila"] == "C":
-                closing.append({"b": row["id_bodega"], "s": row["saldo_despues"], "t": last[i]})
-            for name in _POSTED_COLUMNS:
-                rows[name].append(row[name])
+        # Times travel as microseconds, which pandas and JSON keep exactly.
+        for name in ("ts", "ultima_actualizacion"):
+            place = out.schema.get_field_index(name)
+            out = out.set_column(place, name, out.column(name).cast(pa.int64()))
+        rows += out.to_pylist()
+    closing = [{"b": r["id_bodega"], "s": r["saldo_despues"], "t": r["ultima_actualizacion"]} for r in rows if r["fila"] == "C"]
     state.update((json.dumps(closing), int(pdf["id_evento"].max())))
-    yield pd.DataFrame({name: pd.Series(values, dtype="object") for name, values in rows.items()})
+    return slots, rows
+
+
+def _post_product(key, frames, state):
+    """One verdict per new request of a product and every slot of it afterwards."""
+    import pandas as pd
+
+    _, rows = fold_new_requests(key, frames, state)
+    if rows:
+        named = [r | {"id_movimiento": r["id_evento"], "ultima_us": r["ultima_actualizacion"]} for r in rows]
+        yield pd.DataFrame({name: pd.Series([r[name] for r in named], dtype="object") for name in _POSTED_COLUMNS})
 
 
 def posted_stream(requests: DataFrame, opening: DataFrame) -> DataFrame:
