@@ -34,6 +34,19 @@ from stockflow.session import scratch_dir, stage
 from stockflow.sources.tables import Tables
 
 
+def _publish(spark: SparkSession, output: str | None, result: str | None, **tables: DataFrame) -> DataFrame | None:
+    """Publish tables together under ``output`` (default: a new work folder, named in the log); the ``result`` among them."""
+    book = stock_posting.PostingBook(spark, output or scratch_dir(spark, "published"))
+    run = stock_posting.publish_tables(book, tables)
+    logging.getLogger(__name__).info("published %s under %s", book.report(run), book.path)
+    return book.output(result, run) if result else None
+
+
+def _stock_outputs(detail: DataFrame, inventario: DataFrame) -> dict[str, DataFrame]:
+    """The closing stock and the audit trail of a replay."""
+    return {"inventario": ledger.closing_stock(detail, inventario), "auditoria": stock_posting.audit_trail(detail)}
+
+
 def stock_total(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return stock.stock_total(t.productos, t.inventario_bodega)
@@ -197,23 +210,23 @@ def run_etl(spark: SparkSession, base: str) -> DataFrame:
     return warehouse_load.counts_frame(spark, counts)
 
 
-def load_dim_date(spark: SparkSession, base: str) -> DataFrame:
-    """Write the date dimension alone, from empty."""
-    return stage(wh.load_dim_date(Tables(spark, base).ventas)[0], "dim_tiempo")
+def load_dim_date(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Publish the date dimension alone, from empty; the report has the number of new days."""
+    return _publish(spark, output, "dim_tiempo", dim_tiempo=wh.load_dim_date(Tables(spark, base).ventas)[0])
 
 
-def load_dim_product(spark: SparkSession, base: str) -> DataFrame:
-    """Write the product dimension alone, from empty."""
+def load_dim_product(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Publish the product dimension alone, from empty; the report has the number of products processed."""
     t = Tables(spark, base)
     wh.require_unique(wh.product_source(t.productos, t.categorias), "id_producto_oltp", "productos")
-    return stage(wh.load_dim_product(t.productos, t.categorias)[0], "dim_producto")
+    return _publish(spark, output, "dim_producto", dim_producto=wh.load_dim_product(t.productos, t.categorias)[0])
 
 
-def load_dim_customer(spark: SparkSession, base: str) -> DataFrame:
-    """Write the customer dimension alone, from empty."""
+def load_dim_customer(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Publish the customer dimension alone, from empty; the report has the number of customers processed."""
     clientes = Tables(spark, base).clientes
     wh.require_unique(clientes, "id_cliente", "clientes")
-    return stage(wh.load_dim_customer(clientes)[0], "dim_cliente")
+    return _publish(spark, output, "dim_cliente", dim_cliente=wh.load_dim_customer(clientes)[0])
 
 
 def load_fact_sales(spark: SparkSession, base: str) -> DataFrame:
@@ -243,13 +256,18 @@ def check_integrity(spark: SparkSession, base: str) -> DataFrame:
                               house.dim("dim_cliente"), house.facts())
 
 
-def validate_movements(spark: SparkSession, base: str) -> DataFrame:
-    return ledger.validate_movements(Tables(spark, base).movimientos)
+def validate_movements(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Publish the quarantined requests; the same rows."""
+    return _publish(spark, output, "cuarentena", cuarentena=ledger.validate_movements(Tables(spark, base).movimientos))
 
 
-def replay_movements(spark: SparkSession, base: str) -> DataFrame:
+def replay_movements(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Post all movements: publish closing stock, verdicts, rejected requests and the audit trail; the verdicts."""
     t = Tables(spark, base)
-    return ledger.request_verdicts(ledger.replay_movements_detail(t.inventario_bodega, t.movimientos))
+    detail = stage(ledger.replay_movements_detail(t.inventario_bodega, t.movimientos), "replay")
+    verdicts = ledger.request_verdicts(detail)
+    _publish(spark, output, None, rechazadas=stock_posting.rejections(verdicts), **_stock_outputs(detail, t.inventario_bodega))
+    return verdicts
 
 
 def stock_audit(spark: SparkSession, base: str) -> DataFrame:
@@ -280,29 +298,51 @@ def apply_stock_deltas(spark: SparkSession, base: str) -> DataFrame:
     return movements.apply_stock_deltas(t.inventario_bodega, movements.purchase_deltas(t.movimientos))
 
 
-def post_purchases(spark: SparkSession, base: str) -> DataFrame:
+def post_purchases(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Post the purchase requests alone: publish their headers and lines, the new stock and its changes; the purchases."""
     t = Tables(spark, base)
-    return movements.post_purchases(t.movimientos, t.compras, t.detalle_compras)
+    posted = stage(movements.post_purchases(t.movimientos, t.compras, t.detalle_compras), "purchases")
+    headers, lines = movements.purchase_tables(posted)
+    after = stage(movements.apply_stock_deltas(t.inventario_bodega, movements.purchase_deltas(t.movimientos)), "stock")
+    _publish(spark, output, None, compras=headers, detalle_compras=lines, inventario=after.drop("creada"),
+             auditoria=stock_posting.changed_balances(t.inventario_bodega, after))
+    return posted
 
 
-def post_sales(spark: SparkSession, base: str) -> DataFrame:
+def post_sales(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Post the sale requests alone: publish sales, lines, rejections, the new stock and its audit trail; every request's verdict."""
     t = Tables(spark, base)
-    return movements.post_sales(t.inventario_bodega, t.movimientos, t.ventas)
+    detail = stage(movements.post_sales_detail(t.inventario_bodega, t.movimientos), "sales-replay")
+    posted = stage(movements.post_sales(t.inventario_bodega, t.movimientos, t.ventas, detail), "sales")
+    headers, lines = movements.sale_tables(posted, t.movimientos, t.detalle_ventas)
+    _publish(spark, output, None, ventas=headers, detalle_ventas=lines,
+             rechazadas=stock_posting.rejections(ledger.request_verdicts(detail)), **_stock_outputs(detail, t.inventario_bodega))
+    return posted
 
 
-def transfer_stock(spark: SparkSession, base: str) -> DataFrame:
+def transfer_stock(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Post the transfer requests alone: publish rejections, the new stock and its audit trail; every request's verdict."""
     t = Tables(spark, base)
-    return movements.transfer_stock(t.inventario_bodega, t.movimientos)
+    detail = stage(movements.transfer_stock_detail(t.inventario_bodega, t.movimientos), "transfers-replay")
+    _publish(spark, output, None, rechazadas=stock_posting.rejections(ledger.request_verdicts(detail)),
+             **_stock_outputs(detail, t.inventario_bodega))
+    return movements.transfer_stock(t.inventario_bodega, t.movimientos, detail)
 
 
-def cancel_sales(spark: SparkSession, base: str) -> DataFrame:
+def cancel_sales(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Post the cancellations alone: publish ``ventas`` with its new states, the new stock and its changes; the stock."""
     t = Tables(spark, base)
-    return movements.cancel_sales(t.anulaciones, t.detalle_ventas, t.inventario_bodega)
+    after = stage(movements.cancel_sales(t.anulaciones, t.detalle_ventas, t.inventario_bodega), "stock")
+    return _publish(spark, output, "inventario", ventas=movements.cancelled_sales_status(t.ventas, t.anulaciones), inventario=after,
+                    auditoria=stock_posting.changed_balances(t.inventario_bodega, after))
 
 
-def adjust_stock(spark: SparkSession, base: str) -> DataFrame:
+def adjust_stock(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Post the physical counts alone: publish the new stock and its changes; the stock."""
     t = Tables(spark, base)
-    return movements.adjust_stock(t.inventario_bodega, t.conteos_stock)
+    after = stage(movements.adjust_stock(t.inventario_bodega, t.conteos_stock), "stock")
+    return _publish(spark, output, "inventario", inventario=after,
+                    auditoria=stock_posting.changed_balances(t.inventario_bodega, after))
 
 
 def post_movement_batch(spark: SparkSession, base: str) -> DataFrame:
@@ -442,8 +482,7 @@ def merge_duplicate_customers(spark: SparkSession, base: str, output: str | None
     t = Tables(spark, base)
     principals = stage(customers.principal_customers(t.clientes), "principal-customers")
     merged, sold = customers.merge_customers(t.clientes, t.ventas, principals)
-    stock_posting.publish_tables(stock_posting.PostingBook(spark, output or scratch_dir(spark, "merged-customers")),
-                                 {"clientes": merged, "ventas": sold})
+    _publish(spark, output, None, clientes=merged, ventas=sold)
     counts = t.ventas.groupBy("id_cliente").agg(F.count("*").alias("ventas"))
     return principals.join(counts, "id_cliente", "left").select(
         "id_cliente", "id_principal", F.coalesce("ventas", F.lit(0)).alias("ventas"))

@@ -97,11 +97,19 @@ class PostingBook:
 
 
 def publish_tables(book: PostingBook, tables: dict[str, DataFrame]) -> int:
-    """Write some tables as one new run; readers see all of them or, if the job stops, none."""
+    """Write some tables as one new run; readers see all of them or, if the job stops, none.
+
+    The run's report has the number of rows of each table.
+    """
     run = book.next_run()
-    for name, df in tables.items():
-        df.write.parquet(f"{book.path}/runs/run={run}/{name}")
-    storage.write_text(book.spark, f"{book.path}/_published/run={run}.json", json.dumps({"run": run, "tables": list(tables)}))
+
+    def write(name: str) -> int:
+        tables[name].write.parquet(f"{book.path}/runs/run={run}/{name}")
+        return book.output(name, run).count()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        counts = dict(zip(tables, pool.map(write, tables)))
+    storage.write_text(book.spark, f"{book.path}/_published/run={run}.json", json.dumps({"run": run, "counts": counts}))
     return run
 
 
@@ -197,14 +205,13 @@ def run_posting(spark: SparkSession, inventario: DataFrame, movimientos: DataFra
                                             F.col("id_conteo").alias("id"))))
     tasks = [
         lambda: save(ledger.validate_movements(requests), "cuarentena"),
-        lambda: save(verdicts.filter(~F.col("aceptado")).select(
-            "id_movimiento", "tipo", "codigo_error", "saldo_antes"), "rechazadas"),
+        lambda: save(rejections(verdicts), "rechazadas"),
         purchases,
         sales,
         lambda: save(all_sales.join(cancels.select("id_venta").distinct(), "id_venta", "left_semi")
                      .withColumn("estado", F.lit(SALE_CANCELLED)).select(*ventas.columns),
                      "ventas_anuladas"),
-        lambda: save(_audit(detail), "auditoria"),
+        lambda: save(audit_trail(detail), "auditoria"),
         lambda: save(processed, "aplicadas"),
         lambda: save(ledger.closing_stock(detail, opening).select(*SNAPSHOT_COLUMNS), "inventario"),
     ]
@@ -239,7 +246,20 @@ def _or_empty(book: PostingBook, name: str) -> DataFrame:
     return df if df is not None else book.spark.createDataFrame([], SCHEMAS[name])
 
 
-def _audit(detail: DataFrame) -> DataFrame:
+def rejections(verdicts: DataFrame) -> DataFrame:
+    """Rejected requests with their codes."""
+    return verdicts.filter(~F.col("aceptado")).select("id_movimiento", "tipo", "codigo_error", "saldo_antes")
+
+
+def changed_balances(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One audit row for each existing stock row whose known balance is another one afterwards."""
+    old = distinct_rows(before, "inventario_bodega").select("id_producto", "id_bodega", F.col("stock_actual").alias("stock_anterior"))
+    return (old.join(after, ["id_producto", "id_bodega"]).where(F.col("stock_anterior") != F.col("stock_actual"))
+            .select("id_producto", "id_bodega", F.lit(AUDIT_STOCK_UPDATE).alias("accion"), "stock_anterior",
+                    F.col("stock_actual").alias("stock_nuevo"), F.col("ultima_actualizacion").alias("ts")))
+
+
+def audit_trail(detail: DataFrame) -> DataFrame:
     """Audit rows: old and new balance of each real update of an existing row by a
     movement or cancellation, and of each count that changed a balance."""
     def tagged(df: DataFrame, kind: str) -> DataFrame:
