@@ -287,11 +287,15 @@ def _fold_batches(batches):
 #: Events that one task folds without a break; a product with more is spread over several.
 CHUNK_EVENTS = 1_000_000
 
-_SUMMARY_SCHEMA = ("id_producto bigint, tramo int, id_bodega bigint, delta bigint, requiere bigint, "
-                   "ultima timestamp_ntz, conteo boolean")
-_SUMMARY_FIELDS = [("id_producto", pa.int64()), ("tramo", pa.int32()), ("id_bodega", pa.int64()),
-                   ("delta", pa.int64()), ("requiere", pa.int64()), ("ultima", pa.timestamp("us")),
-                   ("conteo", pa.bool_())]
+# How one chunk of a product's events changes a warehouse's balance, found by folding it from an assumed start.
+# The outcome holds for every start balance between ``minimo`` and ``maximo`` (NULL: no limit).
+_TRACE_SCHEMA = ("id_producto bigint, tramo int, id_bodega bigint, supuesto_existe boolean, supuesto bigint, minimo bigint, "
+                 "maximo bigint, existe boolean, cierre bigint, fijo boolean, ultima timestamp_ntz, abierto boolean")
+_TRACE_FIELDS = [("id_producto", pa.int64()), ("tramo", pa.int32()), ("id_bodega", pa.int64()), ("supuesto_existe", pa.bool_()),
+                 ("supuesto", pa.int64()), ("minimo", pa.int64()), ("maximo", pa.int64()), ("existe", pa.bool_()),
+                 ("cierre", pa.int64()), ("fijo", pa.bool_()), ("ultima", pa.timestamp("us")), ("abierto", pa.bool_())]
+#: Start balance of a chunk of which nothing is known yet: no request is rejected.
+_AMPLE = 1 << 60
 
 
 def _order_keys(order: str) -> list:
@@ -312,103 +316,133 @@ def _replay_partitioned(opening: DataFrame, events: DataFrame, order: str, n: in
     return sorted_events.mapInArrow(_fold_batches, REPLAY_SCHEMA)
 
 
-def _summarize_chunks(batches):
-    """Per (product, chunk): net change and least opening balance that accepts every request."""
-    out = {name: [] for name, _ in _SUMMARY_FIELDS}
-    current = [None]
-    delta, need, last, counted = {}, {}, {}, [False]
+class _Slot:
+    """A warehouse's balance while a chunk is folded, and the start balances that give the same decisions."""
+
+    __slots__ = ("start_exists", "start", "exists", "value", "fixed", "low", "high", "last")
+
+    def __init__(self, exists: bool, value: int | None):
+        self.start_exists, self.start = exists, value
+        self.exists, self.value = exists, value
+        self.fixed = not exists  # Whether the balance no longer depends on the start.
+        self.low = self.high = self.last = None
+
+    def covers(self, quantity: int) -> bool:
+        """Whether a request of this quantity is accepted."""
+        if self.exists and self.value is None:
+            return True
+        spare = (self.value if self.exists else 0) - quantity
+        if not self.fixed and spare >= 0:
+            self.low = max(self.start - spare, self.start - spare if self.low is None else self.low)
+        elif not self.fixed:
+            self.high = min(self.start - spare - 1, self.start - spare - 1 if self.high is None else self.high)
+        return spare >= 0
+
+    def change(self, quantity: int, ts: int | None, create: bool) -> None:
+        if self.exists:
+            self.value = None if self.value is None else self.value + quantity
+            self.last = ts
+        elif create:
+            self.exists, self.value, self.last = True, quantity, ts
+
+    def count(self, value: int) -> None:
+        if self.exists:
+            self.value, self.fixed = value, True
+
+
+def _trace_chunks(batches):
+    """Outcome of each chunk, from its assumed start balances if it has opening rows, else from ample ones."""
+    out = []
+    group, slots, given = None, {}, False
 
     def close():
-        product, chunk = current[0]
-        touched = set(delta) | set(need)
-        if counted[0] and not touched:
-            touched = {None}
-        for wh_id in touched:
-            for name, value in (("id_producto", product), ("tramo", chunk), ("id_bodega", wh_id),
-                                ("delta", delta.get(wh_id, 0)), ("requiere", need.get(wh_id)),
-                                ("ultima", last.get(wh_id)), ("conteo", counted[0])):
-                out[name].append(value)
-        delta.clear(), need.clear(), last.clear()
-        counted[0] = False
+        out.extend((*group, w, s.start_exists, s.start, s.low, s.high, s.exists, s.value, s.fixed, s.last, not given)
+                   for w, s in slots.items() if w is not None)
 
     def flush():
-        arrays = [pa.array(out[name], type=typ) for name, typ in _SUMMARY_FIELDS]
-        for name in out:
-            out[name] = []
-        return pa.RecordBatch.from_arrays(arrays, schema=pa.schema(_SUMMARY_FIELDS))
+        columns = [pa.array(list(c), kind) for c, (_, kind) in zip(zip(*out), _TRACE_FIELDS)]
+        out.clear()
+        return pa.RecordBatch.from_arrays(columns, schema=pa.schema(_TRACE_FIELDS))
 
-    def change(wh_id, qty, ts):
-        delta[wh_id] = delta.get(wh_id, 0) + qty
-        last[wh_id] = ts
-
-    def require(wh_id, qty):
-        need[wh_id] = max(need.get(wh_id, qty - delta.get(wh_id, 0)), qty - delta.get(wh_id, 0))
+    def slot(w):
+        if w not in slots:
+            slots[w] = _Slot(False, None) if given else _Slot(True, _AMPLE)
+        return slots[w]
 
+    names = ("id_producto", "tramo", "id_bodega", "id_bodega_destino", "cantidad", "stock", "tipo")
     for batch in batches:
-        cols = {name: batch.column(name).to_pylist() for name in
-                ("id_producto", "tramo", "id_bodega", "id_bodega_destino", "cantidad", "tipo")}
-        ts_col = batch.column("ts").cast(pa.int64()).to_pylist()
-        for i in range(batch.num_rows):
-            group = (cols["id_producto"][i], cols["tramo"][i])
-            if group != current[0]:
-                if current[0] is not None:
+        times = batch.column("ts").cast(pa.int64()).to_pylist()
+        columns = [batch.column(name).to_pylist() for name in names]
+        for product, chunk, w, to, quantity, stock, kind, ts in zip(*columns, times):
+            if (product, chunk) != group:
+                if group is not None:
                     close()
-                current[0] = group
-            kind, wh_id, qty, ts = cols["tipo"][i], cols["id_bodega"][i], cols["cantidad"][i], ts_col[i]
-            if kind == MOVE_PURCHASE or kind == CANCELLATION:
-                change(wh_id, qty, ts)
-            elif kind == MOVE_SALE or kind == MOVE_TRANSFER:
-                require(wh_id, qty)
-                change(wh_id, -qty, ts)
-                if kind == MOVE_TRANSFER:
-                    change(cols["id_bodega_destino"][i], qty, ts)
+                group, slots, given = (product, chunk), {}, False
+            if kind == OPENING:
+                given = True
+                slots[w] = _Slot(w is not None, stock)
+            elif kind == MOVE_PURCHASE or kind == CANCELLATION:
+                slot(w).change(quantity, ts, create=kind == MOVE_PURCHASE)
             elif kind == COUNT:
-                counted[0] = True
-        if len(out["id_producto"]) >= 8192:
+                slot(w).count(stock)
+            elif slot(w).covers(quantity):
+                slot(w).change(-quantity, ts, create=False)
+                if kind == MOVE_TRANSFER:
+                    slot(to).change(quantity, ts, create=True)
+        if len(out) >= 8192:
             yield flush()
-    if current[0] is not None:
+    if group is not None:
         close()
-    if out["id_producto"]:
+    if out:
         yield flush()
 
 
 _START_SCHEMA = ("id_producto bigint, tramo int, id_bodega bigint, stock bigint, ultima timestamp_ntz, "
-                 "marca boolean, incierto boolean")
+                 "incierto boolean")
 _START_FIELDS = [("id_producto", pa.int64()), ("tramo", pa.int32()), ("id_bodega", pa.int64()),
-                 ("stock", pa.int64()), ("ultima", pa.timestamp("us")), ("marca", pa.bool_()),
-                 ("incierto", pa.bool_())]
-
-
-def _chain_chunks(known: pa.Table, summaries: pa.Table) -> pa.Table:
-    """Start balances of one product's chunks, from the balances ``known`` after an earlier chunk.
-
-    Goes on until a chunk whose end its summary does not tell: that chunk has to
-    be replayed first and is marked ``incierto``, unless it is the product's last.
-    Every chunk has one row with ``marca``, also when no slot exists yet.
+                 ("stock", pa.int64()), ("ultima", pa.timestamp("us")), ("incierto", pa.bool_())]
+
+
+def _after_chunk(start: tuple | None, trace: dict) -> tuple[bool, tuple | None]:
+    """Whether a chunk's outcome holds for a warehouse's start ``(stock, last change)``, and the balance it leaves."""
+    exists, stock = start is not None, start[0] if start else None
+    if stock is None and exists:
+        holds = trace["supuesto_existe"] and trace["maximo"] is None
+    else:
+        holds = exists == trace["supuesto_existe"] and (not exists or trace["supuesto"] is not None and (
+            (trace["minimo"] is None or stock >= trace["minimo"]) and (trace["maximo"] is None or stock <= trace["maximo"])))
+    last = trace["ultima"] if trace["ultima"] is not None else start[1] if start else None
+    if trace["fijo"]:
+        return holds, (trace["cierre"], last) if trace["existe"] else None
+    if exists and stock is None or trace["cierre"] is None:
+        return holds, (None, last)
+    moved = (stock or 0) + trace["cierre"] - trace["supuesto"]
+    if holds:
+        return True, (moved, last)
+    # The best guess: balances never fall below zero, and those of different starts tend to meet.
+    guess = max(moved, 0) if trace["abierto"] else trace["cierre"]
+    return False, (guess, last) if exists or guess else None
+
+
+def _chain_chunks(opening: pa.Table, traces: pa.Table) -> pa.Table:
+    """Start balances of one product's chunks, one after the other.
+
+    A chunk whose outcome does not hold for its start is marked ``incierto``; later starts then are guesses.
+    Every chunk has a row without a warehouse, also when no slot exists yet.
     """
+    slots = {r["id_bodega"]: (r["stock"], r["ultima"]) for r in opening.to_pylist()}
+    chunks: dict = {}
+    for r in traces.to_pylist():
+        chunks.setdefault(r["tramo"], []).append(r)
     out = []
-    if known.num_rows:
-        rows = known.to_pylist()
-        slots = {r["id_bodega"]: (r["stock"], r["ultima"]) for r in rows if not r["marca"]}
-        product, done = rows[0]["id_producto"], rows[0]["tramo"]
-        chunks: dict = {}
-        for r in summaries.to_pylist():
-            if r["tramo"] > done:
-                chunks.setdefault(r["tramo"], []).append(r)
-        for chunk in sorted(chunks):
-            parts = chunks[chunk]
-            certain = not parts[0]["conteo"] and all(
-                r["id_bodega"] in slots and (slots[r["id_bodega"]][0] is None or r["requiere"] is None
-                                             or slots[r["id_bodega"]][0] >= r["requiere"])
-                for r in parts)
-            unsure = not certain and chunk != max(chunks)
-            out.append((product, chunk, None, None, None, True, unsure))
-            out.extend((product, chunk, w, v, t, False, unsure) for w, (v, t) in slots.items())
-            if not certain:
-                break
-            for r in parts:
-                v, t = slots[r["id_bodega"]]
-                slots[r["id_bodega"]] = (None if v is None else v + r["delta"], r["ultima"] or t)
+    for chunk in sorted(chunks):
+        after = {r["id_bodega"]: _after_chunk(slots.get(r["id_bodega"]), r) for r in chunks[chunk]}
+        # Nothing depends on how the last chunk ends.
+        unsure = chunk != max(chunks) and not all(holds for holds, _ in after.values())
+        product = chunks[chunk][0]["id_producto"]
+        out.append((product, chunk, None, None, None, unsure))
+        out.extend((product, chunk, w, *slot, unsure) for w, slot in slots.items())
+        slots = {w: slot for w, slot in (slots | {w: slot for w, (_, slot) in after.items()}).items() if slot is not None}
     columns = zip(*out) if out else [[]] * len(_START_FIELDS)
     return pa.Table.from_arrays([pa.array(list(c), kind) for c, (_, kind) in zip(columns, _START_FIELDS)],
                                 schema=pa.schema(_START_FIELDS))
@@ -417,43 +451,31 @@ def _chain_chunks(known: pa.Table, summaries: pa.Table) -> pa.Table:
 def _chunk_starts(opening: DataFrame, events: DataFrame, spans: DataFrame, order: str, n: int) -> DataFrame:
     """Opening rows for every chunk of the products in ``spans``, whose events lie in several chunks.
 
-    All chunks are summarised in parallel and chained per product.  Where a
-    summary does not suffice (a rejected request, a count, a new slot), the
-    chunk is replayed from its known start, in each round one of every product
-    that still waits for it.
+    All chunks are folded in parallel from assumed starts, and their outcomes are chained per product.  An outcome
+    holds for all starts that lead to the same decisions, so most chunks are right at once.  The others are
+    folded again, all in parallel, from the starts that the chain gives.  Each round settles at least the first
+    of them; the guesses for the rest are mostly right too, as a shortage brings different balances together.
     """
-    summaries = stage(events.join(F.broadcast(spans), "id_producto", "left_semi")
-                      .repartition(n, "id_producto", "tramo")
-                      .sortWithinPartitions("id_producto", "tramo", *_order_keys(order))
-                      .mapInArrow(_summarize_chunks, _SUMMARY_SCHEMA), "chunk-summaries")
-
-    def known_rows(slots: DataFrame, marks: DataFrame) -> DataFrame:
-        slots = slots.select("id_producto", "tramo", "id_bodega", "stock", "ultima", F.lit(False).alias("marca"))
-        return slots.unionByName(marks.select("id_producto", "tramo", F.lit(True).alias("marca")),
-                                 allowMissingColumns=True)
-
-    before = F.lit(-1).alias("tramo")
-    known = known_rows(opening.join(F.broadcast(spans), "id_producto", "left_semi").withColumn("tramo", before),
-                       spans.select("id_producto", before))
-    starts = None
+    def trace(rows: DataFrame) -> DataFrame:
+        return (rows.repartition(n, "id_producto", "tramo")
+                .sortWithinPartitions("id_producto", "tramo", *_order_keys(order)).mapInArrow(_trace_chunks, _TRACE_SCHEMA))
+
+    own = events.join(F.broadcast(spans.select("id_producto")), "id_producto", "left_semi")
+    first = opening.join(F.broadcast(spans.select("id_producto")), "id_producto", "left_semi")
+    traces = stage(trace(own), "chunk-traces")
     while True:
-        chained = stage(known.groupBy("id_producto").cogroup(summaries.groupBy("id_producto"))
+        chained = stage(first.groupBy("id_producto").cogroup(traces.groupBy("id_producto"))
                         .applyInArrow(_chain_chunks, _START_SCHEMA), "chunk-starts")
-        found = _events(chained.filter(~F.col("marca")), id_producto="id_producto", id_bodega="id_bodega",
-                        stock="stock", tipo=F.lit(OPENING), fase=F.lit(PHASE_OPENING), id_evento=F.lit(0),
-                        sub=F.lit(0), ultima="ultima", tramo="tramo")
-        starts = found if starts is None else starts.unionByName(found)
-        unsure = chained.filter(F.col("marca") & F.col("incierto")).select("id_producto", "tramo")
-        # At most one chunk of each product in ``spans``, which are fewer than the chunks.
+        starts = _events(chained, id_producto="id_producto", id_bodega="id_bodega", stock="stock", tipo=F.lit(OPENING),
+                         fase=F.lit(PHASE_OPENING), id_evento=F.lit(0), sub=F.lit(0), ultima="ultima", tramo="tramo")
+        unsure = chained.where("incierto AND id_bodega IS NULL").select("id_producto", "tramo")
+        # Numbers of chunks, so that the scan skips the files of all others.
         chunks = [r["tramo"] for r in unsure.select("tramo").distinct().collect()]
         if not chunks:
-            return starts
-        own = F.broadcast(unsure)
-        ends = _replay_partitioned(found.join(own, ["id_producto", "tramo"], "left_semi"),
-                                   events.filter(F.col("tramo").isin(chunks)).join(own, ["id_producto", "tramo"], "left_semi"),
-                                   order, n).filter(F.col("fila") == "C")
-        known = known_rows(ends.select("id_producto", "tramo", "id_bodega", F.col("saldo_despues").alias("stock"),
-                                       F.col("ultima_actualizacion").alias("ultima")), unsure)
+            return starts.where("id_bodega IS NOT NULL")
+        keys = ["id_producto", "tramo"]
+        again = trace(own.where(F.col("tramo").isin(chunks)).unionByName(starts).join(unsure, keys, "left_semi"))
+        traces = stage(traces.join(unsure, keys, "left_anti").unionByName(again), "chunk-traces")
 
 
 def replay(opening: DataFrame, events: DataFrame, order: str = "time",

@@ -1,6 +1,7 @@
 """Ordered stock replay checked against a plain sequential model."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 import sequential_model as model
 from compare import data_dir
 from stockflow.operators import ledger, movements
+from stockflow.session import stage
 from stockflow.sources.tables import SCHEMAS, Tables
 from stockflow.streaming.movements import rejected_requests
 
@@ -224,3 +226,26 @@ def test_post_purchases_numbers_headers_after_existing(spark):
     got = {r["id_movimiento"]: (r["id_compra"], r["id_detalle_compra"], r["cantidad"])
            for r in movements.post_purchases(t.movimientos, t.compras, t.detalle_compras).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("scarce", [True, False])
+def test_rejections_in_every_chunk_take_few_rounds(spark, monkeypatch, scarce):
+    # Made-up requests for one product: a huge sale is always refused; with scarce stock so are many others.
+    draw = random.Random(5)
+    rows = []
+    for i in range(30_000):
+        kind = "VENTA" if i % 50 == 3 else draw.choice(["COMPRA", "VENTA", "VENTA", "TRANSFERENCIA"] if scarce else ["COMPRA", "VENTA"])
+        units = 10**6 if i % 50 == 3 else draw.randint(1, 9 if kind != "COMPRA" or scarce else 30)
+        rows.append((i, kind, 1, draw.randint(1, 3), draw.randint(1, 3), units))
+    requests = spark.createDataFrame(rows, "id_movimiento long, tipo string, id_producto long, id_bodega long, "
+                                           "id_bodega_destino long, cantidad long").selectExpr(
+        "*", "TIMESTAMP_NTZ '2024-05-01 10:00:00' AS ts")
+    stock = spark.createDataFrame([(1, 1, 40, None), (1, 2, None, None)], SCHEMAS["inventario_bodega"])
+    rounds = []
+    monkeypatch.setattr(ledger, "stage", lambda df, purpose: rounds.append(purpose) or stage(df, purpose))
+    spread = ledger.replay(ledger.opening_events(stock), ledger.movement_events(requests), partitions=15)
+    whole = ledger.replay(ledger.opening_events(stock), ledger.movement_events(requests), partitions=1)
+    found = _verdicts(spread)
+    assert found == _verdicts(whole) and _closing(spread, stock) == _closing(whole, stock)
+    assert sum(not v[0] for v in found.values()) > (6000 if scarce else 500)
+    assert rounds.count("chunk-starts") <= 3
