@@ -28,7 +28,7 @@ from stockflow.operators import (
     supply,
 )
 from stockflow.operators import warehouse as wh
-from stockflow.plans import stock_posting, warehouse_load
+from stockflow.plans import nightly, stock_posting, warehouse_load
 from stockflow.plans.warehouse_load import Warehouse
 from stockflow.session import scratch_dir, stage
 from stockflow.sources.tables import Tables
@@ -313,7 +313,9 @@ def post_sales(spark: SparkSession, base: str, output: str | None = None) -> Dat
     """Post the sale requests alone: publish sales, lines, rejections, the new stock and its audit trail; every request's verdict."""
     t = Tables(spark, base)
     detail = stage(movements.post_sales_detail(t.inventario_bodega, t.movimientos), "sales-replay")
-    posted = stage(movements.post_sales(t.inventario_bodega, t.movimientos, t.ventas, detail), "sales")
+    # Lines and cancellations of unknown sales must not become those of new ones.
+    named = t.ventas.select("id_venta").union(t.detalle_ventas.select("id_venta")).union(t.anulaciones.select("id_venta"))
+    posted = stage(movements.post_sales(t.inventario_bodega, t.movimientos, named, detail), "sales")
     headers, lines = movements.sale_tables(posted, t.movimientos, t.detalle_ventas)
     _publish(spark, output, None, ventas=headers, detalle_ventas=lines,
              rechazadas=stock_posting.rejections(ledger.request_verdicts(detail)), **_stock_outputs(detail, t.inventario_bodega))
@@ -486,3 +488,8 @@ def merge_duplicate_customers(spark: SparkSession, base: str, output: str | None
     counts = t.ventas.groupBy("id_cliente").agg(F.count("*").alias("ventas"))
     return principals.join(counts, "id_cliente", "left").select(
         "id_cliente", "id_principal", F.coalesce("ventas", F.lit(0)).alias("ventas"))
+
+
+def nightly_run(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Run a whole night into ``output`` (default: a new work folder); the warehouse's facts and revenue by month."""
+    return nightly.run_nightly(spark, Tables(spark, base), output or scratch_dir(spark, "nightly"))

@@ -186,7 +186,8 @@ def run_posting(spark: SparkSession, inventario: DataFrame, movimientos: DataFra
                     .select("id_movimiento")
                     .join(valid.filter(F.col("tipo") == MOVE_SALE), "id_movimiento"))
         keyed = assign_surrogate_keys(accepted, ["id_movimiento"], "_rank", 0)
-        sale_start = _next_key(ventas, book.published("ventas"), "id_venta")
+        # No table names the new sales yet: lines and cancellations of unknown sales must not become theirs.
+        sale_start = max(max_key(df, "id_venta") for df in (all_sales, all_lines, anulaciones))
         line_start = _next_key(detalle_ventas, book.published("detalle_ventas"), "id_detalle_venta")
         sold = keyed.select(
             "*", (F.lit(sale_start) + F.col("_rank")).alias("id_venta"),

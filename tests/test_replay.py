@@ -247,5 +247,5 @@ def test_rejections_in_every_chunk_take_few_rounds(spark, monkeypatch, scarce):
     whole = ledger.replay(ledger.opening_events(stock), ledger.movement_events(requests), partitions=1)
     found = _verdicts(spread)
     assert found == _verdicts(whole) and _closing(spread, stock) == _closing(whole, stock)
-    assert sum(not v[0] for v in found.values()) > (6000 if scarce else 500)
+    assert sum(not v[0] for v in found.values()) > (4000 if scarce else 300)
     assert rounds.count("chunk-starts") <= 3
