@@ -1,13 +1,14 @@
 """Quality rules combined by weak supervision.
 
-Each rule looks at one measure of a text and votes good, bad or abstains.  How
-far a rule can be trusted is not set by hand: expectation-maximisation estimates
-from all votes how often each rule votes which way on good and on bad texts, and
-the posterior probability that a text is good decides.  The votes of all
-documents are counted by pattern in Spark, so the estimate uses every document
-while the driver sees at most ``3 ** len(RULES)`` counts.
-
-Null and empty texts have no words and fail the plain length check.
+Each rule looks at one measure of a text and finds a clear fault, a doubtful value
+or a good one, or abstains.  Expectation-maximisation over the votes of all
+documents estimates how often each rule doubts texts that nothing else speaks
+against, and so how much its doubts are worth; the posterior probability that a text is good
+decides.  A rule that often doubts good texts is outvoted, several doubts add up, and a clear fault decides
+alone, however rare it is.  The votes are counted by pattern in Spark, so the estimate uses
+every document while the driver sees at most ``4 ** len(RULES)`` counts.
+
+Null and empty texts have no words and fail the plain length check.  Rows that repeat an id are judged one by one.
 """
 
 from __future__ import annotations
@@ -29,9 +30,13 @@ _LINE = re.compile(rb"[^\x20\x09-\x0D]")
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_shouts"]
 
 
+#: What a rule can say about a text.
+CLEAR_FAULT, DOUBT, ABSTAIN, GOOD = range(4)
+
+
 @dataclass(frozen=True)
 class Rule:
-    """Votes bad where the ratio reaches ``bad``, good where it is at most ``good``, else abstains."""
+    """Votes by a ratio: good up to ``good``, a clear fault from ``bad`` on, a doubt in the upper half between, else abstains."""
 
     name: str
     part: str
@@ -41,7 +46,8 @@ class Rule:
 
     def vote(self) -> Column:
         ratio = F.col(self.part) / F.greatest(F.col(self.whole), F.lit(1))
-        return F.when(ratio >= self.bad, 0).when(ratio <= self.good, 2).otherwise(1)
+        return (F.when(ratio >= self.bad, CLEAR_FAULT).when(ratio <= self.good, GOOD)
+                .when(ratio >= (self.good + self.bad) / 2, DOUBT).otherwise(ABSTAIN))
 
 
 RULES = [
@@ -96,37 +102,45 @@ def measure_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return rows.mapInArrow(run, f"`{id_col}` {kind}, " + ", ".join(f"{name} long" for name in MEASURES))
 
 
-def fit_votes(votes: np.ndarray, counts: np.ndarray, steps: int = 100) -> tuple[np.ndarray, np.ndarray]:
-    """Class shares and ``table[class, rule, vote]`` by expectation-maximisation.
-
-    ``votes`` has a row for each pattern, with 0 bad, 1 abstain, 2 good.  Class 0
-    is a good text.  A bad text mostly has one kind of fault, which the other
-    rules do not see, so every rule has a class of the texts with its fault.  A
-    prior worth one text ties the classes to their rules; the rates come from the
-    votes.  An abstention says nothing about a text: its rate is 1 in every class.
-    """
-    rules = votes.shape[1]
-    prior = np.tile([0.05, 0, 0.95], (rules + 1, rules, 1))
-    prior[0] = [0.005, 0, 0.995]
-    prior[np.arange(rules) + 1, np.arange(rules)] = [0.98, 0, 0.02]
-    share, table = np.array([0.8, *[0.2 / rules] * rules]), prior + [0, 1, 0]
-    shown = np.stack([votes == 0, np.zeros_like(votes), votes == 2], -1).astype(float)
-    for _ in range(steps):
-        belief = beliefs(votes, share, table).T * counts
-        share = (belief.sum(1) + 1) / (counts.sum() + rules + 1)
-        table = np.einsum("cp,prv->crv", belief, shown) + prior
-        table = table / table.sum(-1, keepdims=True) + [0, 1, 0]
-    return share, table
+#: Votes of a rule on texts that have its fault, and of every rule on texts that are poor all over.
+_ON_FAULT = {CLEAR_FAULT: 0.8, DOUBT: 0.19, ABSTAIN: 1, GOOD: 0.01}
+_ON_POOR = {CLEAR_FAULT: 0.1, DOUBT: 0.45, ABSTAIN: 1, GOOD: 0.45}
+#: How often a good text shows what counts as a clear fault.
+_CLEAR_ON_GOOD = 1e-4
+#: No fault is taken to be rarer than this, so that rare ones are judged like common ones.
+_LEAST_SHARE = 0.001
 
 
-def beliefs(votes: np.ndarray, share: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Probability of each class for each pattern of votes; column 0 is good."""
-    rules = np.arange(votes.shape[1])
-    logs = np.log(share) + np.stack([np.log(of_class[rules, votes]).sum(1) for of_class in table], 1)
+def _beliefs(votes: np.ndarray, share: np.ndarray, doubts: np.ndarray) -> np.ndarray:
+    """Probability of each class for each pattern: good, one class for each rule's fault, poor all over."""
+    on_good = np.select([votes == CLEAR_FAULT, votes == DOUBT, votes == GOOD], [_CLEAR_ON_GOOD, doubts, 1 - doubts], 1.0)
+    on_fault, on_poor = (np.array([rates[v] for v in range(4)])[votes] for rates in (_ON_FAULT, _ON_POOR))
+    good = np.log(on_good).sum(1)
+    # Other rules do not see a text's one fault.
+    faults = good[:, None] - np.log(on_good) + np.log(on_fault)
+    logs = np.log(share) + np.column_stack([good, faults, np.log(on_poor).sum(1)])
     chance = np.exp(logs - logs.max(1, keepdims=True))
     return chance / chance.sum(1, keepdims=True)
 
 
+def good_probabilities(votes: np.ndarray, counts: np.ndarray, steps: int = 100) -> np.ndarray:
+    """Posterior probability of a good text for each pattern of votes, by expectation-maximisation.
+
+    ``votes`` has a row for each pattern and a column for each rule, ``counts`` the texts with it.  Learned are the
+    shares of the classes and how often each rule doubts good texts.  An abstention says nothing about a text, and a text
+    about which nothing is said counts as good.
+    """
+    rules = votes.shape[1]
+    share, doubts = np.array([0.9, *[0.1 / (rules + 1)] * (rules + 1)]), np.full(rules, 0.02)
+    for _ in range(steps):
+        belief = _beliefs(votes, share, doubts) * counts[:, None]
+        share = np.maximum(belief.sum(0) / counts.sum(), _LEAST_SHARE)
+        unaffected = (belief[:, :1] + belief[:, 1:-1].sum(1, keepdims=True)) - belief[:, 1:-1]
+        doubts = ((unaffected * (votes == DOUBT)).sum(0) + 0.02) / ((unaffected * ((votes == DOUBT) | (votes == GOOD))).sum(0) + 1)
+    share[0] = max(share[0], share[1:].sum())
+    return _beliefs(votes, share, doubts)[:, 0]
+
+
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, *MEASURES, base_failed, good_probability, kept)`` for every row.
 
@@ -139,7 +153,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = rows.withColumn("votes", pattern)
     if counted:
         votes = np.array([[int(v) for v in row["votes"]] for row in counted])
-        good = beliefs(votes, *fit_votes(votes, np.array([row["count"] for row in counted], float)))[:, 0]
+        good = good_probabilities(votes, np.array([row["count"] for row in counted], float))
         known = F.create_map(*[F.lit(x) for row, p in zip(counted, good) for x in (row["votes"], float(p))])
         rows = rows.withColumn("good_probability", F.element_at(known, F.col("votes")))
     else:

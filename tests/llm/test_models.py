@@ -78,10 +78,24 @@ def test_url_classifier_on_names_it_was_not_trained_on(spark):
 
 @pytest.mark.parametrize("texts", [1000, 50_000, 10**8])
 def test_one_clear_fault_is_judged_alike_however_common_it_is(texts):
-    votes = np.array([[2] * 6, [0, 2, 2, 2, 2, 2], [2, 0, 2, 2, 2, 2], [1, 2, 2, 2, 2, 2]])
-    for share in (0.005, 0.01, 0.1):
-        good = rules.beliefs(votes, *rules.fit_votes(votes, texts * np.array([0.95 - share, share, 0.03, 0.02])))[:, 0]
-        assert (good >= 0.5).tolist() == [True, False, False, True]
+    clear, abstain, good = rules.CLEAR_FAULT, rules.ABSTAIN, rules.GOOD
+    votes = np.array([[good] * 6, [clear, *[good] * 5], [good, clear, *[good] * 4], [abstain, *[good] * 5], [abstain] * 6])
+    for share in (1e-7, 0.005, 0.01, 0.1, 0.3):
+        found = rules.good_probabilities(votes, texts * np.array([0.68 - share, share, 0.3, 0.01, 0.01]))
+        assert (found >= 0.5).tolist() == [True, False, False, True, True]
+
+
+def test_unreliable_rule_is_outvoted_and_reliable_one_is_not():
+    # Made-up votes: the first rule doubts a fifth of the good texts; the second doubts only where its fault is common too.
+    draw = np.random.default_rng(4)
+    votes = np.full((50_000, 6), rules.GOOD)
+    votes[draw.random(50_000) < 0.2, 0] = rules.DOUBT
+    votes[:2000, 1], votes[2000:2500, 1] = rules.CLEAR_FAULT, rules.DOUBT
+    votes[2500:2600] = rules.DOUBT
+    patterns, place, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
+    found = rules.good_probabilities(patterns, counts.astype(float))[place.reshape(-1)] >= 0.5
+    assert found[2600:].all() and (votes[2600:, 0] == rules.DOUBT).sum() > 9000
+    assert not found[:2600].any()
 
 
 def test_quality_measures_and_verdicts(spark):
