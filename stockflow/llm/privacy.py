@@ -13,7 +13,8 @@ surrogate that a secret key determines:
   invalid check digit, a given name an ending of its gender, and mail hosts end in
   a reserved domain.
 
-Texts without personal data stay as they are, null and empty ones included.
+Texts without personal data stay as they are, null and empty ones included.  Rows that repeat an id are
+worked on one by one.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 
 from stockflow.llm.words import batch_parts
 
-#: Characters that may stand for each other: vowels and consonants of three scripts, and digits.
+#: Characters that may stand for each other: vowels and consonants of three scripts, and digits.  See _alphabet for others.
 ALPHABETS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "àâäáãåèéêëìíîïòóôöõøùúûüæœ", "çñß", "0123456789",
              "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
 HEX = ["0123456789abcdef"]
@@ -46,7 +48,8 @@ NATIONAL = [r"(?:1[ .-])?[2-9]\d{2}(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4}", r"0[1-9]
 #: Words after which any seven digits or more are a phone number.
 PHONE_WORDS = "telephone|telefon|tel[eé]fono|tel|phone|mobile|m[oó]vil|cell|celular|fax|whatsapp"
 
-_NAME = r"[^\W\d_a-zà-ÿа-яα-ω][^\W\d_]+"
+#: Letters, accents written apart, and marks inside a name as in O'Neil, but not the one before a possessive s.
+_NAME = r"[^\W\d_a-zà-ÿа-яα-ω](?:[^\W\d_]|[\u0300-\u036F]|['’-](?!s\b)(?=[^\W\d_]))+"
 PATTERN = re.compile(
     r"(?P<email>(?<![\w.%+-])[\w.%+-]+@(?:[\w-]+\.)+[A-Za-z]{2,}(?![\w-]))"
     r"|(?P<address>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))"
@@ -62,13 +65,28 @@ PATTERN = re.compile(
 HINT = re.compile(rf"@|\d[ ./-]\d|\d{{4}}|[0-9a-fA-F]{{32}}|\+\d|\(\d|(?i:token|secret|passw|key)|\b(?:{'|'.join(FEMALE + MALE)})\b")
 
 
+@functools.lru_cache(maxsize=1 << 16)
+def _alphabet(char: str, alphabets: tuple[str, ...]) -> str | None:
+    """The characters that may replace a lower-case one; none for marks and blanks.
+
+    Letters that no list has, of any script, are replaced by others of their script within their block of 256 characters.
+    """
+    found = next((a for a in alphabets if char in a), None)
+    if found or not char.isalpha() or alphabets == tuple(HEX):
+        return found
+    script, start = unicodedata.name(char, "").split(" ")[0], ord(char) & ~0xFF
+    block = "".join(c for c in map(chr, range(start, start + 256))
+                    if c.isalpha() and c.upper().lower() == c and len(c.upper()) == 1 and unicodedata.name(c, "").split(" ")[0] == script
+                    and not any(c in a for a in alphabets))
+    return block if char in block and len(block) > 1 else None
+
+
 def move(text: str, key: bytes, kind: str, alphabets: list[str]) -> str:
     """Every character of an alphabet moved on in it by a keyed step; others stay."""
-    out, state = [], hashlib.blake2b(f"{kind} {sum(any(c in a for a in alphabets) for c in text.lower())}".encode(),
-                                     key=key, digest_size=8)
-    for char in text:
-        low = char.lower()
-        alphabet = next((a for a in alphabets if low in a), None)
+    places = [(char, low := char.lower(), _alphabet(low, tuple(alphabets))) for char in text]
+    state = hashlib.blake2b(f"{kind} {sum(a is not None for _, _, a in places)}".encode(), key=key, digest_size=8)
+    out = []
+    for char, low, alphabet in places:
         if alphabet is None:
             out.append(char)
             continue
@@ -110,7 +128,8 @@ def _address(text: str, key: bytes) -> str:
 
 
 def _script(text: str) -> str:
-    return "cyrillic" if re.search("[а-яё]", text.lower()) else "greek" if re.search("[α-ω]", text.lower()) else "latin"
+    return next((s for s, letters in {"cyrillic": "[а-яё]", "greek": "[α-ω]", "latin": "[a-z]"}.items()
+                 if re.search(letters, text.lower())), "other")
 
 
 @functools.lru_cache(maxsize=1 << 16)
@@ -123,7 +142,7 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
         at = country.end() if country else 0
         return text[:at] + move(text[at:], key, f"phone {text[:at]}", ALPHABETS)
     if kind in ENDINGS:
-        end = ENDINGS[kind][_script(text)]
+        end = ENDINGS[kind].get(_script(text), "")
         return move(text, key, "given name", ALPHABETS) + (end.upper() if text.isupper() else end)
     is_hex = kind in ("secret", "hash") and re.fullmatch(r"[0-9a-fA-F]+", text)
     new = move(text, key, "name" if kind == "name" else "secret", HEX if is_hex else ALPHABETS)

@@ -55,6 +55,23 @@ def test_surrogates_hide_and_keep_the_format(spark):
     assert re.fullmatch("Госпожа [А-Я][а-я]+", new[6])
 
 
+# All names are made up for the test.
+@pytest.mark.parametrize("text, names", [
+    ("Mr 王小明 met 王小明.", ["王小明"]), ("Mrs محمد is here", ["محمد"]), ("Frau Łęcka", ["Łęcka"]), ("Mr Šťáv and Mr Šťáva", ["Šťáv", "Šťáva"]),
+    ("Mrs. O'Neil's dog", ["O'Neil"]), ("Herr Jean-Luc Müller-Weiß", ["Jean-Luc", "Müller-Weiß"]), ("Mr Дмитрий Щёкин", ["Дмитрий", "Щёкин"]),
+    ("Κυρία Ελένη Παπαδοπούλου", ["Ελένη", "Παπαδοπούλου"]), ("Mr דוד לוי", ["דוד", "לוי"]), ("Mr Garci\u0301a", ["Garci\u0301a"]),
+    ("mail 王小明@example.com", ["王小明"]), ("Mr 김철수", ["김철수"]), ("Ms Đặng", ["Đặng"])])
+def test_names_of_any_script_are_replaced(text, names):
+    new, count = privacy.replace_entities(text, KEY)
+    assert count and new != text
+    for name in names:
+        letters = [c for c in name if c.isalpha()]
+        moved = privacy.surrogate("name", name, KEY)
+        assert name not in new.split() and len(moved) == len(name)
+        assert not any(a == b for a, b in zip(name, moved) if a.isalpha()) and letters
+    assert len({privacy.surrogate("name", name, KEY) for name in names}) == len(names)
+
+
 def test_a_hash_is_found_without_four_digits_in_a_row():
     text = "build a1b2c3d4e5f6a1b2c3d4e5f6a1b2c3d4 passed"  # made up for the test
     new, count = privacy.replace_entities(text, KEY)
