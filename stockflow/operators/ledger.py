@@ -102,18 +102,23 @@ def valid_requests(movimientos: DataFrame) -> DataFrame:
     return distinct_requests(movimientos).filter(valid_movement_filter())
 
 
-def validate_movements(movimientos: DataFrame) -> DataFrame:
-    """Quarantined requests with the first reason that applies."""
+def quarantined_requests(movimientos: DataFrame) -> DataFrame:
+    """Requests that cannot be applied, with their quantity and the first reason that applies."""
     reason = (F.when(~F.coalesce(F.col("tipo").isin(MOVE_TYPES), F.lit(False)), F.lit("TIPO_DESCONOCIDO"))
               .when(F.col("id_producto").isNull(), F.lit("PRODUCTO_NULO"))
               .when(F.col("cantidad").isNull(), F.lit("CANTIDAD_NULA"))
               .when((F.col("tipo") == MOVE_TRANSFER) & F.col("id_bodega_destino").isNull(),
                     F.lit("DESTINO_NULO")))
     return (distinct_requests(movimientos.select(*REQUEST_COLUMNS))
-            .select("id_movimiento", "tipo", reason.alias("motivo"))
+            .select("id_movimiento", "tipo", reason.alias("motivo"), "cantidad")
             .filter(F.col("motivo").isNotNull()))
 
 
+def validate_movements(movimientos: DataFrame) -> DataFrame:
+    """Quarantined requests with their reason."""
+    return quarantined_requests(movimientos).drop("cantidad")
+
+
 VALIDATE_MOVEMENTS_SQL = """
 SELECT id_movimiento, tipo,
        CASE WHEN tipo IS NULL OR tipo NOT IN ('COMPRA', 'VENTA', 'TRANSFERENCIA') THEN 'TIPO_DESCONOCIDO'

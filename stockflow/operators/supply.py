@@ -73,6 +73,46 @@ FROM a GROUP BY id_proveedor
 """
 
 
+def reconcile_receipts(movimientos: DataFrame, recepciones: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What each purchase request got of what it asked for, and the receipts that do not count, with the reason.
+
+    Receipts that agree in request, quantity and time are one delivery, entered more than once.
+    """
+    ordered = movimientos.where((F.col("tipo") == MOVE_PURCHASE) & F.col("id_producto").isNotNull() & F.col("cantidad").isNotNull())
+    requests = ordered.select("id_movimiento", "id_proveedor", F.col("cantidad").alias("pedida")).distinct()
+    same = ["id_movimiento", "cantidad_recibida", "ts"]
+    copies = recepciones.groupBy(*same).agg(F.min("id_recepcion").alias("primera"), F.count("*").alias("veces"))
+    received = copies.groupBy("id_movimiento").agg(F.count("*").alias("entregas"),
+                                                   F.coalesce(F.sum("cantidad_recibida"), F.lit(0)).alias("recibida"))
+    got, asked = F.coalesce("recibida", F.lit(0)), F.col("pedida")
+    state = (F.when(F.col("entregas").isNull(), "SIN_RECIBIR").when(got < asked, "PARCIAL").when(got == asked, "COMPLETA")
+             .otherwise("EXCESO"))
+    result = requests.join(received, "id_movimiento", "left").select(
+        "id_movimiento", "id_proveedor", "pedida", F.coalesce("entregas", F.lit(0)).alias("entregas"), got.alias("recibida"),
+        (asked - got).alias("pendiente"), state.alias("estado"))
+
+    firsts = copies.where("veces > 1").select(*[F.col(c).alias(f"_{c}") for c in same], "primera")
+    repeated = recepciones.join(firsts, (F.col("id_movimiento") == F.col("_id_movimiento")) & F.col("ts").eqNullSafe(F.col("_ts"))
+                                & F.col("cantidad_recibida").eqNullSafe(F.col("_cantidad_recibida")), "left")
+    known = requests.select("id_movimiento", F.lit(True).alias("pedido"))
+    reason = (F.when(F.col("pedido").isNull(), "SIN_PEDIDO").when(F.col("id_recepcion") != F.col("primera"), "REPETIDA"))
+    return result, (repeated.join(known, "id_movimiento", "left").select(*recepciones.columns, reason.alias("motivo"))
+                    .where("motivo IS NOT NULL"))
+
+
+RECONCILE_RECEIPTS_SQL = """
+WITH m AS (SELECT DISTINCT id_movimiento, id_proveedor, cantidad AS pedida FROM movimientos
+           WHERE tipo = 'COMPRA' AND id_producto IS NOT NULL AND cantidad IS NOT NULL),
+r AS (SELECT id_movimiento, COUNT(*) AS entregas, COALESCE(SUM(cantidad_recibida), 0) AS recibida
+      FROM (SELECT DISTINCT id_movimiento, cantidad_recibida, ts FROM recepciones) GROUP BY id_movimiento)
+SELECT m.*, CAST(COALESCE(entregas, 0) AS BIGINT) AS entregas, CAST(COALESCE(recibida, 0) AS BIGINT) AS recibida,
+       CAST(pedida - COALESCE(recibida, 0) AS BIGINT) AS pendiente,
+       CASE WHEN entregas IS NULL THEN 'SIN_RECIBIR' WHEN recibida < pedida THEN 'PARCIAL' WHEN recibida = pedida THEN 'COMPLETA'
+            ELSE 'EXCESO' END AS estado
+FROM m LEFT JOIN r USING (id_movimiento)
+"""
+
+
 def _recent_lines(ventas: DataFrame, detalle_ventas: DataFrame, as_of: datetime) -> DataFrame:
     """Counted sale lines of the last DEMAND_DAYS days."""
     now = as_timestamp_literal(as_of)

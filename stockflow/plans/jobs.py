@@ -19,6 +19,7 @@ from stockflow.operators import (
     customers,
     events,
     ledger,
+    losses,
     margins,
     movements,
     pricing,
@@ -266,7 +267,7 @@ def replay_movements(spark: SparkSession, base: str, output: str | None = None)
     t = Tables(spark, base)
     detail = stage(ledger.replay_movements_detail(t.inventario_bodega, t.movimientos), "replay")
     verdicts = ledger.request_verdicts(detail)
-    _publish(spark, output, None, rechazadas=stock_posting.rejections(verdicts), **_stock_outputs(detail, t.inventario_bodega))
+    _publish(spark, output, None, rechazadas=stock_posting.rejections(detail), **_stock_outputs(detail, t.inventario_bodega))
     return verdicts
 
 
@@ -318,7 +319,7 @@ def post_sales(spark: SparkSession, base: str, output: str | None = None) -> Dat
     posted = stage(movements.post_sales(t.inventario_bodega, t.movimientos, named, detail), "sales")
     headers, lines = movements.sale_tables(posted, t.movimientos, t.detalle_ventas)
     _publish(spark, output, None, ventas=headers, detalle_ventas=lines,
-             rechazadas=stock_posting.rejections(ledger.request_verdicts(detail)), **_stock_outputs(detail, t.inventario_bodega))
+             rechazadas=stock_posting.rejections(detail), **_stock_outputs(detail, t.inventario_bodega))
     return posted
 
 
@@ -326,7 +327,7 @@ def transfer_stock(spark: SparkSession, base: str, output: str | None = None) ->
     """Post the transfer requests alone: publish rejections, the new stock and its audit trail; every request's verdict."""
     t = Tables(spark, base)
     detail = stage(movements.transfer_stock_detail(t.inventario_bodega, t.movimientos), "transfers-replay")
-    _publish(spark, output, None, rechazadas=stock_posting.rejections(ledger.request_verdicts(detail)),
+    _publish(spark, output, None, rechazadas=stock_posting.rejections(detail),
              **_stock_outputs(detail, t.inventario_bodega))
     return movements.transfer_stock(t.inventario_bodega, t.movimientos, detail)
 
@@ -347,21 +348,35 @@ def adjust_stock(spark: SparkSession, base: str, output: str | None = None) -> D
                     auditoria=stock_posting.changed_balances(t.inventario_bodega, after))
 
 
-def post_movement_batch(spark: SparkSession, base: str) -> DataFrame:
-    """Run the whole posting job into a new posting folder; the published snapshot."""
+def _post_all(spark: SparkSession, base: str, output: str | None) -> stock_posting.PostingBook:
+    """Run the whole posting job into ``output`` (default: a new work folder)."""
     t = Tables(spark, base)
-    path = scratch_dir(spark, "posting")
+    path = output or scratch_dir(spark, "posting")
     stock_posting.run_posting(spark, t.inventario_bodega, t.movimientos, t.anulaciones,
                               t.conteos_stock, t.compras, t.detalle_compras, t.ventas,
                               t.detalle_ventas, path)
-    return stock_posting.PostingBook(spark, path).output("inventario")
+    return stock_posting.PostingBook(spark, path)
 
 
-def ingest_event_logs(spark: SparkSession, base: str) -> DataFrame:
-    """Write the typed events and, beside them, the documents that are none; the events."""
-    logs = Tables(spark, base).logs_eventos
-    stage(events.quarantine_log_documents(logs), "quarantine")
-    return stage(events.ingest_event_logs(logs), "events")
+def post_movement_batch(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Run the whole posting job; the published snapshot."""
+    return _post_all(spark, base, output).output("inventario")
+
+
+def posting_control_totals(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Run the whole posting job; rows and units of every table it wrote."""
+    return stock_posting.control_totals(_post_all(spark, base, output), Tables(spark, base).detalle_ventas)
+
+
+def ingest_event_logs(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Write the typed events and, beside them, the documents that are none; the events.
+
+    Both go to ``output`` (default: a new work folder) in one pass, parted by ``apartado``: whether the document was set aside.
+    """
+    path = output or scratch_dir(spark, "events")
+    events.classified_documents(Tables(spark, base).logs_eventos).write.partitionBy("apartado").parquet(path)
+    logging.getLogger(__name__).info("events are in %s", path)
+    return spark.read.parquet(path).where("NOT apartado").select(*events.EVENT_COLUMNS)
 
 
 def quarantine_log_documents(spark: SparkSession, base: str) -> DataFrame:
@@ -493,3 +508,20 @@ def merge_duplicate_customers(spark: SparkSession, base: str, output: str | None
 def nightly_run(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Run a whole night into ``output`` (default: a new work folder); the warehouse's facts and revenue by month."""
     return nightly.run_nightly(spark, Tables(spark, base), output or scratch_dir(spark, "nightly"))
+
+
+def reconcile_receipts(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Publish what each purchase request received, and the receipts set aside; the requests."""
+    t = Tables(spark, base)
+    result, aside = supply.reconcile_receipts(t.movimientos, t.recepciones)
+    return _publish(spark, output, "pedidos", pedidos=result, cuarentena=aside)
+
+
+def lost_sales(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return losses.lost_sales(t.inventario_bodega, t.movimientos)
+
+
+def count_shrinkage(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return losses.count_shrinkage(t.conteos_stock, t.inventario_bodega, t.movimientos, t.productos)

@@ -8,6 +8,7 @@ Layout under the posting folder::
     runs/run=<k>/detalle_compras   their lines
     runs/run=<k>/ventas            sale headers of the accepted sale requests
     runs/run=<k>/detalle_ventas    their lines
+    runs/run=<k>/origen_ventas     the request behind each posted sale
     runs/run=<k>/ventas_anuladas   sales named by the cancellations, marked ANULADA
     runs/run=<k>/auditoria         one row per real change of an existing balance
     runs/run=<k>/aplicadas         (kind, id) of every request the run processed
@@ -26,6 +27,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +49,7 @@ SNAPSHOT_COLUMNS = ["id_producto", "id_bodega", "stock_actual", "ultima_actualiz
 # Kinds of processed requests: movement, cancellation, physical count.
 KIND_MOVEMENT, KIND_CANCELLATION, KIND_COUNT = "MOVIMIENTO", "ANULACION", "CONTEO"
 OUTPUTS = ["cuarentena", "rechazadas", "compras", "detalle_compras", "ventas", "detalle_ventas",
-           "ventas_anuladas", "auditoria", "aplicadas", "inventario"]
+           "origen_ventas", "ventas_anuladas", "auditoria", "aplicadas", "inventario"]
 
 
 class PostingCheckError(Exception):
@@ -193,6 +195,7 @@ def run_posting(spark: SparkSession, inventario: DataFrame, movimientos: DataFra
             "*", (F.lit(sale_start) + F.col("_rank")).alias("id_venta"),
             (F.lit(line_start) + F.col("_rank")).alias("id_detalle_venta"),
             money(F.col("cantidad") * F.col("precio_unitario")).alias("importe"))
+        save(sold.select("id_movimiento", "id_venta"), "origen_ventas")
         save(sold.select("id_venta", "id_cliente", "id_empleado", "numero_factura",
                          F.col("ts").alias("fecha_venta"), F.col("importe").alias("total"),
                          F.lit(SALE_COMPLETED).alias("estado")), "ventas")
@@ -205,8 +208,8 @@ def run_posting(spark: SparkSession, inventario: DataFrame, movimientos: DataFra
                  .unionByName(counts.select(F.lit(KIND_COUNT).alias("clase"),
                                             F.col("id_conteo").alias("id"))))
     tasks = [
-        lambda: save(ledger.validate_movements(requests), "cuarentena"),
-        lambda: save(rejections(verdicts), "rechazadas"),
+        lambda: save(ledger.quarantined_requests(requests), "cuarentena"),
+        lambda: save(rejections(detail), "rechazadas"),
         purchases,
         sales,
         lambda: save(all_sales.join(cancels.select("id_venta").distinct(), "id_venta", "left_semi")
@@ -247,9 +250,25 @@ def _or_empty(book: PostingBook, name: str) -> DataFrame:
     return df if df is not None else book.spark.createDataFrame([], SCHEMAS[name])
 
 
-def rejections(verdicts: DataFrame) -> DataFrame:
-    """Rejected requests with their codes."""
-    return verdicts.filter(~F.col("aceptado")).select("id_movimiento", "tipo", "codigo_error", "saldo_antes")
+def rejections(detail: DataFrame) -> DataFrame:
+    """Rejected movement requests of a replay with their codes."""
+    return detail.filter((F.col("fila") == "R") & (F.col("fase") == ledger.PHASE_MOVEMENT) & ~F.col("aceptado")).select(
+        F.col("id_evento").alias("id_movimiento"), "tipo", "codigo_error", "saldo_antes", "cantidad")
+
+
+def control_totals(book: PostingBook, detalle_ventas: DataFrame) -> DataFrame:
+    """Rows and units of each table that the latest run wrote, read back from them."""
+    cancelled = (book.output("ventas_anuladas").select("id_venta", F.lit(1).alias("venta")).dropDuplicates(["id_venta"]))
+    lines = (distinct_rows(detalle_ventas, "detalle_ventas").groupBy("id_venta").agg(F.sum("cantidad").alias("cantidad")))
+    changed = F.col("stock_nuevo") - F.col("stock_anterior")
+    tables = {
+        **{name: (book.output(name), F.col("cantidad")) for name in ("detalle_compras", "detalle_ventas", "rechazadas", "cuarentena")},
+        "ventas_anuladas": (cancelled.join(lines, "id_venta", "left"), F.col("cantidad")),
+        "inventario_bodega": (book.output("inventario"), F.col("stock_actual")),
+        "auditoria_inventario": (book.output("auditoria"), changed)}
+    totals = [df.agg(F.count("*").alias("filas"), F.coalesce(F.sum(units), F.lit(0)).alias("unidades"))
+              .select(F.lit(name).alias("tabla"), "filas", "unidades") for name, (df, units) in tables.items()]
+    return reduce(DataFrame.unionByName, totals)
 
 
 def changed_balances(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -52,6 +52,7 @@ CASES = {
     "abc_classification": (jobs.abc_classification, assortment.ABC_CLASSIFICATION_SQL),
     "customer_cohorts": (jobs.customer_cohorts, customers.CUSTOMER_COHORTS_SQL),
     "merge_duplicate_customers": (jobs.merge_duplicate_customers, customers.MERGE_DUPLICATE_CUSTOMERS_SQL),
+    "reconcile_receipts": (jobs.reconcile_receipts, supply.RECONCILE_RECEIPTS_SQL),
     "supplier_lead_times": (jobs.supplier_lead_times, supply.SUPPLIER_LEAD_TIMES_SQL),
     "approx_hot_products": (jobs.approx_hot_products, approx.APPROX_HOT_PRODUCTS_SQL),
 }
