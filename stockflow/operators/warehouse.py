@@ -293,6 +293,19 @@ JOIN dc ON dc.id_cliente_oltp = f.id_cliente
 """
 
 
+def monthly_drift(fact_ventas: DataFrame, current: DataFrame) -> DataFrame:
+    """Per month of ``fact_ventas``: its facts and revenue, those of a ``current`` load, and by how much the revenue differs."""
+    def months(facts: DataFrame, count: str, amount: str) -> DataFrame:
+        return facts.groupBy(F.year("fecha").alias("anio"), F.month("fecha").alias("mes")).agg(
+            F.count("*").alias(count), F.sum("monto_total").cast("decimal(22,2)").alias(amount))
+
+    now = [F.coalesce("hechos_vigentes", F.lit(0)).alias("hechos_vigentes"),
+           F.coalesce("importe_vigente", F.lit(0).cast("decimal(22,2)")).alias("importe_vigente")]
+    return (months(fact_ventas, "hechos", "importe").join(months(current, "hechos_vigentes", "importe_vigente"), ["anio", "mes"], "left")
+            .select("anio", "mes", "hechos", "importe", *now)
+            .withColumn("diferencia", (F.col("importe") - F.col("importe_vigente")).cast("decimal(22,2)")))
+
+
 def daily_product_totals(fact_ventas: DataFrame) -> DataFrame:
     """Units and amount per (product key, day key): the facts' contribution to the summary."""
     return fact_ventas.groupBy("id_dim_producto", "id_tiempo").agg(

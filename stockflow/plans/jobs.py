@@ -525,3 +525,25 @@ def lost_sales(spark: SparkSession, base: str) -> DataFrame:
 def count_shrinkage(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return losses.count_shrinkage(t.conteos_stock, t.inventario_bodega, t.movimientos, t.productos)
+
+
+def category_revenue_at_sale(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return events.category_revenue_at_sale(events.distinct_events(t.logs_eventos), t.ventas, t.detalle_ventas, t.productos, t.categorias)
+
+
+def warehouse_drift(spark: SparkSession, base: str) -> DataFrame:
+    """How far a warehouse that was loaded before the cancellations, and again after them, overstates each month.
+
+    Loading again takes no fact out, so those of cancelled sales stay; a warehouse loaded from empty afterwards has none.
+    """
+    t = Tables(spark, base)
+    after = stage(movements.cancelled_sales_status(t.ventas, t.anulaciones), "cancelled-sales")
+
+    def load(sales: DataFrame, path: str) -> None:
+        warehouse_load.run_etl(spark, sales, t.detalle_ventas, t.productos, t.categorias, t.clientes, path)
+
+    old, fresh = scratch_dir(spark, "warehouse"), scratch_dir(spark, "warehouse")
+    for sales_then, path in ((t.ventas, old), (after, old), (after, fresh)):
+        load(sales_then, path)
+    return wh.monthly_drift(Warehouse(spark, old).facts(), Warehouse(spark, fresh).facts())
