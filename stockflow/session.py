@@ -64,6 +64,9 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+_staged: dict[str, list[str]] = {}
+
+
 def stage(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as parquet under the shared folder and read it back.
 
@@ -71,6 +74,21 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     RDD checkpoint recomputes it unless it is cached), the files are columnar
     and later passes read only the columns they use.
     """
-    path = scratch_dir(df.sparkSession, purpose)
+    spark = df.sparkSession
+    path = scratch_dir(spark, purpose)
+    _staged.setdefault(spark.sparkContext.applicationId, []).append(path)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return spark.read.parquet(path)
+
+
+def remove_staged(spark: SparkSession) -> int:
+    """Remove the intermediate tables that :func:`stage` wrote in this application; how many there were.
+
+    Call it once the results of the jobs so far are written or read: results that are still to be
+    computed may need these tables.  What jobs publish stays.
+    """
+    paths = _staged.pop(spark.sparkContext.applicationId, [])
+    for path in paths:
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+    return len(paths)
