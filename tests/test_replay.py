@@ -218,7 +218,9 @@ def test_post_purchases_numbers_headers_after_existing(spark):
     t = Tables(spark, base)
     reqs = sorted((r for r in model.unique_by(model.load(base, "movimientos"), lambda r: r["id_movimiento"])
                    if model.valid(r) and r["tipo"] == "COMPRA"), key=lambda r: r["id_movimiento"])
-    top_header = max(r["id_compra"] for r in model.load(base, "compras") if r["id_compra"] is not None)
+    # Lines of purchases that do not exist must not become those of new ones.
+    top_header = max(r["id_compra"] for name in ("compras", "detalle_compras") for r in model.load(base, name)
+                     if r["id_compra"] is not None)
     top_line = max(r["id_detalle_compra"] for r in model.load(base, "detalle_compras")
                    if r["id_detalle_compra"] is not None)
     expected = {r["id_movimiento"]: (top_header + i, top_line + i, r["cantidad"])
