@@ -376,7 +376,7 @@ def ingest_event_logs(spark: SparkSession, base: str, output: str | None = None)
     path = output or scratch_dir(spark, "events")
     events.classified_documents(Tables(spark, base).logs_eventos).write.partitionBy("apartado").parquet(path)
     logging.getLogger(__name__).info("events are in %s", path)
-    return spark.read.parquet(path).where("NOT apartado").select(*events.EVENT_COLUMNS)
+    return spark.read.parquet(path).where("apartado = 'false'").select(*events.EVENT_COLUMNS)
 
 
 def quarantine_log_documents(spark: SparkSession, base: str) -> DataFrame:
