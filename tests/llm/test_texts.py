@@ -144,7 +144,9 @@ def test_apportionment_takes_the_highest_quotients(spark):
         assert got == {s: Counter(s for _, s in quotients[:seats])[s] for s in values}
 
 
-def test_search_matches_scoring_every_pair(spark):
+@pytest.mark.parametrize("first", [search.FIRST, 1])
+def test_search_matches_scoring_every_pair(spark, monkeypatch, first):
+    monkeypatch.setattr(search, "FIRST", first)  # with 1, the documents are searched in several sets
     texts = {i: Counter(words(t, lower=True)) for i, t in rows()}
     known, mean = Counter(w for t in texts.values() for w in t), sum(t.total() for t in texts.values()) / len(texts)
 
@@ -161,6 +163,16 @@ def test_search_matches_scoring_every_pair(spark):
         assert got.get(query, []) == [x for x in best if x[0] < 0]
 
 
+def test_queries_with_one_id_are_answered_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(search, "FIRST", 1)
+    texts = [f"{w} common" for w in ("red", "green", "blue") for _ in range(6)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    queries = spark.createDataFrame([(1, "red"), (1, "green"), (1, None), (None, "blue")], docs.schema)
+    got = sorted((r.rank, r.doc_id) for r in search.top_documents(queries, docs, k=4).collect())
+    assert got == sorted((rank + 1, start + rank) for start in (0, 6) for rank in range(4))
+    assert search.top_documents(queries, docs.where("false")).count() == 0
+
+
 def test_pipeline_keeps_columns_and_removes_what_it_should(spark, tmp_path):
     clean = [(i, " ".join(f"word{(i * 37 + j * j) % 997}" for j in range(60)), "a" if i % 3 else "b") for i in range(90)]
     junk = [(100 + i, t.replace(" ", "$$ "), s) for i, t, s in clean[:30]]
