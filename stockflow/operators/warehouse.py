@@ -307,8 +307,9 @@ def monthly_drift(fact_ventas: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def daily_product_totals(fact_ventas: DataFrame) -> DataFrame:
-    """Units and amount per (product key, day key): the facts' contribution to the summary."""
+    """Facts, units and amount per (product key, day key): the facts' contribution to the summary."""
     return fact_ventas.groupBy("id_dim_producto", "id_tiempo").agg(
+        F.count("*").alias("hechos"),
         F.sum("cantidad_vendida").cast("bigint").alias("cantidad_vendida"),
         F.sum("monto_total").cast("decimal(22,2)").alias("monto_total"))
 

@@ -547,3 +547,11 @@ def warehouse_drift(spark: SparkSession, base: str) -> DataFrame:
     for sales_then, path in ((t.ventas, old), (after, old), (after, fresh)):
         load(sales_then, path)
     return wh.monthly_drift(Warehouse(spark, old).facts(), Warehouse(spark, fresh).facts())
+
+
+def correct_cancelled_facts(spark: SparkSession, base: str) -> DataFrame:
+    """What a loaded warehouse's monthly summary loses when the facts of sales cancelled since are taken out."""
+    t = Tables(spark, base)
+    path = scratch_dir(spark, "warehouse")
+    warehouse_load.run_etl(spark, t.ventas, t.detalle_ventas, t.productos, t.categorias, t.clientes, path)
+    return warehouse_load.take_out_sales(spark, t.anulaciones.select("id_venta"), t.detalle_ventas, path)

@@ -1,14 +1,15 @@
 """Reports on what changed after a sale: its product's category, or its own state."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
 import sequential_model as model
 from compare import data_dir
 
-from stockflow.operators import events
-from stockflow.plans import jobs
+from stockflow.operators import events, movements
+from stockflow.plans import jobs, warehouse_load
+from stockflow.plans.warehouse_load import Warehouse
 from stockflow.sources.tables import Tables
 
 
@@ -59,3 +60,47 @@ def test_drift_is_the_revenue_of_cancelled_sales(spark):
     rows = jobs.warehouse_drift(spark, base).collect()
     assert {(r.anio, r.mes): [r.hechos, r.importe, r.hechos_vigentes, r.importe_vigente] for r in rows} == want
     assert all(r.diferencia == r.importe - r.importe_vigente for r in rows) and any(r.diferencia for r in rows)
+
+
+class Stopped(Exception):
+    """Ends a correction midway."""
+
+
+@pytest.mark.parametrize("data", ["odd", "sf0.001"])
+def test_taking_out_cancelled_sales_equals_a_fresh_load(spark, data, tmp_path):
+    t = Tables(spark, data_dir(data))
+
+    def load(sales, name):
+        warehouse_load.run_etl(spark, sales, t.detalle_ventas, t.productos, t.categorias, t.clientes, f"{tmp_path}/{name}")
+        return Warehouse(spark, f"{tmp_path}/{name}")
+
+    def contents(house):
+        facts = house.facts().select("id_detalle_venta", "fecha", "id_producto", "id_cliente", "cantidad_vendida", "monto_total")
+        return Counter(map(tuple, facts.collect())), Counter(map(tuple, house.summary().collect()))
+
+    def keys(house):
+        return {r.id_detalle_venta: r.id_fact_venta for r in house.facts().collect()}
+
+    def correct(on_step=None):
+        return warehouse_load.take_out_sales(spark, t.anulaciones.select("id_venta"), t.detalle_ventas, house.path, on_step).collect()
+
+    def stop(step):
+        if step == "resumen":
+            raise Stopped
+
+    house = load(t.ventas, "old")
+    fresh = contents(load(movements.cancelled_sales_status(t.ventas, t.anulaciones), "fresh"))
+    before, old_keys = contents(house), keys(house)
+    with pytest.raises(Stopped):
+        correct(stop)
+    assert contents(house) == before != fresh
+    rows = correct()
+    assert contents(house) == fresh and keys(house).items() <= old_keys.items()
+    assert sum(r.hechos_retirados for r in rows) == before[0].total() - fresh[0].total() > 0
+    then, now = ({r[:4]: r[4:] for r in summary} for _, summary in (before, fresh))
+    assert {tuple(r[:4]): tuple(r[5:]) for r in rows} == {g: (*then[g], *now.get(g, (0, 0))) for g in (tuple(r[:4]) for r in rows)}
+    assert {g for g in then if then[g] != now.get(g)} <= {tuple(r[:4]) for r in rows}
+    assert correct() == [] and len(house.published_runs()) == 2
+    # A later load builds on the corrected facts.
+    load(movements.cancelled_sales_status(t.ventas, t.anulaciones), "old")
+    assert contents(house) == fresh
