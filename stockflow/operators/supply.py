@@ -126,8 +126,9 @@ def plan_stock_transfers(productos: DataFrame, inventario: DataFrame, ventas: Da
 
     Daily demand is that of the last 13 weeks.  For each active product the spare units, from the warehouse with most of
     them on, and the missing units, from the one that runs out first on, are numbered; equal numbers meet.  So no unit
-    moves twice and every origin keeps its own demand.  Unknown balances neither give nor take.  A product has one row for each
-    warehouse, so its windows are small.
+    moves twice and every origin keeps its own demand.  Unknown balances neither give nor take.  A warehouse without sales lacks units
+    only when its balance is negative; it is served last, and has no days until it runs out (NULL).  A product has one row for
+    each warehouse, so its windows are small.
     """
     slot = ["id_producto", "id_bodega"]
     demand = _recent_lines(ventas, detalle_ventas, as_of).groupBy(*slot).agg(
@@ -146,13 +147,13 @@ def plan_stock_transfers(productos: DataFrame, inventario: DataFrame, ventas: Da
                 .select("id_producto", *[F.col(c).alias(f"{c}_{side}") for c in ("id_bodega", "stock", "venta_diaria", "unidades", "hasta")]))
 
     origins = numbered(spare, "origen", F.desc("unidades"))
-    goals = numbered(needs, "destino", F.col("stock") / F.col("venta_diaria"))
+    goals = numbered(needs, "destino", F.asc_nulls_last(F.try_divide("stock", "venta_diaria")))
     first = F.greatest(F.col("hasta_origen") - F.col("unidades_origen"), F.col("hasta_destino") - F.col("unidades_destino"))
     moved = F.least("hasta_origen", "hasta_destino") - first
     return origins.join(goals, "id_producto").where(moved > 0).select(
         "id_producto", F.col("id_bodega_origen"), "id_bodega_destino", moved.cast("bigint").alias("cantidad"),
         F.col("stock_origen"), F.col("stock_destino"),
-        (F.col("stock_destino") / F.col("venta_diaria_destino")).alias("dias_hasta_agotarse"))
+        F.try_divide("stock_destino", "venta_diaria_destino").alias("dias_hasta_agotarse"))
 
 
 def plan_purchase_orders(productos: DataFrame, inventario: DataFrame, movimientos: DataFrame, recepciones: DataFrame,

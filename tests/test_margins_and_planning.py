@@ -1,7 +1,7 @@
 """First-in-first-out margins against a queue of single units, and plans against what happened."""
 
 from collections import defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -118,6 +118,19 @@ def test_transfers_leave_no_origin_short(spark, data):
     assert per_product == {p: min(spare[p], need[p]) for p in {product for product, _ in known} if min(spare[p], need[p])}
 
 
+def test_transfers_fill_negative_balances_of_warehouses_without_sales(spark):
+    products = spark.createDataFrame([(1, "ACTIVO")], "id_producto long, estado string")
+    stock = spark.createDataFrame([(1, 1, 40), (1, 2, -5), (1, 3, 0)], "id_producto long, id_bodega long, stock_actual long").withColumn(
+        "ultima_actualizacion", F.lit(None).cast("timestamp_ntz"))
+    sold = supply.DEFAULT_AS_OF - timedelta(days=1)
+    sales = spark.createDataFrame([(1, sold, "COMPLETADA")], "id_venta long, fecha_venta timestamp_ntz, estado string")
+    lines = spark.createDataFrame([(1, 1, 1, 3, supply.DEMAND_DAYS)],
+                                  "id_detalle_venta long, id_venta long, id_producto long, id_bodega long, cantidad long")
+    lines = lines.select("*", *[F.lit(1).cast("decimal(12,2)").alias(c) for c in ("precio_unitario", "subtotal")])
+    plan = supply.plan_stock_transfers(products, stock, sales, lines).orderBy("id_bodega_destino").collect()
+    assert [(r.id_bodega_origen, r.id_bodega_destino, r.cantidad, r.dias_hasta_agotarse) for r in plan] == [(1, 2, 5, None), (1, 3, 30, 0.0)]
+
+
 def test_orders_prevent_shortages_in_the_weeks_held_out(spark):
     base, as_of = data_dir("sf0.01"), datetime(2026, 5, 1)
     t = Tables(spark, base)
