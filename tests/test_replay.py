@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -251,3 +252,9 @@ def test_rejections_in_every_chunk_take_few_rounds(spark, monkeypatch, scarce):
     assert found == _verdicts(whole) and _closing(spread, stock) == _closing(whole, stock)
     assert sum(not v[0] for v in found.values()) > (4000 if scarce else 300)
     assert rounds.count("chunk-starts") <= 3
+
+
+def test_fold_takes_columns_over_as_they_are():
+    columns = [pa.array(values, kind) for values, kind in (
+        ([5, None, -(1 << 60)], pa.int64()), ([None, None, None], pa.int64()), (["VENTA", None, "VENTA"], pa.string()))]
+    assert [ledger._values(column) for column in columns] == [column.to_pylist() for column in columns]
