@@ -6,23 +6,17 @@ across restarts.  The texts already accepted live in Spark's checkpointed
 state store, keyed by the text's SHA-256 digest and length: each micro-batch
 only looks up its own keys, so the cost of a batch does not grow with the
 history.  Within a batch the earliest copy (lowest ``id_log``) is the one
-kept.  For large state, use the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``).  Parsed events and
-quarantined documents are appended per batch.
+kept.  Parsed events and quarantined documents are appended per batch.
 """
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from stockflow.operators import events
-from stockflow.streaming.batches import read_batches, write_batch
+from stockflow.streaming.batches import read_batches, start_with_state_on_disk, write_batch
 
 EVENT_SCHEMA = (
     "id_log bigint, fecha_evento timestamp, tipo_evento string, usuario string, producto_id bigint, "
@@ -32,53 +26,25 @@ EVENT_SCHEMA = (
     "otros map<string,string>"
 )
 QUARANTINE_SCHEMA = "id_log bigint, motivo string, documento string"
-FLAGGED_SCHEMA = "id_log bigint, documento string, primera boolean"
-SEEN_STATE_SCHEMA = "visto boolean"
-
-# The state function runs in Python workers; ship this module's code with the
-# task so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _flag_first_arrivals(key, frames, state):
-    """Every document of one text in this micro-batch once with ``primera`` false,
-    and, when the text is new, its earliest copy once more with ``primera`` true.
-
-    Only the current earliest document is held, so a text delivered very many
-    times streams through in Arrow batches.
-    """
-    import pandas as pd
-
-    new_text = not state.exists
-    best_id, best_doc = None, None
-    for pdf in frames:
-        yield pd.DataFrame({"id_log": pdf["id_log"], "documento": pdf["documento"],
-                            "primera": False})
-        ids = pdf["id_log"].dropna()
-        if new_text and len(ids):
-            i = ids.idxmin()
-            if best_id is None or ids[i] < best_id:
-                best_id, best_doc = int(ids[i]), pdf.at[i, "documento"]
-    if best_id is not None:
-        state.update((True,))
-        yield pd.DataFrame({"id_log": [best_id], "documento": [best_doc], "primera": [True]})
-
-
-def flag_first_arrivals(docs: DataFrame) -> DataFrame:
-    """Streaming documents flagged as in :func:`_flag_first_arrivals`."""
-    keyed = docs.select("id_log", "documento", F.sha2("documento", 256).alias("_h"),
-                        F.length("documento").alias("_n"))
-    return keyed.groupBy("_h", "_n").applyInPandasWithState(
-        _flag_first_arrivals, FLAGGED_SCHEMA, SEEN_STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
+_TEXT = ["_h", "_n"]
+
+
+def with_new_texts(docs: DataFrame) -> DataFrame:
+    """All streaming documents, and a row without a document for each text (``_h``, ``_n``) that never arrived before."""
+    keyed = docs.select("id_log", "documento", F.sha2("documento", 256).alias("_h"), F.length("documento").alias("_n"))
+    new = keyed.where("id_log IS NOT NULL AND documento IS NOT NULL").select(*_TEXT).dropDuplicates(_TEXT)
+    # A micro-batch may be a single file: dealt out, its documents are parsed by all tasks.
+    return (keyed.repartition("id_log").withColumn("nuevo", F.lit(False))
+            .unionByName(new.withColumn("nuevo", F.lit(True)), allowMissingColumns=True))
 
 
 def process_log_batch(batch: DataFrame, batch_id: int, out: str) -> None:
-    """Write one micro-batch of flagged documents: events of new texts, all quarantined documents."""
+    """Write one micro-batch of :func:`with_new_texts`: events of new texts, all quarantined documents."""
     batch = batch.persist()
     try:
-        fresh = batch.filter(F.col("primera")).select("id_log", "documento")
-        every = batch.filter(~F.col("primera")).select("id_log", "documento")
+        every = batch.where(~F.col("nuevo"))
+        fresh = (every.join(batch.where("nuevo").select(*_TEXT), _TEXT, "left_semi").groupBy(*_TEXT)
+                 .agg(F.min_by("documento", "id_log").alias("documento"), F.min("id_log").alias("id_log")))
         write_batch(events.ingest_event_logs(fresh), out, "events", batch_id)
         write_batch(events.quarantine_log_documents(every), out, "quarantine", batch_id)
     finally:
@@ -88,11 +54,11 @@ def process_log_batch(batch: DataFrame, batch_id: int, out: str) -> None:
 def start_event_log_stream(docs: DataFrame, out: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
     """Start ingesting a streaming DataFrame of documents (``id_log``, ``documento``) into ``out``."""
-    writer = (flag_first_arrivals(docs).writeStream
+    writer = (with_new_texts(docs).writeStream
               .foreachBatch(lambda df, i: process_log_batch(df, i, out))
               .outputMode("append")
               .option("checkpointLocation", checkpoint))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return start_with_state_on_disk(docs.sparkSession, writer.trigger(**(trigger or {"availableNow": True})))
 
 
 def ingested_events(spark: SparkSession, out: str) -> DataFrame:
