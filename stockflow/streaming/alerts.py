@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import sys
 
+import pandas as pd
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from stockflow.functions.expressions import PRODUCT_ACTIVE
 from stockflow.operators import ledger
 from stockflow.session import stage
 from stockflow.streaming.batches import read_batches, write_batch
-from stockflow.streaming.movements import PRODUCT_STATE_SCHEMA, fold_new_requests, opening_by_product
+from stockflow.streaming.movements import GROUP_STATE_SCHEMA, fold_new_requests, in_groups, opening_by_product
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -29,21 +31,22 @@ ALERT_SCHEMA = "id_movimiento bigint, id_producto bigint, ts timestamp_ntz, stoc
 _RAISED_SCHEMA = "id_movimiento bigint, id_producto bigint, ts_us bigint, stock_actual bigint, umbral_minimo bigint"
 
 
-def _alerts_of_product(key, frames, state):
-    """A row for each new request that takes the product's total to its minimum."""
-    import pandas as pd
-
-    frames = list(frames)
-    minimum = int(frames[0]["stock_minimo"].iloc[0])
-    slots, rows = fold_new_requests(key, frames, state)
-    total, raised = sum(s.get("s") or 0 for s in slots), []
-    for r in rows:
-        if r["fila"] == "R" and r["aceptado"]:
-            before = total
-            for side in ("saldo", "saldo_destino"):
-                total += (r[f"{side}_despues"] or 0) - (r[f"{side}_antes"] or 0)
-            if before > minimum >= total:
-                raised.append((r["id_evento"], int(key[0]), r["ts"], total, minimum))
+def _alerts_of_group(key, frames, state):
+    """A row for each new request that takes its product's total to its minimum."""
+    requests = pd.concat(list(frames), ignore_index=True)
+    minima = dict(zip(requests["id_producto"].tolist(), requests["stock_minimo"].tolist()))
+    slots, rows = fold_new_requests(requests, state)
+    totals, raised = dict.fromkeys(minima, 0), []
+    for product, stock in zip(slots["id_producto"].to_pylist(), slots["stock"].to_pylist()):
+        totals[product] += stock or 0
+    accepted = rows.filter(pc.and_(pc.equal(rows["fila"], "R"), rows["aceptado"]))
+    names = ("id_evento", "id_producto", "ts", "saldo_antes", "saldo_despues", "saldo_destino_antes", "saldo_destino_despues")
+    for number, product, ts, *balances in zip(*(accepted[name].to_pylist() for name in names)):
+        before, after, before_there, after_there = (balance or 0 for balance in balances)
+        total = totals[product]
+        totals[product] += after - before + after_there - before_there
+        if total > minima[product] >= totals[product]:
+            raised.append((number, product, ts, totals[product], minima[product]))
     if raised:
         yield pd.DataFrame(raised, columns=[c.split()[0] for c in _RAISED_SCHEMA.split(", ")])
 
@@ -58,8 +61,8 @@ def start_low_stock_stream(requests: DataFrame, opening: DataFrame, productos: D
         "id_producto", "stock_minimo")
     watched = stage(watched.join(opening_by_product(opening), "id_producto", "left"), "watched-products")
     events = ledger.movement_events(requests.filter(ledger.valid_movement_filter())).join(watched, "id_producto")
-    raised = events.groupBy("id_producto").applyInPandasWithState(
-        _alerts_of_product, _RAISED_SCHEMA, PRODUCT_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    raised = in_groups(events).applyInPandasWithState(
+        _alerts_of_group, _RAISED_SCHEMA, GROUP_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     time = F.timestamp_add("MICROSECOND", F.col("ts_us"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     alerts = raised.select("id_movimiento", "id_producto", time.alias("ts"), "stock_actual", "umbral_minimo")
     return (alerts.writeStream.foreachBatch(lambda batch, number: write_batch(batch, output, "alerts", number))
