@@ -254,6 +254,24 @@ def test_rejections_in_every_chunk_take_few_rounds(spark, monkeypatch, scarce):
     assert rounds.count("chunk-starts") <= 3
 
 
+def test_only_long_products_are_cut_into_chunks(spark, monkeypatch):
+    base = data_dir("odd")
+    t = Tables(spark, base)
+    opening = ledger.opening_events(t.inventario_bodega)
+    events = ledger.movement_events(ledger.valid_requests(t.movimientos))
+    sizes = sorted(r["count"] for r in events.groupBy("id_producto").count().collect())
+    assert sum(sizes) > 2 * sizes[-1] and sizes[0] < sizes[-1]
+    staged = []
+    monkeypatch.setattr(ledger, "stage", lambda df, purpose: staged.append(purpose) or stage(df, purpose))
+    verdicts, stock, _, _ = model.run(base)
+    for limit, cut in ((sizes[-1], False), (sizes[-1] // 2, True)):
+        staged.clear()
+        monkeypatch.setattr(ledger, "CHUNK_EVENTS", limit)
+        detail = ledger.replay(opening, events)
+        assert ("replay-chunks" in staged) == cut
+        assert _verdicts(detail) == verdicts and _closing(detail, t.inventario_bodega) == stock
+
+
 def test_fold_takes_columns_over_as_they_are():
     columns = [pa.array(values, kind) for values, kind in (
         ([5, None, -(1 << 60)], pa.int64()), ([None, None, None], pa.int64()), (["VENTA", None, "VENTA"], pa.string()))]
