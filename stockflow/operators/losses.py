@@ -50,7 +50,9 @@ def count_shrinkage(conteos: DataFrame, inventario: DataFrame, movimientos: Data
     steps = F.array(F.struct("id_bodega", units.alias("neto"), F.lit(1).alias("paso")),
                     F.when(F.col("tipo") == MOVE_TRANSFER, F.struct(F.col("id_bodega_destino").alias("id_bodega"),
                                                                     F.col("cantidad").alias("neto"), F.lit(2).alias("paso"))))
-    moves = moved.select("id_producto", "ts", F.col("id_evento").alias("id"), F.inline(F.filter(steps, lambda s: s.isNotNull())))
+    # Written once: putting rows in order reads them twice, and would run the replay twice.
+    moves = stage(moved.select("id_producto", "ts", F.col("id_evento").alias("id"), F.inline(F.filter(steps, lambda s: s.isNotNull()))),
+                  "accepted-moves")
     counts = (conteos.where("stock_contado IS NOT NULL").groupBy(*SLOT, "ts")
               .agg(F.max(F.struct("id_conteo", "stock_contado")).alias("conteo"))
               .select(*SLOT, "ts", F.col("conteo.id_conteo").alias("id"), F.col("conteo.stock_contado").alias("stock_contado"),
