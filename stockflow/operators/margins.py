@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.expressions import MOVE_PURCHASE, MOVE_SALE
 from stockflow.functions.running import running_maxima, running_sums
 from stockflow.operators import ledger
+from stockflow.session import stage
 from stockflow.sources.tables import distinct_rows
 
 
@@ -17,8 +18,9 @@ def _accepted(inventario: DataFrame, movimientos: DataFrame) -> DataFrame:
     moved = replayed.where((F.col("fila") == "R") & F.col("aceptado") & F.col("tipo").isin(MOVE_PURCHASE, MOVE_SALE)
                            & (F.col("cantidad") > 0))
     prices = movimientos.select("id_movimiento", "precio_unitario").distinct()
-    return (moved.select(F.col("id_evento").alias("id_movimiento"), "tipo", "id_producto", "cantidad", "ts")
-            .join(prices, "id_movimiento"))
+    # Written once: putting rows in order reads them twice, and would run the replay twice.
+    return stage(moved.select(F.col("id_evento").alias("id_movimiento"), "tipo", "id_producto", "cantidad", "ts")
+                 .join(prices, "id_movimiento"), "accepted-moves")
 
 
 def fifo_sales_margin(inventario: DataFrame, movimientos: DataFrame, productos: DataFrame) -> DataFrame:
