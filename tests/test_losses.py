@@ -7,6 +7,8 @@ import sequential_model as model
 from compare import data_dir
 from pyspark.sql import functions as F
 
+from stockflow.functions.running import running_sums
+from stockflow.operators import losses, margins
 from stockflow.plans import jobs
 from stockflow.plans.stock_posting import PostingBook
 
@@ -103,3 +105,11 @@ def test_control_totals_account_for_every_request(spark, tmp_path, data):
     assert totals["ventas_anuladas"] == (len(named), sum(lines[sale] for sale in named))
     trail = PostingBook(spark, str(tmp_path)).output("auditoria").agg(F.count("*"), F.sum(F.expr("stock_nuevo - stock_anterior"))).first()
     assert totals["auditoria_inventario"] == tuple(trail) and len(totals) == 7
+
+
+@pytest.mark.parametrize("module, job", [(losses, jobs.count_shrinkage), (margins, jobs.fifo_sales_margin)])
+def test_the_replay_is_written_before_its_moves_are_put_in_order(spark, monkeypatch, module, job):
+    plans = []
+    monkeypatch.setattr(module, "running_sums", lambda df, *how: plans.append(df._jdf.queryExecution().toString()) or running_sums(df, *how))
+    job(spark, data_dir("odd"))
+    assert len(plans) == 1 and "MapInArrow" not in plans[0]
