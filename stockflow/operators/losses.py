@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.expressions import MOVE_PURCHASE, MOVE_SALE, MOVE_TRANSFER
-from stockflow.functions.running import running_maxima, running_sums
+from stockflow.functions.running import running_sums
 from stockflow.operators import ledger
 from stockflow.session import stage
-from stockflow.sources.tables import distinct_rows
 
 SLOT = ["id_producto", "id_bodega"]
 
@@ -17,30 +16,20 @@ SLOT = ["id_producto", "id_bodega"]
 def lost_sales(inventario: DataFrame, movimientos: DataFrame) -> DataFrame:
     """Rejected sales: the missing units, their value, and the warehouse that could have served each at that moment.
 
-    Each rejected sale asks every other warehouse of its product for its balance right before.  These questions and all
-    changes of balances are put in order, and a running maximum hands every question the last change.
+    The replay holds all balances of a product when it rejects a sale, so it names the alternative itself.
     """
-    detail = stage(ledger.replay_movements_detail(inventario, movimientos), "replay")
-    prices = movimientos.select("id_movimiento", "precio_unitario").distinct()
+    detail = ledger.replay_movements_detail(inventario, movimientos, alternatives=True)
+    # Written once, so that reading the result again does not run the replay again.
     rejected = stage(detail.where((F.col("fila") == "R") & ~F.col("aceptado") & (F.col("tipo") == MOVE_SALE))
-                     .select(F.col("id_evento").alias("id_movimiento"), "id_producto", "id_bodega", "ts", "cantidad", "saldo_antes")
-                     .join(prices, "id_movimiento"), "rejected-sales")
-
-    opening = distinct_rows(inventario, "inventario_bodega").select(*SLOT, F.col("stock_actual").alias("saldo"))
-    changes = ledger.slot_touches(detail).select(*SLOT, "ts", F.col("id_evento").alias("id_movimiento"), "paso", "saldo")
-    changes = changes.unionByName(opening, allowMissingColumns=True)
-    asked = (rejected.select("id_movimiento", "id_producto", "ts", "cantidad", F.col("id_bodega").alias("propia"))
-             .join(changes.select(*SLOT).distinct(), "id_producto").where("id_bodega != propia").drop("propia"))
-    # Opening balances have no time and sort first.
-    balance = F.struct("ts", "id_movimiento", "paso", "saldo")
-    known = running_maxima(changes.withColumn("cambio", balance).unionByName(asked, allowMissingColumns=True),
-                           SLOT, ["ts", "id_movimiento", "paso"], {"ultimo": "cambio"})
-    able = known.where(F.col("ultimo.saldo") >= F.col("cantidad"))
-    best = able.groupBy("id_movimiento").agg(F.max(F.struct(F.col("ultimo.saldo").alias("saldo"), (-F.col("id_bodega")).alias("menos"))).alias("otra"))
-    return rejected.join(best, "id_movimiento", "left").select(
+                     .select(F.col("id_evento").alias("id_movimiento"), *SLOT, "cantidad", "saldo_antes", "id_bodega_alternativa",
+                             "saldo_alternativo"), "rejected-sales")
+    # Dealt by request, so that the join needs no second shuffle.
+    prices = (movimientos.where(F.col("tipo") == MOVE_SALE).select("id_movimiento", "precio_unitario")
+              .repartition("id_movimiento").distinct())
+    return rejected.join(prices, "id_movimiento").select(
         "id_movimiento", *SLOT, "cantidad", (F.col("cantidad") - F.coalesce("saldo_antes", F.lit(0))).alias("faltan"),
         (F.col("cantidad") * F.col("precio_unitario")).cast("decimal(24,2)").alias("importe"),
-        (-F.col("otra.menos")).alias("id_bodega_alternativa"), F.col("otra.saldo").alias("saldo_alternativo"))
+        "id_bodega_alternativa", "saldo_alternativo")
 
 
 def count_shrinkage(conteos: DataFrame, inventario: DataFrame, movimientos: DataFrame, productos: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ from compare import data_dir
 from pyspark.sql import functions as F
 
 from stockflow.functions.running import running_sums
-from stockflow.operators import losses, margins
+from stockflow.operators import ledger, losses, margins
 from stockflow.plans import jobs
 from stockflow.plans.stock_posting import PostingBook
+from stockflow.sources.tables import Tables
 
 DATA = ["odd", "sf0.001"]
 
@@ -113,3 +114,15 @@ def test_the_replay_is_written_before_its_moves_are_put_in_order(spark, monkeypa
     monkeypatch.setattr(module, "running_sums", lambda df, *how: plans.append(df._jdf.queryExecution().toString()) or running_sums(df, *how))
     job(spark, data_dir("odd"))
     assert len(plans) == 1 and "MapInArrow" not in plans[0]
+
+
+def test_alternatives_are_the_same_when_a_product_is_folded_in_chunks(spark):
+    t = Tables(spark, data_dir("odd"))
+    opening, requests = ledger.opening_events(t.inventario_bodega), ledger.movement_events(ledger.valid_requests(t.movimientos))
+
+    def named(**options):
+        found = ledger.replay(opening, requests, alternatives=True, **options).where("saldo_alternativo IS NOT NULL")
+        return sorted(tuple(r) for r in found.select("id_evento", "id_bodega_alternativa", "saldo_alternativo").collect())
+
+    whole = named()
+    assert whole and named(partitions=12) == whole
