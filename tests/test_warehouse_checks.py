@@ -63,3 +63,18 @@ def test_blocking_violation_publishes_nothing(spark):
     counts = warehouse_load.run_etl(spark, t.ventas, t.detalle_ventas, t.productos, t.categorias,
                                     t.clientes, path)
     assert Warehouse(spark, path).current_run() is not None and counts["hechos_nuevos"] > 0
+
+
+def test_new_facts_are_joined_once(spark, monkeypatch):
+    plans, number = {}, wh.assign_surrogate_keys
+
+    def noted(df, order, key, *args):
+        plans[key] = df._jdf.queryExecution().optimizedPlan().toString()
+        return number(df, order, key, *args)
+
+    monkeypatch.setattr(wh, "assign_surrogate_keys", noted)
+    t = Tables(spark, data_dir("sf0.001"))
+    warehouse_load.run_etl(spark, t.ventas, t.detalle_ventas, t.productos, t.categorias, t.clientes,
+                           tempfile.mkdtemp(prefix="joined-once-"))
+    # Numbering reads its rows twice.
+    assert "Join" not in plans["id_fact_venta"]
